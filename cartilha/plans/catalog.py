@@ -37,6 +37,17 @@ def _event_path(sf_dir: str) -> str:
     return table_path(sf_dir, model.EVENT_TABLE)
 
 
+def _event_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The inbox as a stream of file records.
+
+    A stream source lists a folder or a glob; the last letter of the table
+    name is turned into a one-letter class so the glob matches the table
+    whether it is stored as one file or as a folder of part files.
+    """
+    path = _event_path(sf_dir)
+    return event_files.stream_event_records(spark, f"{path[:-1]}[{path[-1]}]")
+
+
 def _events(spark: SparkSession, sf_dir: str) -> DataFrame:
     return event_files.read_event_records(spark, _event_path(sf_dir))
 
@@ -108,7 +119,7 @@ def _lake(spark: SparkSession, purpose: str, sf_dir: str | None = None) -> Lakeh
 
 
 def _drain_inbox(spark: SparkSession, sf_dir: str, lake: Lakehouse) -> ingest.DrainReport:
-    report = ingest.drain(event_files.stream_event_records(spark, _event_path(sf_dir)), lake)
+    report = ingest.drain(_event_stream(spark, sf_dir), lake)
     ingest.record_drains(spark, lake, report)
     return report
 
@@ -340,19 +351,19 @@ def stream_drain_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_literacy_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running event counts per year, municipality and network, kept as state."""
     lake = _lake(spark, "counts")
-    return monitors.run_literacy_counts(spark, event_files.stream_event_records(spark, _event_path(sf_dir)), lake)
+    return monitors.run_literacy_counts(spark, _event_stream(spark, sf_dir), lake)
 
 
 def stream_arrivals_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Files arriving per UTC day, valid and quarantined, maintained as a stream."""
     lake = _lake(spark, "arrivals")
-    return monitors.run_arrivals_by_day(spark, event_files.stream_event_records(spark, _event_path(sf_dir)), lake)
+    return monitors.run_arrivals_by_day(spark, _event_stream(spark, sf_dir), lake)
 
 
 def stream_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Events for an assessment year before their arrival year, maintained as a stream."""
     lake = _lake(spark, "late")
-    return monitors.run_late_events(spark, event_files.stream_event_records(spark, _event_path(sf_dir)), lake)
+    return monitors.run_late_events(spark, _event_stream(spark, sf_dir), lake)
 
 
 def stream_duplicate_files(spark: SparkSession, sf_dir: str) -> DataFrame:

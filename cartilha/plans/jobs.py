@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import PySparkAssertionError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,7 +90,7 @@ def _measured_write(
     write_table(df, out_path)
     seconds = time.perf_counter() - started
     rows_out = int(obs_out.get["linhas"])
-    rows_in = int(obs_in.get.get("linhas", 0)) if obs_in.get else None
+    rows_in = _observed_rows(obs_in)
     log.stages.append(
         {
             "execucao": log.execucao,
@@ -107,6 +108,14 @@ def _measured_write(
     return Outcome(camada, tabela, OK, rows_out, len(df.columns))
 
 
+def _observed_rows(obs: Observation) -> int | None:
+    """Rows counted by an observation, or None when the stage did not use it."""
+    try:
+        return int(obs.get["linhas"])
+    except PySparkAssertionError:
+        return None
+
+
 def _failed(log: RunLog, camada: str, tabela: str, status: str, erro: str | None = None) -> Outcome:
     log.stages.append(
         {"execucao": log.execucao, "camada": camada, "tabela": tabela, "status": status}
