@@ -174,14 +174,16 @@ def _silver_builders(spark: SparkSession, lake: Lakehouse) -> dict[str, Callable
     }
 
 
-def silver_load(spark: SparkSession, lake: Lakehouse, log: RunLog) -> list[Outcome]:
-    """Rebuild every Silver table from Bronze, including every ingested event.
+def silver_load(
+    spark: SparkSession, lake: Lakehouse, log: RunLog, tables: tuple[str, ...] = model.SILVER_TABLES
+) -> list[Outcome]:
+    """Rebuild Silver tables (all by default) from Bronze, including every ingested event.
 
     A table is skipped when a Bronze input failed earlier in the same run.
     """
     builders = _silver_builders(spark, lake)
     results = []
-    for table in model.SILVER_TABLES:
+    for table in tables:
         inputs = SILVER_INPUTS[table]
         if any(log.status("bronze", t) not in (None, OK) for t in inputs):
             outcome = _failed(log, "silver", table, SKIPPED)

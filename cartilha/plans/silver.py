@@ -27,15 +27,14 @@ from cartilha.operators.lookups import (
 )
 
 
-def union_batch_stream(alunos: DataFrame, streamed: DataFrame) -> DataFrame:
-    """Batch students followed by streamed students, under the batch schema.
+def streamed_as_batch_rows(streamed: DataFrame) -> DataFrame:
+    """Streamed students under the batch schema.
 
-    Streamed events carry the network as a label; a label that matches the
-    code list becomes its code text so that both sources decode alike (and
-    deduplicate against each other).  Repeated rows are kept.
+    Events carry the network as a label; a label that matches the code list
+    becomes its code text so that both sources decode alike (and deduplicate
+    against each other).  Other values pass through as parsed.
     """
-    batch = alunos.select(*[F.col(f.name).cast(f.dataType) for f in model.ALUNOS_SCHEMA.fields])
-    stream = streamed.select(
+    return streamed.select(
         *[
             (network_label_to_code_text(F.col(f.name)) if f.name == "rede" else F.col(f.name))
             .cast(f.dataType)
@@ -43,23 +42,30 @@ def union_batch_stream(alunos: DataFrame, streamed: DataFrame) -> DataFrame:
             for f in model.ALUNOS_SCHEMA.fields
         ]
     )
-    return batch.unionByName(stream)
 
 
-def silver_transform(
+def union_batch_stream(alunos: DataFrame, streamed: DataFrame) -> DataFrame:
+    """Batch students followed by streamed students, repeats kept."""
+    batch = alunos.select(*[F.col(f.name).cast(f.dataType) for f in model.ALUNOS_SCHEMA.fields])
+    return batch.unionByName(streamed_as_batch_rows(streamed))
+
+
+def silver_clean(df: DataFrame) -> DataFrame:
+    """Standard names, trimmed strings, NaN as null, then whole-row dedup."""
+    return clean_table(df)
+
+
+def silver_enrich(
     df: DataFrame,
     table_name: str,
     municipios: DataFrame | None = None,
     states: DataFrame | None = None,
 ) -> DataFrame:
-    """The Silver rules, each applied when its column is present.
+    """Decode and enrich cleaned rows, each rule applied when its column is present.
 
-    Standard names, trimmed strings, NaN as null and whole-row dedup come
-    first, so rows equal only after decoding both stay.  Then: network code
-    decoded (students) or network label encoded (targets), flags decoded,
-    state abbreviation enriched, municipality attributes attached.
+    Network code decoded (students) or network label encoded (targets),
+    flags decoded, state abbreviation enriched, municipality attached.
     """
-    df = clean_table(df)
     if "rede" in df.columns:
         df = encode_network(df) if table_name in model.TARGET_TABLES else decode_network(df)
     df = decode_flags(df)
@@ -72,6 +78,20 @@ def silver_transform(
     return df
 
 
+def silver_transform(
+    df: DataFrame,
+    table_name: str,
+    municipios: DataFrame | None = None,
+    states: DataFrame | None = None,
+) -> DataFrame:
+    """The Silver rules: clean and deduplicate first, then decode and enrich.
+
+    Deduplication comes before decoding, so rows equal only after decoding
+    (two unknown codes that both become null) both stay.
+    """
+    return silver_enrich(silver_clean(df), table_name, municipios, states)
+
+
 def silver_alunos(alunos: DataFrame, streamed: DataFrame, municipios: DataFrame) -> DataFrame:
     """Silver students: batch plus every streamed student, cleaned and enriched."""
     return silver_transform(union_batch_stream(alunos, streamed), "alunos", municipios=municipios)

@@ -55,19 +55,23 @@ def event_log_rows(records: DataFrame) -> DataFrame:
     return parsed.withColumn("ingerido_em", F.current_timestamp())
 
 
-def start_ingest(records: DataFrame, lake: Lakehouse, query_name: str | None = None) -> StreamingQuery:
+def start_ingest(
+    records: DataFrame, lake: Lakehouse, query_name: str | None = None, available_now: bool = True
+) -> StreamingQuery:
     """Start draining ``records`` (a streaming frame) into the event log.
 
     The ``availableNow`` trigger processes every file present at start (in
-    as many micro-batches as the source's rate limit asks for) and stops.
+    as many micro-batches as the source's rate limit asks for) and stops;
+    otherwise the query keeps polling the inbox until it is stopped.
     """
     writer = (
         event_log_rows(records)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", lake.checkpoint("ingestao"))
-        .trigger(availableNow=True)
     )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
     if query_name:
         writer = writer.queryName(query_name)
     return writer.start(lake.event_log)
