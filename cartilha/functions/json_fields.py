@@ -70,6 +70,8 @@ def json_field(doc: Column, name: str, spark_type: str) -> Column:
 def json_document_status(text: Column | str) -> Column:
     """Classify a file's text: 'empty', 'invalid_json', 'not_object' or 'ok'.
 
+    Text that is not valid UTF-8 (raw bytes read from a file) is invalid JSON.
+
     ``try_parse_json`` stops after the first complete value, so text with
     trailing content (``{..}{..}`` or ``{..} x``) would otherwise pass.  Two
     extra checks catch it: the text must end with ``}`` once trailing white
@@ -83,7 +85,9 @@ def json_document_status(text: Column | str) -> Column:
     well_formed = doc.isNotNull() & (wrapped == F.lit(1))
     is_object = F.schema_of_variant(doc).startswith("OBJECT")
     return (
-        F.when(c.isNull() | is_blank(c), F.lit("empty"))
+        F.when(c.isNull(), F.lit("empty"))
+        .when(~F.is_valid_utf8(c), F.lit("invalid_json"))
+        .when(is_blank(c), F.lit("empty"))
         .when(~F.coalesce(well_formed, F.lit(False)), F.lit("invalid_json"))
         .when(~is_object, F.lit("not_object"))
         .when(~trimmed.endswith("}"), F.lit("invalid_json"))

@@ -7,6 +7,9 @@ Sizes stay in bytes; rounding is left to whoever displays them.
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,17 +95,45 @@ def run_summary(stages: DataFrame, layers: tuple[str, ...] = ("bronze", "silver"
     return summary.withColumn("variacao_pct", size_change_pct("bytes_antes", "bytes_depois"))
 
 
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def _strip_scheme(path: str) -> str:
+    return re.sub(_SCHEME, "", path).rstrip("/")
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the data files under ``path`` (0 when it does not exist).
+    """Total size of the data files under ``path`` (0 when it does not exist)."""
+    return stored_bytes_many(spark, [path])[path]
+
+
+def stored_bytes_many(spark: SparkSession, paths: list[str]) -> dict[str, int]:
+    """Total size of the data files under each path, measured in one listing job.
 
     Only file lengths are read: the binary-file source skips file contents
-    when the ``content`` column is not selected.
+    when the ``content`` column is not selected.  Hidden files (commit logs,
+    checksums) are not counted.  A path that does not exist counts 0 bytes.
     """
+    wanted = sorted({p for p in paths if p})
+    sizes = {p: 0 for p in wanted}
+    if not wanted:
+        return sizes
     try:
-        df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-        total = df.agg(F.sum("length")).first()[0]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return 0
-        raise
-    return int(total or 0)
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(wanted)
+    except AnalysisException:
+        if len(wanted) == 1:
+            return sizes
+        for p in wanted:
+            sizes[p] = stored_bytes_many(spark, [p])[p]
+        return sizes
+    plain = files.select(F.regexp_replace("path", _SCHEME, "").alias("p"), "length")
+    per_file_or_folder = plain.groupBy(
+        F.when(F.col("p").isin(*[_strip_scheme(w) for w in wanted]), F.col("p"))
+        .otherwise(F.regexp_extract("p", r"^(.*)/[^/]+$", 1))
+        .alias("where"),
+    ).agg(F.sum("length").alias("bytes"))
+    totals = [(r["where"], int(r["bytes"])) for r in per_file_or_folder.collect()]
+    for p in wanted:
+        root = _strip_scheme(p)
+        sizes[p] = sum(b for w, b in totals if w == root or w.startswith(root + "/"))
+    return sizes

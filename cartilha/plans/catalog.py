@@ -20,7 +20,7 @@ from cartilha.plans import analysis, gold, jobs, silver
 from cartilha.plans.layout import Lakehouse
 from cartilha.session import new_work_dir
 from cartilha.sources import events as event_files
-from cartilha.sources.tables import preview_rows, read_table, table_path, write_table
+from cartilha.sources.tables import preview_rows, read_table, spread_thin_scan, table_path, write_table
 from cartilha.streaming import ingest, monitors
 
 PREVIEW_ROWS = 1000
@@ -29,8 +29,9 @@ PREVIEW_ROWS = 1000
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    schema = model.ALUNOS_SCHEMA if name == "alunos" else None
-    return read_table(spark, sf_dir, name, schema)
+    if name == "alunos":
+        return read_table(spark, sf_dir, name, model.ALUNOS_SCHEMA, spread=True)
+    return read_table(spark, sf_dir, name)
 
 
 def _event_path(sf_dir: str) -> str:
@@ -49,7 +50,7 @@ def _event_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return event_files.read_event_records(spark, _event_path(sf_dir))
+    return spread_thin_scan(event_files.read_event_records(spark, _event_path(sf_dir)))
 
 
 def _streamed(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,12 @@ and out, columns, seconds, stored bytes) and reported with a status:
 * Bronze and Silver isolate failures per table: a failed table is reported
   and the others go on; a table whose input failed is skipped, so no later
   layer reads a stale table;
-* Gold stops at the first failure (a repeated target key included).
+* Gold stops on any failure (a repeated target key included).
+
+The tables of one layer do not depend on each other, so their writes are
+submitted concurrently from a small thread pool: Spark schedules the jobs
+side by side, and small tables no longer wait for the large one.  Stored
+sizes of all tables of a run are measured afterwards in one listing job.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import PySparkAssertionError
@@ -21,13 +27,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha import model
-from cartilha.operators.metrics import stage_metrics_frame, stored_bytes
+from cartilha.operators.metrics import stage_metrics_frame, stored_bytes_many
 from cartilha.plans import gold, silver
 from cartilha.plans.layout import Lakehouse
 from cartilha.sources.tables import preview_rows, read_table, table_path, write_table
 from cartilha.streaming.ingest import read_event_log, streamed_students
 
 OK, FAILED, SKIPPED = "ok", "failed", "skipped"
+MAX_CONCURRENT_TABLES = 8
 
 # Silver table -> Bronze tables it reads (students also read the event log).
 SILVER_INPUTS = {
@@ -51,13 +58,28 @@ class Outcome:
     erro: str | None = None
 
 
+@dataclass
+class Stage:
+    """Measurements of one table's stage; sizes are filled in afterwards."""
+
+    camada: str
+    tabela: str
+    status: str
+    linhas_entrada: int | None = None
+    linhas_saida: int | None = None
+    colunas: int | None = None
+    segundos: float | None = None
+    in_paths: tuple[str, ...] = ()
+    out_path: str | None = None
+
+
 @dataclass
 class RunLog:
-    """Outcomes and stage metrics of one run (a few rows per table)."""
+    """Outcomes and stage measurements of one run (a few rows per table)."""
 
     execucao: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
     outcomes: list[Outcome] = field(default_factory=list)
-    stages: list[dict] = field(default_factory=list)
+    stages: list[Stage] = field(default_factory=list)
 
     def status(self, camada: str, tabela: str) -> str | None:
         for o in self.outcomes:
@@ -65,47 +87,36 @@ class RunLog:
                 return o.status
         return None
 
+    def record(self, outcome: Outcome, stage: Stage) -> None:
+        self.outcomes.append(outcome)
+        self.stages.append(stage)
+
     def outcomes_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(o.camada, o.tabela, o.linhas, o.status) for o in self.outcomes]
         return spark.createDataFrame(rows, "camada string, tabela string, linhas bigint, status string")
 
     def metrics_frame(self, spark: SparkSession) -> DataFrame:
-        return stage_metrics_frame(spark, self.stages)
-
-
-def _measured_write(
-    spark: SparkSession,
-    log: RunLog,
-    camada: str,
-    tabela: str,
-    build: Callable[[Observation], DataFrame],
-    out_path: str,
-    in_paths: list[str],
-) -> Outcome:
-    """Build, observe and write one table, recording its metrics."""
-    obs_in, obs_out = Observation(f"in-{camada}-{tabela}"), Observation(f"out-{camada}-{tabela}")
-    started = time.perf_counter()
-    df = build(obs_in)
-    df = df.observe(obs_out, F.count(F.lit(1)).alias("linhas"))
-    write_table(df, out_path)
-    seconds = time.perf_counter() - started
-    rows_out = int(obs_out.get["linhas"])
-    rows_in = _observed_rows(obs_in)
-    log.stages.append(
-        {
-            "execucao": log.execucao,
-            "camada": camada,
-            "tabela": tabela,
-            "status": OK,
-            "linhas_entrada": rows_in,
-            "linhas_saida": rows_out,
-            "colunas": len(df.columns),
-            "segundos": seconds,
-            "bytes_antes": sum(stored_bytes(spark, p) for p in in_paths),
-            "bytes_depois": stored_bytes(spark, out_path),
-        }
-    )
-    return Outcome(camada, tabela, OK, rows_out, len(df.columns))
+        """Stage metrics with stored sizes, measured for all tables in one job."""
+        paths = [p for s in self.stages if s.status == OK for p in (*s.in_paths, s.out_path)]
+        sizes = stored_bytes_many(spark, paths)
+        rows = []
+        for s in self.stages:
+            measured = s.status == OK
+            rows.append(
+                {
+                    "execucao": self.execucao,
+                    "camada": s.camada,
+                    "tabela": s.tabela,
+                    "status": s.status,
+                    "linhas_entrada": s.linhas_entrada,
+                    "linhas_saida": s.linhas_saida,
+                    "colunas": s.colunas,
+                    "segundos": s.segundos,
+                    "bytes_antes": sum(sizes[p] for p in s.in_paths) if measured else None,
+                    "bytes_depois": sizes[s.out_path] if measured else None,
+                }
+            )
+        return stage_metrics_frame(spark, rows)
 
 
 def _observed_rows(obs: Observation) -> int | None:
@@ -116,41 +127,71 @@ def _observed_rows(obs: Observation) -> int | None:
         return None
 
 
-def _failed(log: RunLog, camada: str, tabela: str, status: str, erro: str | None = None) -> Outcome:
-    log.stages.append(
-        {"execucao": log.execucao, "camada": camada, "tabela": tabela, "status": status}
+def _counted(df: DataFrame, obs: Observation) -> DataFrame:
+    return df.observe(obs, F.count(F.lit(1)).alias("linhas"))
+
+
+Builder = Callable[[Observation], DataFrame]
+Task = Callable[[], tuple[Outcome, Stage]]
+
+
+def _measured_write(camada: str, tabela: str, build: Builder, out_path: str, in_paths: list[str]) -> tuple[Outcome, Stage]:
+    """Build, observe and write one table; a failure becomes a 'failed' outcome."""
+    obs_in, obs_out = Observation(f"in-{camada}-{tabela}"), Observation(f"out-{camada}-{tabela}")
+    started = time.perf_counter()
+    try:
+        df = build(obs_in)
+        df = df.observe(obs_out, F.count(F.lit(1)).alias("linhas"))
+        write_table(df, out_path)
+    except Exception as exc:
+        return Outcome(camada, tabela, FAILED, erro=str(exc)[:2000]), Stage(camada, tabela, FAILED)
+    seconds = time.perf_counter() - started
+    rows_out = int(obs_out.get["linhas"])
+    stage = Stage(
+        camada,
+        tabela,
+        OK,
+        linhas_entrada=_observed_rows(obs_in),
+        linhas_saida=rows_out,
+        colunas=len(df.columns),
+        segundos=seconds,
+        in_paths=tuple(in_paths),
+        out_path=out_path,
     )
-    return Outcome(camada, tabela, status, erro=erro)
+    return Outcome(camada, tabela, OK, rows_out, len(df.columns)), stage
 
 
-def _counted(df: DataFrame, obs: Observation) -> DataFrame:
-    return df.observe(obs, F.count(F.lit(1)).alias("linhas"))
+def _run_concurrently(tasks: list[Task]) -> list[tuple[Outcome, Stage]]:
+    """Run table tasks side by side; results keep the order of ``tasks``."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_TABLES, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
 
 
 def bronze_batch_load(
     spark: SparkSession, source_root: str, lake: Lakehouse, log: RunLog, limit: int | None = None
 ) -> list[Outcome]:
-    """Copy each source table unchanged to Bronze, one table at a time."""
-    results = []
-    for table in model.BATCH_TABLES:
+    """Copy each source table unchanged to Bronze; a failed table does not stop the others."""
+
+    def task(table: str) -> Task:
         src = table_path(source_root, table)
-        try:
 
-            def build(obs: Observation, src=src) -> DataFrame:
-                df = _counted(spark.read.parquet(src), obs)
-                return preview_rows(df, limit) if limit is not None else df
+        def build(obs: Observation) -> DataFrame:
+            df = _counted(spark.read.parquet(src), obs)
+            return preview_rows(df, limit) if limit is not None else df
+
+        return lambda: _measured_write("bronze", table, build, lake.bronze(table), [src])
 
-            outcome = _measured_write(spark, log, "bronze", table, build, lake.bronze(table), [src])
-        except Exception as exc:
-            outcome = _failed(log, "bronze", table, FAILED, str(exc)[:500])
-        log.outcomes.append(outcome)
-        results.append(outcome)
-    return results
+    results = _run_concurrently([task(t) for t in model.BATCH_TABLES])
+    for outcome, stage in results:
+        log.record(outcome, stage)
+    return [o for o, _ in results]
 
 
-def _silver_builders(spark: SparkSession, lake: Lakehouse) -> dict[str, Callable[[Observation], DataFrame]]:
+def _silver_builders(spark: SparkSession, lake: Lakehouse) -> dict[str, Builder]:
     def bronze(t: str) -> DataFrame:
-        return read_table(spark, lake.bronze_batch, t)
+        return read_table(spark, lake.bronze_batch, t, spread=t == "alunos")
 
     def students(obs: Observation) -> DataFrame:
         batch = bronze("alunos")
@@ -182,65 +223,80 @@ def silver_load(
     A table is skipped when a Bronze input failed earlier in the same run.
     """
     builders = _silver_builders(spark, lake)
-    results = []
-    for table in tables:
+
+    def task(table: str) -> Task:
         inputs = SILVER_INPUTS[table]
         if any(log.status("bronze", t) not in (None, OK) for t in inputs):
-            outcome = _failed(log, "silver", table, SKIPPED)
-        else:
-            in_paths = [lake.bronze(t) for t in inputs[:1]] + ([lake.event_log] if table == "alunos" else [])
-            try:
-                outcome = _measured_write(spark, log, "silver", table, builders[table], lake.silver(table), in_paths)
-            except Exception as exc:
-                outcome = _failed(log, "silver", table, FAILED, str(exc)[:500])
-        log.outcomes.append(outcome)
-        results.append(outcome)
-    return results
+            return lambda: (Outcome("silver", table, SKIPPED), Stage("silver", table, SKIPPED))
+        in_paths = [lake.bronze(inputs[0])] + ([lake.event_log] if table == "alunos" else [])
+        return lambda: _measured_write("silver", table, builders[table], lake.silver(table), in_paths)
+
+    results = _run_concurrently([task(t) for t in tables])
+    for outcome, stage in results:
+        log.record(outcome, stage)
+    return [o for o, _ in results]
 
 
 def read_silver(spark: SparkSession, lake: Lakehouse, table: str) -> DataFrame:
     return spark.read.parquet(lake.silver(table))
 
 
+class GoldFailure(RuntimeError):
+    """A Gold table could not be built or written; the Gold job stops."""
+
+
+def _plan_facts(base: DataFrame, targets: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Plan the three facts; their target-key checks run side by side."""
+    plans = {
+        "fato_alfabetizacao_municipio": (gold.fact_municipality, "meta_alfabetizacao_municipio"),
+        "fato_alfabetizacao_uf": (gold.fact_state, "meta_alfabetizacao_uf"),
+        "fato_alfabetizacao_brasil": (gold.fact_national, "meta_alfabetizacao_brasil"),
+    }
+    with ThreadPoolExecutor(max_workers=len(plans)) as pool:
+        futures = {name: pool.submit(fn, base, targets[t]) for name, (fn, t) in plans.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def gold_load(spark: SparkSession, lake: Lakehouse, log: RunLog) -> list[Outcome]:
     """Publish the star schema from Silver; any failure stops the job.
 
-    Silver students are aggregated once into the base aggregate, which is
-    checkpointed (written to the shared checkpoint folder) so the seven
-    writes reuse it without rescanning Silver, and lose nothing if an
-    executor goes away.  Target keys are validated before any table is
-    written.
+    Silver students are aggregated once into the base aggregate (bounded by
+    municipalities x years x networks), which is checkpointed to the shared
+    checkpoint folder so the seven writes reuse it without rescanning
+    Silver and lose nothing if an executor goes away.  Target keys are
+    validated while the facts are planned, before any table is written.
     """
     if any(log.status("silver", t) not in (None, OK) for t in GOLD_INPUTS):
-        raise RuntimeError("Gold not run: a Silver input failed or was skipped")
+        raise GoldFailure("Gold not run: a Silver input failed or was skipped")
     obs_in = Observation("in-gold")
     students = read_silver(spark, lake, "alunos").observe(obs_in, F.count(F.lit(1)).alias("linhas"))
     base = gold.base_aggregate(students).checkpoint(eager=True)
     rows_in = int(obs_in.get["linhas"])
-    tables = gold.star_schema(
-        base,
-        read_silver(spark, lake, "meta_alfabetizacao_municipio"),
-        read_silver(spark, lake, "meta_alfabetizacao_uf"),
-        read_silver(spark, lake, "meta_alfabetizacao_brasil"),
-    )
-    results = []
-    for name, df in tables.items():
-        out_df = df.coalesce(1) if name.startswith("dim_") else df
+    facts = _plan_facts(base, {t: read_silver(spark, lake, t) for t in model.TARGET_TABLES})
+    tables = {
+        "dim_municipio": gold.dim_municipality(base).coalesce(1),
+        "dim_rede": gold.dim_network(base).coalesce(1),
+        "dim_tempo": gold.dim_year(base).coalesce(1),
+        "dim_uf": gold.dim_state(base).coalesce(1),
+        **facts,
+    }
 
-        def build(obs: Observation, out_df=out_df) -> DataFrame:
-            return out_df
+    def task(name: str, df: DataFrame) -> Task:
+        return lambda: _measured_write("gold", name, lambda obs: df, lake.gold(name), [lake.silver("alunos")])
 
-        outcome = _measured_write(spark, log, "gold", name, build, lake.gold(name), [lake.silver("alunos")])
-        log.stages[-1]["linhas_entrada"] = rows_in
-        log.outcomes.append(outcome)
-        results.append(outcome)
-    return results
+    results = _run_concurrently([task(n, df) for n, df in tables.items()])
+    for outcome, stage in results:
+        stage.linhas_entrada = rows_in
+        log.record(outcome, stage)
+    failed = [o for o, _ in results if o.status != OK]
+    if failed:
+        raise GoldFailure(f"Gold table {failed[0].tabela} failed: {failed[0].erro}")
+    return [o for o, _ in results]
 
 
 def save_metrics(spark: SparkSession, lake: Lakehouse, log: RunLog) -> DataFrame:
     """Append this run's stage metrics to the metrics table and return them."""
-    frame = log.metrics_frame(spark)
-    frame.write.mode("append").parquet(lake.metrics)
+    log.metrics_frame(spark).write.mode("append").parquet(lake.metrics)
     return spark.read.parquet(lake.metrics).where(F.col("execucao") == F.lit(log.execucao))
 
 

@@ -10,12 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartilha import model
 from cartilha.functions.json_fields import json_document_status, json_field, parse_json_document
 
 EVENT_STATUS_OK = "ok"
 
+# The fixed schema of Spark's binary-file source.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 
 def _declared_fields() -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in model.ALUNOS_SCHEMA.fields]
@@ -68,23 +79,22 @@ def read_event_records(spark: SparkSession, path: str) -> DataFrame:
 def read_event_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
     """Batch read of a folder of raw event files, one record per file.
 
-    ``wholetext`` keeps each file's full text in one row; the file name and
-    modification time come from the file metadata.
+    The binary-file source gives one row per file with its name and
+    modification time; the bytes are read as UTF-8 text, and invalid UTF-8 is
+    classified as invalid JSON.  Spark's file sources make no split for a
+    zero-byte file, so such a file yields no row at all (it is neither
+    ingested nor quarantined); a file holding only white space is seen and
+    classified 'empty'.
     """
-    raw = (
-        spark.read.option("wholetext", "true")
-        .option("pathGlobFilter", glob)
-        .option("encoding", "UTF-8")
-        .text(folder)
-    )
+    raw = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
     return _file_records(raw)
 
 
 def _file_records(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.col("_metadata.file_name").alias("arquivo"),
-        F.col("_metadata.file_modification_time").alias("chegada"),
-        F.col("value").alias("conteudo"),
+        F.col("modificationTime").alias("chegada"),
+        F.col("content").cast("string").alias("conteudo"),
     )
 
 
@@ -101,13 +111,12 @@ def stream_event_records(
 def stream_event_files(
     spark: SparkSession, folder: str, glob: str = "*.json", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of a folder of raw event files, one record per file."""
-    reader = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("pathGlobFilter", glob)
-        .option("encoding", "UTF-8")
-    )
+    """Streaming read of a folder of raw event files, one record per file.
+
+    Producers should write each file under a temporary (hidden) name and
+    rename it into the inbox once complete, so no file is read half-written.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _file_records(reader.load(folder))

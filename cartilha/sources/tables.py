@@ -34,9 +34,32 @@ def read_source(
     return df
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read the source table ``name`` from a folder of ``<name>.parquet`` tables."""
-    return read_source(spark, table_path(root, name), schema)
+def read_table(
+    spark: SparkSession, root: str, name: str, schema: T.StructType | None = None, spread: bool = False
+) -> DataFrame:
+    """Read the source table ``name`` from a folder of ``<name>.parquet`` tables.
+
+    ``spread`` applies :func:`spread_thin_scan`, for large tables whose rows
+    feed CPU-heavy per-row work (parsing, trimming, wide aggregates).
+    """
+    df = read_source(spark, table_path(root, name), schema)
+    return spread_thin_scan(df) if spread else df
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the scan has too few splits.
+
+    Parquet splits at row-group boundaries, so a table written as a few large
+    row groups scans in a few tasks and leaves most cores idle for the
+    per-row work fused into the scan.  Only then are rows spread, at the
+    price of one shuffle of the raw rows; a scan that already has at least
+    half as many splits as the cluster has cores is returned unchanged, so
+    on a large, well-split table this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
 
 
 def preview_rows(df: DataFrame, n: int) -> DataFrame:
