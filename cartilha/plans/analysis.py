@@ -227,3 +227,17 @@ def target_coverage(fact_mun: DataFrame, fact_uf: DataFrame, fact_br: DataFrame)
         out = out.unionByName(p)
     return out
 
+
+
+def target_series(targets: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Yearly targets in long form: one row per target row and target year with a value.
+
+    Rows whose network is unknown are left out, as they can never meet a fact.
+    """
+    known = targets.dropna(subset=list(keys))
+    long = known.unpivot(list(keys), list(model.TARGET_COLUMNS), "coluna", "meta")
+    return long.where(F.col("meta").isNotNull()).select(
+        *keys,
+        F.substring("coluna", -4, 4).cast("bigint").alias("ano_meta"),
+        "meta",
+    )

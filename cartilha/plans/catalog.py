@@ -342,6 +342,13 @@ def stream_json_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ingest.streamed_students(ingest.read_event_log(spark, lake))
 
 
+def quarantined_event_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Drain the inbox; the files set aside, with arrival and reason."""
+    lake = _lake(spark, "quarantine")
+    _drain_inbox(spark, sf_dir, lake)
+    return ingest.quarantined_files(ingest.read_event_log(spark, lake))
+
+
 def stream_drain_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per micro-batch of a drain: files, valid rows, quarantined files, seconds."""
     lake = _lake(spark, "drains")
@@ -393,6 +400,12 @@ def municipalities_below_target(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analysis.municipalities_below_target(gap, gold.dim_municipality(base))
 
 
+def target_series_municipality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Municipal targets in long form, per base year, place, network and target year."""
+    targets = _silver_target(spark, sf_dir, "meta_alfabetizacao_municipio")
+    return analysis.target_series(targets, ("ano", "id_municipio", "ID_Rede"))
+
+
 def literacy_by_school(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analysis.literacy_by_school(_silver_students(spark, sf_dir))
 

@@ -440,6 +440,19 @@ SELECT arg_min(arquivo, (chegada, arquivo)) AS primeiro_arquivo, count(*) AS arq
 FROM eventos_alunos GROUP BY conteudo HAVING count(*) >= 2"""
 
 
+QUARANTINED_FILES = _with(EVENT_STATUS, "SELECT arquivo, chegada, status FROM ev_status WHERE status <> 'ok'")
+
+MUNICIPAL_TARGET_SERIES = _with(
+    SILVER_META_MUNICIPIO,
+    "SELECT * FROM (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT ano, id_municipio, ID_Rede, CAST({y} AS BIGINT) AS ano_meta, {c} AS meta FROM smm"
+        for y, c in zip(model.TARGET_YEARS, model.TARGET_COLUMNS)
+    )
+    + ") WHERE ano IS NOT NULL AND id_municipio IS NOT NULL AND ID_Rede IS NOT NULL AND meta IS NOT NULL",
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -492,4 +505,6 @@ def oracle_queries() -> dict[str, str]:
         "stream_arrivals_by_day": ARRIVALS_PER_DAY,
         "stream_late_events": LATE_EVENTS,
         "stream_duplicate_files": RESENT_EVENT_FILES,
+        "quarantined_event_files": QUARANTINED_FILES,
+        "target_series_municipality": MUNICIPAL_TARGET_SERIES,
     }
