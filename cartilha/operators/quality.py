@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from cartilha.functions.numeric import nan_to_null, percentage
 from cartilha.functions.text import strip_unicode
 from cartilha.operators.cleaning import standard_names
+from cartilha.operators.lookups import check_unique_keys, sized_for_broadcast
 
 
 def type_name(dt: T.DataType) -> str:
@@ -177,12 +178,23 @@ def reconcile_row_counts(batch: DataFrame, streamed: DataFrame, silver: DataFram
 def key_overlap(streamed: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Streamed rows, and those whose key appears in the batch (null matches null).
 
-    Batch keys are deduplicated (partial aggregation first), so the left join
-    can never multiply streamed rows.
+    The streamed side's distinct keys are counted first; when their number
+    is under the broadcast bound they are broadcast and the (much larger)
+    batch table is only scanned, never shuffled whole: a semi join keeps the
+    batch keys that hit, and only those are deduplicated.  Deduplicated keys
+    can never multiply streamed rows in the final left join.
     """
-    ids = batch.select(F.col(key).alias("__k")).distinct().withColumn("__hit", F.lit(1))
+    stream_keys = streamed.select(F.col(key).alias("__k")).distinct()
+    check = check_unique_keys(stream_keys, ["__k"], "stream keys", skip_null_keys=False)
+    probe = sized_for_broadcast(stream_keys, check.rows)
+    batch_keys = batch.select(F.col(key).alias("__b"))
+    hits = (
+        batch_keys.join(probe, batch_keys["__b"].eqNullSafe(probe["__k"]), "left_semi")
+        .distinct()
+        .withColumn("__hit", F.lit(1))
+    )
     s = streamed.select(F.col(key).alias("__s"))
-    joined = s.join(ids, s["__s"].eqNullSafe(ids["__k"]), "left")
+    joined = s.join(hits, s["__s"].eqNullSafe(hits["__b"]), "left")
     return joined.agg(F.count(F.lit(1)).alias("streamed_rows"), F.count("__hit").alias("overlapping_rows"))
 
 

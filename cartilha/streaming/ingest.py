@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ EVENT_LOG_SCHEMA = T.StructType(
 DRAIN_SCHEMA = T.StructType(
     [
         T.StructField("lote", T.LongType()),
-        T.StructField("inicio", T.StringType()),
+        T.StructField("inicio", T.TimestampType()),
         T.StructField("arquivos", T.LongType()),
         T.StructField("segundos", T.DoubleType()),
     ]
@@ -92,7 +93,7 @@ def drain(records: DataFrame, lake: Lakehouse) -> DrainReport:
     batches = [
         {
             "lote": int(p["batchId"]),
-            "inicio": p["timestamp"],
+            "inicio": datetime.fromisoformat(p["timestamp"].replace("Z", "+00:00")),
             "arquivos": int(p["numInputRows"]),
             "segundos": float(p["durationMs"].get("triggerExecution", 0)) / 1000.0,
         }

@@ -9,7 +9,7 @@ replayed after a failure.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,16 +97,24 @@ def late_events(records: DataFrame) -> DataFrame:
 def duplicate_files(records: DataFrame) -> DataFrame:
     """Texts held by two or more files: first file (by arrival, then name) and span.
 
-    Grouping is on the exact text; a map-side partial aggregate keeps only
-    one running (first file, count, span) per text and partition.
+    Files are grouped by the SHA-256 digest and length of their exact bytes
+    rather than by the text itself, so the shuffle carries 32 bytes per file
+    instead of whole documents; a map-side partial aggregate keeps one
+    running (first file, count, span) per text and partition.
     """
-    groups = records.groupBy("conteudo").agg(
+    keyed = records.select(
+        F.sha2("conteudo", 256).alias("digest"),
+        F.octet_length("conteudo").alias("bytes"),
+        "arquivo",
+        "chegada",
+    )
+    groups = keyed.groupBy("digest", "bytes").agg(
         F.min_by("arquivo", F.struct("chegada", "arquivo")).alias("primeiro_arquivo"),
         F.count(F.lit(1)).alias("arquivos"),
         F.min("chegada").alias("primeira_chegada"),
         F.max("chegada").alias("ultima_chegada"),
     )
-    return groups.where(F.col("arquivos") >= 2).drop("conteudo")
+    return groups.where(F.col("arquivos") >= 2).drop("digest", "bytes")
 
 
 def run_complete_mode(agg: DataFrame, lake: Lakehouse, name: str) -> None:
@@ -144,20 +152,23 @@ def run_late_events(spark: SparkSession, records: DataFrame, lake: Lakehouse) ->
 def drain_metrics(log: DataFrame, drains: DataFrame) -> DataFrame:
     """Per micro-batch of the ingestion: files, valid rows, quarantined files, seconds.
 
-    File and row counts come from the event log (grouped by the micro-batch
-    timestamp every row carries); seconds come from the streaming progress
-    recorded after each drain.  Both list micro-batches in commit order.
-    There is one row per micro-batch, so the global windows below are tiny.
+    File and row counts come from the event log, grouped by the micro-batch
+    timestamp every row carries.  Seconds come from the streaming progress
+    recorded after each drain: a micro-batch's timestamp is taken while its
+    trigger runs, so it falls between the trigger's start and its end.
     """
     per_batch = log.groupBy("ingerido_em").agg(
         F.count(F.lit(1)).alias("arquivos"),
         F.count_if(F.col("status") == F.lit(EVENT_STATUS_OK)).alias("linhas"),
         F.count_if(F.col("status") != F.lit(EVENT_STATUS_OK)).alias("quarentena"),
     )
-    ordered = per_batch.withColumn("ordem", F.row_number().over(Window.orderBy("ingerido_em")))
     timed = drains.select(
-        F.row_number().over(Window.orderBy("lote")).alias("ordem"), F.col("segundos")
+        F.col("lote"),
+        F.col("inicio"),
+        (F.col("inicio") + F.make_dt_interval(secs=F.col("segundos") + F.lit(1.0))).alias("fim"),
+        F.col("segundos"),
     )
-    return ordered.join(timed, "ordem", "left").select(
-        "ordem", "ingerido_em", "arquivos", "linhas", "quarentena", "segundos"
+    within = (per_batch["ingerido_em"] >= timed["inicio"]) & (per_batch["ingerido_em"] <= timed["fim"])
+    return per_batch.join(F.broadcast(timed), within, "left").select(
+        "lote", "ingerido_em", "arquivos", "linhas", "quarentena", "segundos"
     )
