@@ -8,6 +8,7 @@ the same record shape, so parsing and ingestion do not care which one is used.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,13 +100,30 @@ def _file_records(raw: DataFrame) -> DataFrame:
 
 
 def stream_event_records(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, spread_if_thin: bool = True
 ) -> DataFrame:
-    """Streaming read of landing files of event-file records (Parquet)."""
+    """Streaming read of landing files of event-file records (Parquet).
+
+    Parsing is the CPU-heavy part of a drain.  When the landing files now in
+    the inbox scan in fewer splits than half the cluster's cores (a few large
+    row groups), each micro-batch is spread round-robin before parsing; an
+    inbox with many splits is left as it is.
+    """
     reader = spark.readStream.schema(model.EVENT_RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    if spread_if_thin and _scans_thin(spark, path):
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
+
+
+def _scans_thin(spark: SparkSession, path: str) -> bool:
+    try:
+        splits = spark.read.schema(model.EVENT_RECORD_SCHEMA).parquet(path).rdd.getNumPartitions()
+    except AnalysisException:
+        return False
+    return splits * 2 <= spark.sparkContext.defaultParallelism
 
 
 def stream_event_files(
