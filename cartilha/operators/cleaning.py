@@ -59,6 +59,11 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def drop_columns_by_prefix(df: DataFrame, prefix: str, also: tuple[str, ...] = ()) -> DataFrame:
+    """Drop every column whose name starts with ``prefix``, plus ``also`` when present."""
+    return df.drop(*[c for c in df.columns if c.startswith(prefix) or c in also])
+
+
 def clean_table(df: DataFrame) -> DataFrame:
     """Standard names, trimmed strings, NaN as null, then whole-row dedup."""
     return dedup_rows(nan_to_null_columns(strip_string_columns(standardize_column_names(df))))

@@ -238,3 +238,55 @@ def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.01) ->
         )
         parts.append(stats.select(F.lit(name).alias("tabela"), F.inline(pairs)))
     return _union_all(parts)
+
+
+def profile_shape(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows and columns of every table."""
+    return _union_all(
+        [
+            df.agg(F.count(F.lit(1)).alias("linhas")).select(
+                F.lit(name).alias("tabela"), "linhas", F.lit(len(df.columns)).cast("int").alias("colunas")
+            )
+            for name, df in tables.items()
+        ]
+    )
+
+
+def profile_nulls(tables: dict[str, DataFrame]) -> DataFrame:
+    """Nulls (NaN included) and their share per column of every table."""
+    return validate_tables(tables).select("tabela", "coluna", "nulos", "pct_nulos")
+
+
+def profile_distinct(tables: dict[str, DataFrame]) -> DataFrame:
+    """Distinct values per column of every table, null (and NaN) counted as one value."""
+    parts = []
+    for name, df in tables.items():
+        fields = df.schema.fields
+        stats = df.agg(*[F.count_distinct(F.struct(_value(df, f))).alias(f"d{i}") for i, f in enumerate(fields)])
+        pairs = F.array(*[F.struct(F.lit(f.name).alias("coluna"), F.col(f"d{i}").alias("distintos")) for i, f in enumerate(fields)])
+        parts.append(stats.select(F.lit(name).alias("tabela"), F.inline(pairs)))
+    return _union_all(parts)
+
+
+def profile_duplicates(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows that repeat an earlier row (whole-row equality, nulls and NaN equal)."""
+    parts = []
+    for name, df in tables.items():
+        whole = F.struct(*[_value(df, f) for f in df.schema.fields])
+        parts.append(
+            df.agg(F.count(F.lit(1)).alias("linhas"), F.count_distinct(whole).alias("distintas")).select(
+                F.lit(name).alias("tabela"), (F.col("linhas") - F.col("distintas")).alias("duplicadas")
+            )
+        )
+    return _union_all(parts)
+
+
+def key_cardinality(name: str, df: DataFrame, keys: list[Column]) -> DataFrame:
+    """Rows, distinct keys and the largest repeat of a lookup's key, with a verdict."""
+    named = df.select(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
+    per_key = named.groupBy(*named.columns).agg(F.count(F.lit(1)).alias("n"))
+    return per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("linhas"),
+        F.count(F.lit(1)).alias("chaves"),
+        F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("maior_repeticao"),
+    ).select(F.lit(name).alias("mapa"), "*", (F.col("maior_repeticao") <= 1).alias("valida"))

@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha import model
+from cartilha.functions.numeric import coerce_nullable_long as whole_number
 from cartilha.functions.numeric import threshold_flag as score_flag
-from cartilha.operators import cleaning, quality
+from cartilha.functions.text import strip_unicode
+from cartilha.operators import cleaning, lookups, quality
+from cartilha.operators.indicators import target_for_year as target_of_year
+from cartilha.operators.indicators import with_rates
 from cartilha.operators.metrics import STAGE_COLUMNS
 from cartilha.operators.metrics import run_summary as summarize_run
 from cartilha.plans import analysis, gold, jobs, silver
@@ -502,3 +506,194 @@ def compare_shapes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def profile_distinct_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = {"alunos": _table(spark, sf_dir, "alunos"), model.EVENT_TABLE: _events(spark, sf_dir)}
     return quality.approx_distinct_profile(tables)
+
+
+# ---------------------------------------------------------------- single operators over whole tables
+
+
+def _clean_students(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Batch plus streamed students, trimmed, NaN as null and deduplicated (not decoded)."""
+    return silver.silver_clean(_union(spark, sf_dir))
+
+
+def _clean_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    return silver.silver_clean(_table(spark, sf_dir, name))
+
+
+def parquet_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One stored table read as it is, with the schema its files carry."""
+    return spark.read.parquet(table_path(sf_dir, "alunos"))
+
+
+def select_rename_drop(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The municipal targets reduced to what a fact join needs: key, renamed base year, targets."""
+    targets = _silver_target(spark, sf_dir, "meta_alfabetizacao_municipio")
+    slim = targets.drop("Rede", "Municipio", "UF").withColumnsRenamed({"ano": "ano_base"})
+    return slim.select("ano_base", "id_municipio", "ID_Rede", *model.TARGET_COLUMNS)
+
+
+def drop_columns_by_prefix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """State targets without the yearly target columns and the state abbreviation."""
+    return cleaning.drop_columns_by_prefix(
+        _table(spark, sf_dir, "meta_alfabetizacao_uf"), "meta_alfabetizacao_", also=("sigla_uf",)
+    )
+
+
+def target_for_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each municipal target row with the target of its own base year (null outside 2024-2030)."""
+    targets = _silver_target(spark, sf_dir, "meta_alfabetizacao_municipio")
+    return targets.select("ano", "id_municipio", "ID_Rede", target_of_year("ano").alias("meta"))
+
+
+def drop_null_group_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver students whose year, municipality, state and network are all known."""
+    return _silver_students(spark, sf_dir).dropna(subset=list(gold.FACT_REQUIRED))
+
+
+def lookup_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Batch students joined many-to-one to the municipality register on the code as text."""
+    return lookups.lookup_enrich(
+        _table(spark, sf_dir, "alunos"), _table(spark, sf_dir, "municipio"), ["id_municipio"], ["municipio_id"], "municipio"
+    )
+
+
+def lookup_cardinality_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows, distinct keys and largest repeat of each register's join key."""
+    municipios, states = _table(spark, sf_dir, "municipio"), _table(spark, sf_dir, "uf")
+    return quality.key_cardinality("municipio", municipios, [strip_unicode("municipio_id")]).unionByName(
+        quality.key_cardinality("uf", states, [F.col("sigla")])
+    )
+
+
+def decode_network(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cleaned students with the network code replaced by ID_Rede and Rede."""
+    return lookups.decode_network(_clean_students(spark, sf_dir))
+
+
+def encode_network(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cleaned municipal targets with the label kept as Rede and its code added as ID_Rede."""
+    return lookups.encode_network(_clean_table(spark, sf_dir, "meta_alfabetizacao_municipio"))
+
+
+def _decode_one_flag(spark: SparkSession, sf_dir: str, column: str) -> DataFrame:
+    return lookups.decode_flags(_clean_students(spark, sf_dir), {column: model.FLAG_LABELS[column]})
+
+
+def decode_attendance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cleaned students with presenca decoded in place (Ausente, Presente, else null)."""
+    return _decode_one_flag(spark, sf_dir, "presenca")
+
+
+def decode_literacy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cleaned students with alfabetizado decoded in place."""
+    return _decode_one_flag(spark, sf_dir, "alfabetizado")
+
+
+def decode_completion(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cleaned students with preenchimento_caderno decoded in place."""
+    return _decode_one_flag(spark, sf_dir, "preenchimento_caderno")
+
+
+def enrich_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cleaned state targets with the abbreviation replaced by the state's attributes."""
+    return lookups.enrich_state(_clean_table(spark, sf_dir, "meta_alfabetizacao_uf"), _table(spark, sf_dir, "uf"))
+
+
+def enrich_municipality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cleaned students with the municipality's name and state attached."""
+    return lookups.enrich_municipality(_clean_students(spark, sf_dir), _table(spark, sf_dir, "municipio"))
+
+
+def _with_target_columns(counts: DataFrame, targets: DataFrame, keys: tuple[str, ...], name: str) -> DataFrame:
+    slim = targets.select(*keys, *model.TARGET_COLUMNS).dropna(subset=list(keys))
+    check = lookups.check_unique_keys(slim, list(keys), name)
+    return counts.join(lookups.sized_for_broadcast(slim, check.rows), list(keys), "left")
+
+
+def join_municipality_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Municipal counts with the seven target columns of their target row."""
+    counts = gold.municipal_counts(_base(spark, sf_dir)).drop("UF")
+    targets = _silver_target(spark, sf_dir, "meta_alfabetizacao_municipio")
+    return _with_target_columns(counts, targets, model.MUNICIPAL_GRAIN, "meta_municipio")
+
+
+def join_state_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """State counts with the seven target columns of their target row."""
+    counts = gold.state_counts(_base(spark, sf_dir))
+    return _with_target_columns(counts, _silver_target(spark, sf_dir, "meta_alfabetizacao_uf"), model.STATE_GRAIN, "meta_uf")
+
+
+def join_national_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """National counts with the seven target columns of their target row."""
+    counts = gold.national_counts(_base(spark, sf_dir))
+    targets = _silver_target(spark, sf_dir, "meta_alfabetizacao_brasil")
+    return _with_target_columns(counts, targets, model.NATIONAL_GRAIN, "meta_brasil")
+
+
+def conditional_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four student counts per year, municipality, state and network."""
+    return gold.municipal_counts(_base(spark, sf_dir))
+
+
+def rollup_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Municipal counts summed per year, state and network."""
+    return gold.state_counts(_base(spark, sf_dir))
+
+
+def rollup_national(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """State counts summed per year and network."""
+    return gold.national_counts(_base(spark, sf_dir))
+
+
+def percentage_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Municipal counts with their three percentage rates."""
+    return with_rates(gold.municipal_counts(_base(spark, sf_dir)))
+
+
+def sort_nulls_last(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver municipal targets ordered by municipality name, unknown places last."""
+    targets = _silver_target(spark, sf_dir, "meta_alfabetizacao_municipio")
+    return targets.orderBy(F.col("Municipio").asc_nulls_last(), "id_municipio", "ano", "Rede")
+
+
+def coerce_nullable_int(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each distinct trimmed network value of the students, parsed as a whole number, with its rows."""
+    values = _union(spark, sf_dir).select(strip_unicode("rede").alias("valor"))
+    per_value = values.groupBy("valor").agg(F.count(F.lit(1)).alias("linhas"))
+    return per_value.select("valor", whole_number("valor").alias("numero"), "linhas")
+
+
+def stream_parquet_append(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Drain the inbox into the append-only event log; every file's row with its status."""
+    lake = _lake(spark, "append")
+    _drain_inbox(spark, sf_dir, lake)
+    return ingest.read_event_log(spark, lake).drop("ingerido_em")
+
+
+def stream_consume_once(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Drain the inbox twice; the second drain finds nothing new, so every valid file is there once."""
+    lake = _lake(spark, "once")
+    _drain_inbox(spark, sf_dir, lake)
+    _drain_inbox(spark, sf_dir, lake)
+    return ingest.streamed_students(ingest.read_event_log(spark, lake))
+
+
+def profile_shape(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.profile_shape(_bronze_tables(spark, sf_dir))
+
+
+def profile_nulls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.profile_nulls(_bronze_tables(spark, sf_dir))
+
+
+def profile_distinct(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.profile_distinct(_bronze_tables(spark, sf_dir))
+
+
+def profile_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.profile_duplicates(_bronze_tables(spark, sf_dir))
+
+
+def silver_transform(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The Silver rules applied to batch plus streamed students, without writing."""
+    return _silver_students(spark, sf_dir)

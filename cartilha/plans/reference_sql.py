@@ -452,6 +452,174 @@ MUNICIPAL_TARGET_SERIES = _with(
     + ") WHERE ano IS NOT NULL AND id_municipio IS NOT NULL AND ID_Rede IS NOT NULL AND meta IS NOT NULL",
 )
 
+# --- single operators over whole tables -----------------------------------
+
+_NO_REDE = [c for c in model.STUDENT_COLUMNS if c != "rede"]
+_METAS_T = ", ".join(model.TARGET_COLUMNS)
+
+STORED_STUDENT_ROWS = "SELECT * FROM alunos"
+
+TARGET_JOIN_PROJECTION = _with(
+    SILVER_META_MUNICIPIO, f"SELECT ano AS ano_base, id_municipio, ID_Rede, {_METAS_T} FROM smm"
+)
+
+STATE_TARGETS_WITHOUT_YEARS = "SELECT ano, rede FROM meta_alfabetizacao_uf"
+
+TARGET_OF_BASE_YEAR = _with(
+    SILVER_META_MUNICIPIO,
+    "SELECT ano, id_municipio, ID_Rede, CASE ano "
+    + " ".join(f"WHEN {y} THEN {c}" for y, c in zip(model.TARGET_YEARS, model.TARGET_COLUMNS))
+    + " END AS meta FROM smm",
+)
+
+STUDENTS_WITH_KNOWN_KEYS = _with(
+    SILVER_STUDENTS,
+    "SELECT * FROM sa WHERE ano IS NOT NULL AND id_municipio IS NOT NULL AND UF IS NOT NULL "
+    "AND ID_Rede IS NOT NULL AND Rede IS NOT NULL",
+)
+
+STUDENTS_WITH_REGISTER = (
+    f"SELECT {', '.join('a.' + c for c in model.STUDENT_COLUMNS)}, m.Municipio, m.UF "
+    "FROM alunos a LEFT JOIN municipio m ON a.id_municipio = m.municipio_id"
+)
+
+REGISTER_KEY_CARDINALITY = f"""
+SELECT 'municipio' AS mapa, CAST(sum(n) AS BIGINT) AS linhas, count(*) AS chaves, CAST(max(n) AS BIGINT) AS maior_repeticao, max(n) <= 1 AS valida
+FROM (SELECT {_t('municipio_id')} AS k, count(*) AS n FROM municipio GROUP BY 1)
+UNION ALL
+SELECT 'uf', CAST(sum(n) AS BIGINT), count(*), CAST(max(n) AS BIGINT), max(n) <= 1
+FROM (SELECT sigla AS k, count(*) AS n FROM uf GROUP BY 1)"""
+
+_CLEAN_ONLY = f"""
+{UNION_ROWS},
+cln AS (SELECT DISTINCT {_CLEAN_STUDENT} FROM uni)"""
+
+NETWORK_DECODED = _with(
+    _CLEAN_ONLY,
+    f"SELECT {', '.join(_NO_REDE)}, {_code_to_id('rede')} AS ID_Rede, {_label_case('rede', NETWORK_CODE_TEXT)} AS Rede FROM cln",
+)
+
+NETWORK_ENCODED = _with(
+    SILVER_META_MUNICIPIO.replace(MUNICIPIO_KEYED + ",", "", 1).split("smm AS")[0].rstrip().rstrip(","),
+    f"SELECT ano, id_municipio, Rede, {_METAS_T}, {_label_to_id('Rede')} AS ID_Rede FROM smm0",
+)
+
+
+def _one_flag(column: str) -> str:
+    cols = ", ".join(
+        f"{_label_case(c, model.FLAG_LABELS[column])} AS {c}" if c == column else c for c in model.STUDENT_COLUMNS
+    )
+    return _with(_CLEAN_ONLY, f"SELECT {cols} FROM cln")
+
+
+ATTENDANCE_DECODED = _one_flag("presenca")
+LITERACY_DECODED = _one_flag("alfabetizado")
+COMPLETION_DECODED = _one_flag("preenchimento_caderno")
+
+STATE_TARGETS_ENRICHED = _with(
+    SILVER_META_UF.split("smu AS")[0].rstrip().rstrip(","),
+    f"""SELECT t.ano, t.Rede AS rede, {', '.join('t.' + c for c in model.TARGET_COLUMNS)},
+  CAST(u.id_uf AS BIGINT) AS id_uf, u.sigla AS UF, u.nome AS Nome_UF, u.regiao
+FROM smu0 t LEFT JOIN uf u ON t.sigla_uf = u.sigla""",
+)
+
+STUDENTS_ENRICHED = _with(
+    f"{_CLEAN_ONLY},\n{MUNICIPIO_KEYED}",
+    f"SELECT {', '.join('c.' + c for c in model.STUDENT_COLUMNS)}, m.Municipio, m.UF FROM cln c LEFT JOIN mun m ON c.id_municipio = m.mun_key",
+)
+
+
+def _targets_joined(counts: str, targets: str, keys: tuple[str, ...]) -> str:
+    on = " AND ".join(f"f.{k} = t.{k}" for k in keys)
+    not_null = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    cols = ", ".join(f"f.{c}" for c in (*keys, *model.COUNT_COLUMNS))
+    metas = ", ".join(f"t.{c}" for c in model.TARGET_COLUMNS)
+    return _with(FACTS, f"SELECT {cols}, {metas} FROM {counts} f LEFT JOIN (SELECT * FROM {targets} WHERE {not_null}) t ON {on}")
+
+
+MUNICIPAL_COUNTS_WITH_TARGETS = _targets_joined("cm", "smm", model.MUNICIPAL_GRAIN)
+STATE_COUNTS_WITH_TARGETS = _targets_joined("cu", "smu", model.STATE_GRAIN)
+NATIONAL_COUNTS_WITH_TARGETS = _targets_joined("cb", "smb", model.NATIONAL_GRAIN)
+
+MUNICIPAL_COUNTS_ONLY = _with(FACTS, "SELECT * FROM cm")
+STATE_COUNTS_ONLY = _with(FACTS, "SELECT * FROM cu")
+NATIONAL_COUNTS_ONLY = _with(FACTS, "SELECT * FROM cb")
+MUNICIPAL_COUNTS_WITH_RATES = _with(FACTS, f"SELECT *, {RATES} FROM cm")
+TARGETS_BY_NAME = _with(SILVER_META_MUNICIPIO, "SELECT * FROM smm")
+
+NETWORK_VALUES_AS_NUMBERS = _with(
+    UNION_ROWS,
+    f"""SELECT valor,
+  CASE WHEN TRY_CAST(valor AS DECIMAL(38, 10)) = floor(TRY_CAST(valor AS DECIMAL(38, 10)))
+       THEN TRY_CAST(TRY_CAST(valor AS DECIMAL(38, 10)) AS BIGINT) END AS numero,
+  count(*) AS linhas
+FROM (SELECT {_t('rede')} AS valor FROM uni) GROUP BY valor""",
+)
+
+EVENT_LOG_ROWS = _with(
+    EVENT_ROWS,
+    f"SELECT s.arquivo, s.chegada, {', '.join('r.' + c for c in model.STUDENT_COLUMNS)}, s.status "
+    "FROM ev_status s LEFT JOIN ev_rows r ON s.arquivo = r.arquivo",
+)
+
+# Column lists of the Bronze tables as profiled: the six batch tables as
+# delivered, then the valid streamed rows with their file name.
+_TARGET_TAIL = ["rede", *model.TARGET_COLUMNS]
+BRONZE_COLUMNS = {
+    "alunos": [(f.name, f.dataType.simpleString()) for f in model.ALUNOS_SCHEMA.fields],
+    "municipio": [("municipio_id", "string"), ("Municipio", "string"), ("UF", "string")],
+    "uf": [("id_uf", "bigint"), ("sigla", "string"), ("nome", "string"), ("regiao", "string")],
+    "meta_alfabetizacao_municipio": [("ano", "bigint"), ("id_municipio", "string"), ("rede", "string")]
+    + [(c, "double") for c in model.TARGET_COLUMNS],
+    "meta_alfabetizacao_uf": [("ano", "bigint"), ("sigla_uf", "string"), ("rede", "string")]
+    + [(c, "double") for c in model.TARGET_COLUMNS],
+    "meta_alfabetizacao_brasil": [("ano", "bigint"), ("rede", "string")] + [(c, "double") for c in model.TARGET_COLUMNS],
+    "alunos_streaming": [(f.name, f.dataType.simpleString()) for f in model.ALUNOS_SCHEMA.fields] + [("arquivo", "string")],
+}
+_SOURCE = {t: t for t in BRONZE_COLUMNS} | {"alunos_streaming": "ev_rows"}
+
+
+def _value_sql(col: str, kind: str) -> str:
+    return f"(CASE WHEN isnan({col}) THEN NULL ELSE {col} END)" if kind == "double" else col
+
+
+def _column_stats(table: str) -> str:
+    parts = []
+    for col, kind in BRONZE_COLUMNS[table]:
+        v = _value_sql(col, kind)
+        parts.append(
+            f"SELECT '{table}' AS tabela, '{col}' AS coluna, '{kind}' AS tipo, "
+            f"count(*) FILTER (WHERE {v} IS NULL) AS nulos, "
+            f"count(DISTINCT {v}) + max(CASE WHEN {v} IS NULL THEN 1 ELSE 0 END) AS distintos, "
+            f"count(*) AS linhas FROM {_SOURCE[table]}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+def _table_stats(table: str) -> str:
+    cols = ", ".join(_value_sql(c, k) for c, k in BRONZE_COLUMNS[table])
+    return (
+        f"SELECT '{table}' AS tabela, CAST({len(BRONZE_COLUMNS[table])} AS INTEGER) AS colunas, "
+        f"(SELECT count(*) FROM {_SOURCE[table]}) - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {_SOURCE[table]})) AS duplicadas, "
+        f"(SELECT count(*) FROM {_SOURCE[table]}) AS linhas"
+    )
+
+
+COLUMN_STATS = "\nUNION ALL ".join(_column_stats(t) for t in BRONZE_COLUMNS)
+TABLE_STATS = "\nUNION ALL ".join(_table_stats(t) for t in BRONZE_COLUMNS)
+_PCT = "CASE WHEN linhas > 0 THEN round_even(CAST(nulos AS DOUBLE) / linhas * 100 * 100, 0) / 100 END"
+
+BRONZE_PROFILE = _with(
+    EVENT_ROWS,
+    f"""SELECT c.tabela, t.linhas, t.colunas, c.coluna, c.tipo, c.nulos, {_PCT.replace('linhas', 't.linhas').replace('nulos', 'c.nulos')} AS pct_nulos,
+  c.distintos, t.duplicadas
+FROM ({COLUMN_STATS}) c JOIN ({TABLE_STATS}) t ON c.tabela = t.tabela""",
+)
+BRONZE_SHAPES = _with(EVENT_ROWS, f"SELECT tabela, linhas, colunas FROM ({TABLE_STATS})")
+BRONZE_NULLS = _with(EVENT_ROWS, f"SELECT tabela, coluna, nulos, {_PCT} AS pct_nulos FROM ({COLUMN_STATS})")
+BRONZE_DISTINCTS = _with(EVENT_ROWS, f"SELECT tabela, coluna, distintos FROM ({COLUMN_STATS})")
+BRONZE_DUPLICATES = _with(EVENT_ROWS, f"SELECT tabela, duplicadas FROM ({TABLE_STATS})")
+
 
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
@@ -507,4 +675,35 @@ def oracle_queries() -> dict[str, str]:
         "stream_duplicate_files": RESENT_EVENT_FILES,
         "quarantined_event_files": QUARANTINED_FILES,
         "target_series_municipality": MUNICIPAL_TARGET_SERIES,
+        "parquet_scan": STORED_STUDENT_ROWS,
+        "select_rename_drop": TARGET_JOIN_PROJECTION,
+        "drop_columns_by_prefix": STATE_TARGETS_WITHOUT_YEARS,
+        "target_for_year": TARGET_OF_BASE_YEAR,
+        "drop_null_group_keys": STUDENTS_WITH_KNOWN_KEYS,
+        "lookup_enrich": STUDENTS_WITH_REGISTER,
+        "lookup_cardinality_check": REGISTER_KEY_CARDINALITY,
+        "decode_network": NETWORK_DECODED,
+        "encode_network": NETWORK_ENCODED,
+        "decode_attendance": ATTENDANCE_DECODED,
+        "decode_literacy": LITERACY_DECODED,
+        "decode_completion": COMPLETION_DECODED,
+        "enrich_state": STATE_TARGETS_ENRICHED,
+        "enrich_municipality": STUDENTS_ENRICHED,
+        "join_municipality_targets": MUNICIPAL_COUNTS_WITH_TARGETS,
+        "join_state_targets": STATE_COUNTS_WITH_TARGETS,
+        "join_national_targets": NATIONAL_COUNTS_WITH_TARGETS,
+        "conditional_counts": MUNICIPAL_COUNTS_ONLY,
+        "rollup_state": STATE_COUNTS_ONLY,
+        "rollup_national": NATIONAL_COUNTS_ONLY,
+        "percentage_rates": MUNICIPAL_COUNTS_WITH_RATES,
+        "sort_nulls_last": TARGETS_BY_NAME,
+        "coerce_nullable_int": NETWORK_VALUES_AS_NUMBERS,
+        "stream_parquet_append": EVENT_LOG_ROWS,
+        "stream_consume_once": INGESTED_EVENT_ROWS,
+        "profile_layer": BRONZE_PROFILE,
+        "profile_shape": BRONZE_SHAPES,
+        "profile_nulls": BRONZE_NULLS,
+        "profile_distinct": BRONZE_DISTINCTS,
+        "profile_duplicates": BRONZE_DUPLICATES,
+        "silver_transform": SILVER_STUDENT_ROWS,
     }
