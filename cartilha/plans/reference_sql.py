@@ -620,6 +620,133 @@ BRONZE_NULLS = _with(EVENT_ROWS, f"SELECT tabela, coluna, nulos, {_PCT} AS pct_n
 BRONZE_DISTINCTS = _with(EVENT_ROWS, f"SELECT tabela, coluna, distintos FROM ({COLUMN_STATS})")
 BRONZE_DUPLICATES = _with(EVENT_ROWS, f"SELECT tabela, duplicadas FROM ({TABLE_STATS})")
 
+# --- layer job reports and layer comparisons --------------------------------
+
+UNION_BATCH_ONLY = f"""
+{EVENT_ROWS},
+uni AS (SELECT {COLS} FROM alunos)"""
+SILVER_STUDENTS_BATCH_ONLY = SILVER_STUDENTS.replace(UNION_ROWS, UNION_BATCH_ONLY, 1)
+FACTS_BATCH_ONLY = FACTS.replace(SILVER_STUDENTS, SILVER_STUDENTS_BATCH_ONLY, 1)
+
+SILVER_REGISTERS = f"""
+smun AS (SELECT DISTINCT {_t('municipio_id')} AS municipio_id, {_t('Municipio')} AS municipio, {_t('UF')} AS uf FROM municipio),
+suf AS (SELECT DISTINCT id_uf, {_t('sigla')} AS sigla, {_t('nome')} AS nome, {_t('regiao')} AS regiao FROM uf)"""
+
+_SILVER_CTES = {
+    "alunos": "sa",
+    "municipio": "smun",
+    "uf": "suf",
+    "meta_alfabetizacao_municipio": "smm",
+    "meta_alfabetizacao_uf": "smu",
+    "meta_alfabetizacao_brasil": "smb",
+}
+_GOLD_CTES = {
+    "dim_municipio": "(SELECT DISTINCT id_municipio, Municipio, UF FROM sa)",
+    "dim_rede": "(SELECT DISTINCT ID_Rede, Rede FROM sa)",
+    "dim_tempo": "(SELECT DISTINCT ano FROM sa)",
+    "dim_uf": "(SELECT DISTINCT UF FROM sa)",
+    "fato_alfabetizacao_municipio": "fm",
+    "fato_alfabetizacao_uf": "fu",
+    "fato_alfabetizacao_brasil": "fb",
+}
+_BRONZE_WIDTH = {t: len(BRONZE_COLUMNS[t]) for t in model.BATCH_TABLES}
+
+BRONZE_LOAD_REPORT = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS tabela, count(*) AS linhas, CAST({_BRONZE_WIDTH[t]} AS INTEGER) AS colunas, 'ok' AS status FROM {t}"
+    for t in model.BATCH_TABLES
+)
+
+
+def _counts_of(ctes: dict[str, str], prefix: str = "", status: bool = True) -> str:
+    tail = ", 'ok' AS status" if status else ""
+    return "\nUNION ALL ".join(
+        f"SELECT {prefix}'{name}' AS tabela, count(*) AS linhas{tail} FROM {src}" for name, src in ctes.items()
+    )
+
+
+SILVER_LOAD_REPORT = _with(f"{FACTS},\n{SILVER_REGISTERS}", _counts_of(_SILVER_CTES))
+GOLD_LOAD_REPORT = _with(FACTS, _counts_of(_GOLD_CTES, status=False))
+BATCH_RUN_REPORT = _with(
+    f"{FACTS_BATCH_ONLY},\n{SILVER_REGISTERS}",
+    "\nUNION ALL ".join(
+        [
+            f"SELECT 'bronze' AS camada, '{t}' AS tabela, count(*) AS linhas, 'ok' AS status FROM {t}"
+            for t in model.BATCH_TABLES
+        ]
+        + [f"SELECT 'silver', '{n}', count(*), 'ok' FROM {src}" for n, src in _SILVER_CTES.items()]
+        + [f"SELECT 'gold', '{n}', count(*), 'ok' FROM {src}" for n, src in _GOLD_CTES.items()]
+    ),
+)
+
+SILVER_COLUMNS = {
+    "alunos": [(c, k) for c, k in BRONZE_COLUMNS["alunos"] if c != "rede"]
+    + [("ID_Rede", "bigint"), ("Rede", "string"), ("Municipio", "string"), ("UF", "string")],
+    "municipio": [("municipio_id", "string"), ("municipio", "string"), ("uf", "string")],
+    "uf": BRONZE_COLUMNS["uf"],
+    "meta_alfabetizacao_municipio": [("ano", "bigint"), ("id_municipio", "string"), ("Rede", "string")]
+    + [(c, "double") for c in model.TARGET_COLUMNS]
+    + [("ID_Rede", "bigint"), ("Municipio", "string"), ("UF", "string")],
+    "meta_alfabetizacao_uf": [("ano", "bigint"), ("Rede", "string")]
+    + [(c, "double") for c in model.TARGET_COLUMNS]
+    + [("ID_Rede", "bigint"), ("id_uf", "bigint"), ("UF", "string"), ("Nome_UF", "string"), ("regiao", "string")],
+    "meta_alfabetizacao_brasil": [("ano", "bigint"), ("Rede", "string")]
+    + [(c, "double") for c in model.TARGET_COLUMNS]
+    + [("ID_Rede", "bigint")],
+}
+
+SILVER_LAYER_VALIDATION = _with(
+    f"{FACTS},\n{SILVER_REGISTERS}",
+    "\nUNION ALL ".join(
+        f"SELECT '{t}' AS tabela, count(*) AS linhas, '{c}' AS coluna, '{k}' AS tipo, count(*) FILTER (WHERE {c} IS NULL) AS nulos, "
+        f"CASE WHEN count(*) > 0 THEN round_even(CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) * 100 * 100, 0) / 100 END AS pct_nulos "
+        f"FROM {_SILVER_CTES[t]}"
+        for t, cols in SILVER_COLUMNS.items()
+        for c, k in cols
+    ),
+)
+
+_UNION_COLUMNS = BRONZE_COLUMNS["alunos"]
+NON_NULL_BEFORE_AFTER = _with(
+    SILVER_STUDENTS,
+    f"""SELECT coalesce(b.coluna, a.coluna) AS coluna, b.n AS nao_nulos_antes, a.n AS nao_nulos_depois FROM
+({' UNION ALL '.join(f"SELECT '{c}' AS coluna, count({_value_sql(c, k)}) AS n FROM uni" for c, k in _UNION_COLUMNS)}) b
+FULL JOIN
+({' UNION ALL '.join(f"SELECT '{c}' AS coluna, count({c}) AS n FROM sa" for c, k in SILVER_COLUMNS['alunos'])}) a
+ON b.coluna = a.coluna""",
+)
+
+_BEFORE_COLUMNS = {"alunos": _UNION_COLUMNS, **{t: BRONZE_COLUMNS[t] for t in model.SILVER_TABLES if t != "alunos"}}
+_BEFORE_SOURCES = {"alunos": "uni", **{t: t for t in model.SILVER_TABLES if t != "alunos"}}
+
+
+def _shape_rows() -> str:
+    rows = []
+    for t in model.SILVER_TABLES:
+        before = dict(_BEFORE_COLUMNS[t])
+        after = dict(SILVER_COLUMNS[t])
+        names = list(before) + [c for c in after if c not in before]
+        for c in names:
+            tb = f"'{before[c]}'" if c in before else "NULL"
+            ta = f"'{after[c]}'" if c in after else "NULL"
+            rows.append(
+                f"SELECT '{t}' AS tabela, '{c}' AS coluna, {tb} AS tipo_antes, {ta} AS tipo_depois, "
+                f"(SELECT count(*) FROM {_BEFORE_SOURCES[t]}) AS linhas_antes, (SELECT count(*) FROM {_SILVER_CTES[t]}) AS linhas_depois"
+            )
+    return "\nUNION ALL ".join(rows)
+
+
+SHAPES_BEFORE_AFTER = _with(f"{FACTS},\n{SILVER_REGISTERS}", _shape_rows())
+
+SOURCE_COLUMN_NAMES = """
+SELECT table_name AS tabela, column_name AS coluna, replace(lower(trim(column_name)), ' ', '_') AS padrao
+FROM information_schema.columns
+WHERE table_name IN ('alunos', 'municipio', 'uf', 'meta_alfabetizacao_municipio', 'meta_alfabetizacao_uf',
+                     'meta_alfabetizacao_brasil', 'eventos_alunos')"""
+
+LOOKUPS_AS_CSV = "SELECT 'uf' AS tabela, CAST(id_uf AS BIGINT) AS codigo, sigla AS rotulo FROM uf\nUNION ALL " + "\nUNION ALL ".join(
+    f"SELECT 'rede', {k}, '{v}'" for k, v in model.NETWORK_LABELS.items()
+)
+
 
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
@@ -706,4 +833,15 @@ def oracle_queries() -> dict[str, str]:
         "profile_distinct": BRONZE_DISTINCTS,
         "profile_duplicates": BRONZE_DUPLICATES,
         "silver_transform": SILVER_STUDENT_ROWS,
+        "bronze_batch_load": BRONZE_LOAD_REPORT,
+        "silver_load": SILVER_LOAD_REPORT,
+        "gold_load": GOLD_LOAD_REPORT,
+        "batch_run": BATCH_RUN_REPORT,
+        "validate_layer": SILVER_LAYER_VALIDATION,
+        "compare_non_null_counts": NON_NULL_BEFORE_AFTER,
+        "compare_shapes": SHAPES_BEFORE_AFTER,
+        "standardize_column_names": SOURCE_COLUMN_NAMES,
+        "csv_mapping_scan": LOOKUPS_AS_CSV,
+        "parquet_overwrite_sink": SOURCE_TABLE_SCAN,
+        "parquet_multi_file_scan": SOURCE_TABLE_SCAN,
     }
