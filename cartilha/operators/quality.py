@@ -223,18 +223,30 @@ def mapping_key_report(
     )
 
 
-def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column, one pass per table.
+def _sketchable(df: DataFrame, f: T.StructField) -> Column:
+    """The column in a type the HLL sketch accepts; doubles and timestamps as text."""
+    if isinstance(f.dataType, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return df[f.name]
+    return _value(df, f).cast("string")
 
-    With ``rsd = 0.01`` the sketch keeps about 2^14 registers per column,
-    mergeable across partitions, so memory does not grow with the data.
+
+def approx_distinct_profile(tables: dict[str, DataFrame], lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct non-null values per column, one pass per table.
+
+    Each column keeps one DataSketches HLL sketch of 2^lg_config_k registers
+    (relative error about 1.04 / 2^(lg_config_k / 2), 0.8 % by default),
+    merged across partitions; memory does not grow with the data, and small
+    cardinalities are counted exactly.  NaN counts as null.
     """
     parts = []
     for name, df in tables.items():
         fields = df.schema.fields
-        stats = df.agg(*[F.approx_count_distinct(_value(df, f), rsd).alias(f"a{i}") for i, f in enumerate(fields)])
+        stats = df.agg(*[F.hll_sketch_agg(_sketchable(df, f), lg_config_k).alias(f"a{i}") for i, f in enumerate(fields)])
         pairs = F.array(
-            *[F.struct(F.lit(f.name).alias("coluna"), F.col(f"a{i}").alias("distintos_aprox")) for i, f in enumerate(fields)]
+            *[
+                F.struct(F.lit(f.name).alias("coluna"), F.hll_sketch_estimate(F.col(f"a{i}")).alias("distintos_aprox"))
+                for i, f in enumerate(fields)
+            ]
         )
         parts.append(stats.select(F.lit(name).alias("tabela"), F.inline(pairs)))
     return _union_all(parts)
