@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state.
+"""Expected results as DuckDB SQL, for the jobs whose result SQL can state.
 
 Each constant is a complete query over the source tables, registered as
 views under their own names (``alunos``, ``eventos_alunos``, ``municipio``,
@@ -209,7 +209,7 @@ def _with(body: str, select: str) -> str:
     return f"WITH {body.strip()}\n{select.strip()}\n"
 
 
-# --- per-query reference SQL ---------------------------------------------
+# --- expected result of each job ------------------------------------------
 
 SOURCE_TABLE_SCAN = f"SELECT {COLS} FROM alunos"
 
@@ -748,8 +748,8 @@ LOOKUPS_AS_CSV = "SELECT 'uf' AS tabela, CAST(id_uf AS BIGINT) AS codigo, sigla
 )
 
 
-def oracle_queries() -> dict[str, str]:
-    """Reference SQL by job name."""
+def expected_results_sql() -> dict[str, str]:
+    """Expected-result SQL by job name."""
     return {
         "source_table_scan": SOURCE_TABLE_SCAN,
         "dedup_rows": DISTINCT_STUDENT_ROWS,
