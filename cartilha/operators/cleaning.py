@@ -67,15 +67,3 @@ def drop_columns_by_prefix(df: DataFrame, prefix: str, also: tuple[str, ...] = (
 def clean_table(df: DataFrame) -> DataFrame:
     """Standard names, trimmed strings, NaN as null, then whole-row dedup."""
     return dedup_rows(nan_to_null_columns(strip_string_columns(standardize_column_names(df))))
-
-
-def null_count_columns(df: DataFrame, nan_as_null: bool = True) -> list:
-    """Aggregate expressions counting nulls per column (NaN too, optionally)."""
-    exprs = []
-    for f in df.schema.fields:
-        c = df[f.name]
-        missing = c.isNull()
-        if nan_as_null and isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            missing = missing | F.isnan(c)
-        exprs.append(F.count_if(missing).alias(f.name))
-    return exprs

@@ -6,8 +6,10 @@ event rows updates only the (year, municipality, network) rows it touches:
 1. the batch's rows are cleaned as Silver cleans them (trimmed, NaN as
    null, deduplicated);
 2. rows already counted (batch students or earlier events) are removed with
-   an anti-join against the counted-rows table, restricted first to the
-   (year, municipality) pairs present in the batch so history is pruned;
+   an anti-join against the counted-rows table.  That table is partitioned
+   by year, and only the years present in the batch are read (a handful of
+   values, so the partition filter is static), then restricted to the
+   batch's (year, municipality) pairs;
 3. the new rows are stored as lot ``batch_id + 1`` of the counted-rows
    table, decoded, enriched and counted into per-key deltas;
 4. version ``batch_id + 1`` of the fact is the previous version with the
@@ -26,6 +28,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartilha import model
@@ -47,6 +50,25 @@ def _version_path(lake: Lakehouse, version: int) -> str:
     return f"{lake.state(FACT)}/versao={version}"
 
 
+COUNTED_SCHEMA = T.StructType([*model.ALUNOS_SCHEMA.fields, T.StructField("lote", T.IntegerType())])
+
+
+def _write_lot(df: DataFrame, lake: Lakehouse, lot: int) -> None:
+    df.write.mode("overwrite").partitionBy("ano").parquet(_lot_path(lake, lot))
+
+
+def _counted_history(spark: SparkSession, lake: Lakehouse, years: list, skip_lot: int | None) -> DataFrame:
+    """Counted rows of the given years (null included when asked), all lots but ``skip_lot``."""
+    rows = spark.read.schema(COUNTED_SCHEMA).parquet(lake.state(COUNTED))
+    known = [y for y in years if y is not None]
+    wanted = F.col("ano").isin(*known) if known else F.lit(False)
+    if None in years:
+        wanted = wanted | F.col("ano").isNull()
+    if skip_lot is not None:
+        rows = rows.where(F.col("lote") != F.lit(skip_lot))
+    return rows.where(wanted).select(*model.STUDENT_COLUMNS)
+
+
 def _municipal_counts(cleaned: DataFrame, municipios: DataFrame) -> DataFrame:
     enriched = silver.silver_enrich(cleaned, "alunos", municipios=municipios)
     return gold.municipal_counts(gold.base_aggregate(enriched)).drop("UF")
@@ -62,8 +84,8 @@ def initialize(
 ) -> None:
     """Count the batch students once: lot 0 and fact version 0."""
     cleaned = silver.silver_clean(silver.union_batch_stream(alunos, alunos.limit(0)))
-    write_table(cleaned, _lot_path(lake, 0))
-    counted = spark.read.parquet(_lot_path(lake, 0))
+    _write_lot(cleaned, lake, 0)
+    counted = spark.read.schema(COUNTED_SCHEMA).parquet(lake.state(COUNTED)).select(*model.STUDENT_COLUMNS)
     write_table(_fact_rows(_municipal_counts(counted, municipios), targets), _version_path(lake, 0))
 
 
@@ -88,14 +110,21 @@ def apply_batch(
     targets: DataFrame,
 ) -> None:
     lot = batch_id + 1
-    cleaned = silver.silver_clean(silver.streamed_as_batch_rows(streamed))
+    cleaned = silver.silver_clean(silver.streamed_as_batch_rows(streamed)).persist()
+    years = [r["ano"] for r in cleaned.select("ano").distinct().collect()]
     places = cleaned.select("ano", "id_municipio").distinct()
-    history = spark.read.parquet(lake.state(COUNTED)).where(F.col("lote") != lot).drop("lote")
-    history = history.join(places, ["ano", "id_municipio"], "left_semi")
+    history = _counted_history(spark, lake, years, skip_lot=lot)
+    history = history.join(places, history["ano"].eqNullSafe(places["ano"]) & history["id_municipio"].eqNullSafe(places["id_municipio"]), "left_semi")
     same = reduce(lambda a, b: a & b, [cleaned[c].eqNullSafe(history[c]) for c in model.STUDENT_COLUMNS])
     fresh = cleaned.join(history, same, "left_anti")
-    write_table(fresh, _lot_path(lake, lot))
-    fresh = spark.read.parquet(_lot_path(lake, lot))
+    _write_lot(fresh, lake, lot)
+    cleaned.unpersist()
+    fresh = (
+        spark.read.schema(COUNTED_SCHEMA)
+        .parquet(lake.state(COUNTED))
+        .where(F.col("lote") == F.lit(lot))
+        .select(*model.STUDENT_COLUMNS)
+    )
 
     delta = _municipal_counts(fresh, municipios)
     previous = spark.read.parquet(_version_path(lake, latest_version(spark, lake, below=lot)))
