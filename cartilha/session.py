@@ -26,7 +26,7 @@ RECOMMENDED_CONF = {
 
 
 def build_session(app_name: str = "cartilha", master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings (existing settings win)."""
+    """A session with the recommended settings; entries of ``conf`` override them."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
