@@ -73,16 +73,19 @@ def json_document_status(text: Column | str) -> Column:
     Text that is not valid UTF-8 (raw bytes read from a file) is invalid JSON.
 
     ``try_parse_json`` stops after the first complete value, so text with
-    trailing content (``{..}{..}`` or ``{..} x``) would otherwise pass.  Two
-    extra checks catch it: the text must end with ``}`` once trailing white
-    space is removed, and the text wrapped in ``[`` ``]`` must be an array of
-    exactly one element.
+    trailing content (``{..}{..}``, ``{..} x``, ``{..}]``) would otherwise
+    pass.  The text is therefore also parsed wrapped as ``[text]`` (must be an
+    array of exactly one element) and as ``{"k": text}`` (must be an object
+    with exactly one key).  Trailing content starting with ``]`` fools only
+    the first wrap, content starting with ``}`` or ``, "key": value`` only
+    the second, and no content can start both ways, so together they accept
+    exactly the texts holding one JSON value.
     """
     c = F.col(text) if isinstance(text, str) else text
     doc = parse_json_document(c)
-    trimmed = F.rtrim(c, F.lit(" \t\n\r"))
-    wrapped = F.json_array_length(F.concat(F.lit("["), c, F.lit("]")))
-    well_formed = doc.isNotNull() & (wrapped == F.lit(1))
+    in_array = F.json_array_length(F.concat(F.lit("["), c, F.lit("]")))
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), c, F.lit("}"))))
+    well_formed = doc.isNotNull() & (in_array == F.lit(1)) & (in_object == F.lit(1))
     is_object = F.schema_of_variant(doc).startswith("OBJECT")
     return (
         F.when(c.isNull(), F.lit("empty"))
@@ -90,6 +93,5 @@ def json_document_status(text: Column | str) -> Column:
         .when(is_blank(c), F.lit("empty"))
         .when(~F.coalesce(well_formed, F.lit(False)), F.lit("invalid_json"))
         .when(~is_object, F.lit("not_object"))
-        .when(~trimmed.endswith("}"), F.lit("invalid_json"))
         .otherwise(F.lit("ok"))
     )

@@ -106,6 +106,11 @@ def test_json_field_typing(spark, name, kind, want):
         ('{"ano": 1}{"ano": 2}', "invalid_json"),
         ('{"ano": 1} x', "invalid_json"),
         ('{"ano": 1}]', "invalid_json"),
+        ('{"ano": 1}]}', "invalid_json"),
+        ('{"ano": 1}}', "invalid_json"),
+        ('{"ano": 1}, "b": 2', "invalid_json"),
+        ('{"ano": 1}, 5', "invalid_json"),
+        ('  {"ano": [1, {"x": "}]"}]}  ', "ok"),
         ('{"ano": NaN}', "invalid_json"),
         ('{\n    "ano": 2025\n}\n', "ok"),
         ("{}", "ok"),
