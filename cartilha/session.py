@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "zstd",
+    # JSON allows an object to repeat a key; accept it, the last value wins.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
