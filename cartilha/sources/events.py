@@ -66,10 +66,23 @@ def classify_event_files(records: DataFrame) -> DataFrame:
     return records.select("arquivo", "chegada", json_document_status("conteudo").alias("status"))
 
 
+def keep_valid(parsed: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Rows of ``parsed`` whose status is 'ok', projected to ``columns``.
+
+    A plain filter on the status would be pushed by the optimizer below the
+    projection that parses the text, so every file would be parsed once for
+    the filter and again for its fields.  Emitting each row as an array of
+    zero or one element and inlining it keeps a single parse per file.
+    """
+    ok = F.col("status") == F.lit(EVENT_STATUS_OK)
+    one_row = F.array(F.struct(*[F.col(c) for c in columns]))
+    return parsed.select(F.inline(F.filter(one_row, lambda _: ok)))
+
+
 def valid_event_rows(records: DataFrame) -> DataFrame:
     """Parsed rows of the files that hold exactly one JSON object."""
     parsed = parse_event_records(records, keep=("arquivo",))
-    return parsed.where(F.col("status") == F.lit(EVENT_STATUS_OK)).select("arquivo", *model.STUDENT_COLUMNS)
+    return keep_valid(parsed, ("arquivo", *model.STUDENT_COLUMNS))
 
 
 def read_event_records(spark: SparkSession, path: str) -> DataFrame:

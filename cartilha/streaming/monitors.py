@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartilha import model
 from cartilha.functions.json_fields import json_document_status
 from cartilha.operators.lookups import network_label_to_code_text
 from cartilha.plans.layout import Lakehouse
-from cartilha.sources.events import EVENT_STATUS_OK, parse_event_records
+from cartilha.sources.events import EVENT_STATUS_OK, keep_valid, parse_event_records
 from cartilha.sources.tables import read_parquet_folder, write_table
 
 COUNTS_SCHEMA = T.StructType(
@@ -59,7 +60,7 @@ def utc_year(ts: Column | str) -> Column:
 
 def _valid_rows(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     parsed = parse_event_records(records, keep=keep)
-    return parsed.where(F.col("status") == F.lit(EVENT_STATUS_OK))
+    return keep_valid(parsed, (*keep, *model.STUDENT_COLUMNS))
 
 
 def event_counts(records: DataFrame) -> DataFrame:
