@@ -25,7 +25,8 @@ LONGEST = 5
 RAREST = 2.0**-20  # n-grams below this share of their language are left out, so a model has at most 2 ** 20 of each size
 EVIDENCE = 32  # letters from which on more letters make a prediction no surer
 UNDETERMINED = "und"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
+COUNTED_WORDS = 100_000  # at a time, so that the arrays of their n-grams stay small
 CALIBRATION_ROWS = 2000  # labelled texts, of which the first 2000 characters, that set the limits of rejection
 DETECTED = "struct<lang: string, score: double, bits: double, accepted: boolean>"
 
@@ -119,7 +120,7 @@ def train_language_models(labelled: DataFrame) -> LanguageModels:
         for turn in in_turns(rows(batches), 1 << 22):
             for lang, text in turn:
                 words[lang].update(text.lower().split())
-            if sum(map(len, words.values())) > CACHED_WORDS:
+            if sum(map(len, words.values())) > COUNTED_WORDS:
                 yield from counted()
         yield from counted()
 

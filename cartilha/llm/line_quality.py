@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.personal_data import bound
-from cartilha.llm.tables import whole_text
+from cartilha.llm.tables import stored, whole_text
 
 WORD = r"[^\x20\x09-\x0D]+"
 FEWEST_WORDS = 50
@@ -24,33 +24,33 @@ LEAST_LEFT = 0.25  # share of words that must remain
 def repeated_words(words: Column) -> Column:
     """Words that lie in a three-word window found twice or more in the text.
 
-    Each window becomes one long: its hash, rounded down to a multiple of the
-    number of windows, plus its place.  Sorting brings equal windows together.
+    Each window becomes one long: its hash, with its place in as many low bits
+    as places need.  Sorting brings equal windows together.
     """
     def covered(places: Column) -> Column:
         steps = F.transform(places, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(places, i + 1) - p, F.lit(3))))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda a, b: a + b)
 
-    def among(w: Column) -> Column:
-        windows = (F.size(w) - 2).cast("long")
+    def among(held: Column) -> Column:
+        w, high = held["words"], held["high"]
 
         def key(i: Column) -> Column:
-            hashed = F.shiftright(F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)), 1)
-            return hashed - F.pmod(hashed, windows) + i
+            return F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).bitwiseAND(high).bitwiseOR(i)
 
         def repeated(keys: Column) -> Column:
-            def place(x: Column, i: Column) -> Column:
-                at = F.pmod(x, windows)
-                low = x - at
-                twin = F.get(keys, i + 1).between(low, low + windows - 1) | F.when(i > 0, F.get(keys, i - 1) >= low).otherwise(False)
-                return F.when(twin, at)
+            def twin(x: Column, i: Column) -> Column:
+                return (x.bitwiseXOR(F.get(keys, i + 1)).bitwiseAND(high) == 0) | (x.bitwiseXOR(F.get(keys, i - 1)).bitwiseAND(high) == 0)
 
-            return F.sort_array(F.filter(F.transform(keys, place), lambda p: p.isNotNull()))
+            return F.sort_array(F.transform(F.filter(keys, twin), lambda x: x.bitwiseAND(F.bitwise_not(high))))
 
-        keys = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(w) - 3), key))
-        return F.when(F.size(w) > 2, bound(bound(keys, repeated), covered)).otherwise(F.lit(0).cast("long"))
+        places = F.sequence(F.lit(0).cast("long"), F.size(w).cast("long") - 3)
+        return bound(bound(F.sort_array(F.transform(places, key)), repeated), covered)
 
-    return bound(words, among)
+    def marked(w: Column) -> Column:
+        high = F.call_function("shiftleft", F.lit(-1).cast("long"), F.length(F.bin(F.size(w))))
+        return F.when(F.size(w) > 2, bound(F.struct(w.alias("words"), high.alias("high")), among)).otherwise(F.lit(0).cast("long"))
+
+    return bound(words, marked)
 
 
 def _normalised(line: Column) -> Column:
@@ -66,7 +66,10 @@ def _features(text: Column) -> Column:
             repeated_words(words).alias("n_repeat_words"),
         )
 
-    return bound(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), count)
+    def split(trimmed: Column) -> Column:
+        return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
+
+    return bound(bound(F.btrim(text, F.lit(" \t\n\x0b\x0c\r")), split), count)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -86,7 +89,7 @@ def common_lines(docs: DataFrame) -> DataFrame:
     lines = F.transform(F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)), described)
     split = docs.select("key", F.coalesce("source", F.lit("")).alias("source"), lines.alias("lines"))
     own = split.select("key", "source", F.array_max("lines")["line"].alias("longest"), F.explode("lines").alias("held"))
-    own = own.select("key", "source", "longest", "held.line", "held.n_words")
+    own = stored(own.select("key", "source", "longest", "held.line", "held.n_words"), "lines")
     shared = own.groupBy("source", "line").agg(F.count_distinct("longest").alias("n")).where(F.col("n") > LINE_DOCUMENTS)
     sizes = own.groupBy("source").agg(F.approx_count_distinct("longest").alias("n_documents"))
     common = shared.join(sizes, "source").where(F.col("n") > LINE_SHARE * F.col("n_documents")).select("source", "line")

@@ -14,7 +14,7 @@ from array import array
 from tokenizers import Tokenizer
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 LONGEST_CACHED = 64
 
 
