@@ -14,14 +14,15 @@ A missing key or a JSON null gives null in every case.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.text import is_blank
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-# A JSON integer wider than a long parses as a decimal with scale zero.
-_WIDE_INTEGER = r"^DECIMAL\(\d+,0\)$"
+# A JSON integer wider than a long parses as a decimal of 19 or more digits with
+# scale zero; shorter ones are fractions such as 2.0 whose zeros were dropped.
+_WIDE_INTEGER = r"^DECIMAL\((19|[23]\d),0\)$"
 
 
 def parse_json_document(text: Column | str) -> Column:
@@ -30,6 +31,11 @@ def parse_json_document(text: Column | str) -> Column:
     return F.try_parse_json(c)
 
 
+def accept_repeated_keys(df: DataFrame) -> None:
+    """Let the session that parses ``df`` accept objects that repeat a key, as JSON does; the last value wins."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _member(doc: Column, name: str) -> tuple[Column, Column]:
     value = F.try_variant_get(doc, f"$.{name}", "variant")
     return value, F.schema_of_variant(value)

@@ -26,12 +26,11 @@ def round2_half_even(x: Column | str) -> Column:
 
 
 def percentage(numerator: Column | str, denominator: Column | str) -> Column:
-    """``numerator / denominator * 100`` rounded half-even to two decimals.
+    """``100 * numerator / denominator`` rounded half-even to two decimals.
 
     A zero (or null) denominator gives null instead of an error or infinity.
     """
-    ratio = F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
-    return round2_half_even(ratio * F.lit(100.0))
+    return round2_half_even(F.try_divide(_col(numerator).cast("double") * F.lit(100.0), _col(denominator).cast("double")))
 
 
 def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:

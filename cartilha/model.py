@@ -125,8 +125,3 @@ SILVER_TABLES = (
     "meta_alfabetizacao_uf",
     "meta_alfabetizacao_brasil",
 )
-
-# Upper bound on rows of a lookup that may be broadcast to every task.
-# The municipality register tops out near 5,600 rows and the target tables
-# at a few tens of thousands; anything larger is joined with a shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000

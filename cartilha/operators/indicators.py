@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartilha import model
 from cartilha.functions.numeric import percentage
-from cartilha.operators.lookups import check_unique_keys, sized_for_broadcast
+from cartilha.operators.lookups import check_unique_keys
 
 
 def count_expressions() -> list[Column]:
@@ -61,9 +61,8 @@ def attach_target(facts: DataFrame, targets: DataFrame, keys: Sequence[str], nam
     fact rows.  Only the key and the seven target columns enter the join.
     """
     slim = targets.select(*keys, *model.TARGET_COLUMNS).dropna(subset=list(keys))
-    check = check_unique_keys(slim, list(keys), name)
-    right = sized_for_broadcast(slim, check.rows)
-    joined = facts.join(right, list(keys), "left")
+    check_unique_keys(slim, list(keys), name)
+    joined = facts.join(slim, list(keys), "left")
     return joined.select(*facts.columns, target_for_year(F.col("ano")).alias("meta"))
 
 

@@ -4,8 +4,8 @@ Two kinds of lookup are used.  Fixed code lists of a handful of entries (the
 school networks, the attendance, literacy and completion flags) are applied
 as literal map expressions: no join, no shuffle, evaluated inside the scan's
 generated code.  Registers that arrive as tables (municipalities, states,
-yearly targets) are joined; their keys are validated first, and the same
-pass counts their rows so that only a table of proven size is broadcast.
+yearly targets) are joined; their keys are validated first, and Spark
+chooses the join by the size that it measures.
 """
 
 from __future__ import annotations
@@ -59,15 +59,6 @@ def check_unique_keys(
     return check
 
 
-def sized_for_broadcast(mapping: DataFrame, rows: int, limit: int = model.BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only when the counted row total is under ``limit``.
-
-    Above it the join falls back to a shuffle join planned by Spark (and
-    re-planned at run time by adaptive execution).
-    """
-    return F.broadcast(mapping) if rows <= limit else mapping
-
-
 def lookup_enrich(
     df: DataFrame,
     mapping: DataFrame,
@@ -89,9 +80,9 @@ def lookup_enrich(
     for k, r in zip(key_names, right_on):
         rc = mapping[r].cast("string") if as_text else mapping[r]
         keyed = keyed.withColumn(k, rc)
-    check = check_unique_keys(keyed, key_names, name)
+    check_unique_keys(keyed, key_names, name)
     payload = [c for c in mapping.columns if c not in right_on and c not in drop_columns]
-    right = sized_for_broadcast(keyed.select(*key_names, *payload), check.rows)
+    right = keyed.select(*key_names, *payload)
     cond = None
     for k, left in zip(key_names, left_on):
         lc = df[left].cast("string") if as_text else df[left]
@@ -180,8 +171,8 @@ def enrich_state(df: DataFrame, states: DataFrame, column: str = "sigla_uf") ->
         F.col("nome").alias("Nome_UF"),
         F.col("regiao").alias("regiao"),
     )
-    check = check_unique_keys(register, ["__sigla"], "uf")
-    right = sized_for_broadcast(register, check.rows)
+    check_unique_keys(register, ["__sigla"], "uf")
+    right = register
     joined = df.join(right, df[column] == right["__sigla"], "left")
     keep = [df[c] for c in df.columns if c != column]
     return joined.select(*keep, right["id_uf"], right["UF"], right["Nome_UF"], right["regiao"])
@@ -205,7 +196,7 @@ def enrich_municipality(df: DataFrame, municipios: DataFrame, column: str = "id_
     if column not in df.columns:
         return df
     register = municipality_register(municipios)
-    check = check_unique_keys(register, ["__municipio_id"], "municipio")
-    right = sized_for_broadcast(register, check.rows)
+    check_unique_keys(register, ["__municipio_id"], "municipio")
+    right = register
     joined = df.join(right, strip_unicode(df[column].cast("string")) == right["__municipio_id"], "left")
     return joined.select(*[df[c] for c in df.columns], right["Municipio"], right["UF"])

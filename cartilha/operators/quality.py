@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from cartilha.functions.numeric import nan_to_null, percentage
 from cartilha.functions.text import strip_unicode
 from cartilha.operators.cleaning import standard_names
-from cartilha.operators.lookups import check_unique_keys, sized_for_broadcast
 
 
 def type_name(dt: T.DataType) -> str:
@@ -47,47 +46,50 @@ def standardized_names_report(spark: SparkSession, tables: dict[str, DataFrame])
     return spark.createDataFrame(rows, "tabela string, coluna string, padrao string")
 
 
+def _column_statistics(df: DataFrame) -> DataFrame:
+    """Per column number: nulls (NaN included) and distinct values, null as one value.
+
+    Columns become (column, value) pairs that are counted once with a map-side
+    partial aggregate; several distinct counts in one aggregate would copy
+    every whole row once per column instead.
+    """
+    fields = df.schema.fields
+    values = [F.struct(F.lit(i).alias("i"), _as_text(_value(df, f), f.dataType).alias("v")) for i, f in enumerate(fields)]
+    per_value = df.select(F.inline(F.array(*values))).groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    return per_value.groupBy("i").agg(F.count(F.lit(1)).alias("distintos"), F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulos"))
+
+
+def _as_text(value: Column, kind: T.DataType) -> Column:
+    """A value as text that equals another's only if the values are equal; 0.0 and -0.0 are equal."""
+    return (value + F.lit(0.0) if _is_float(kind) else value).cast("string")
+
+
+def _row_statistics(df: DataFrame) -> DataFrame:
+    """Rows and distinct whole rows, nulls and NaN equal to themselves."""
+    named = df.select(*[_value(df, f).alias(f"c{i}") for i, f in enumerate(df.schema.fields)])
+    per_row = named.groupBy(*named.columns).agg(F.count(F.lit(1)).alias("n"))
+    return per_row.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("linhas"), F.count(F.lit(1)).alias("distinct_rows"))
+
+
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """Shape and per-column statistics of one table, one row per column.
 
     nulos counts null (and NaN); distintos counts distinct values with null
-    as one value (``count(DISTINCT struct(c))`` keeps the null); duplicadas
-    is rows minus distinct whole rows.
+    as one value; duplicadas is rows minus distinct whole rows.
     """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("linhas")]
-    for i, f in enumerate(fields):
-        v = _value(df, f)
-        aggs.append(F.count_if(v.isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.struct(v)).alias(f"d{i}"))
-    aggs.append(F.count_distinct(F.struct(*[_value(df, f) for f in fields])).alias("distinct_rows"))
-    stats = df.agg(*aggs)
-    per_column = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("coluna"),
-                F.lit(type_name(f.dataType)).alias("tipo"),
-                F.col(f"n{i}").alias("nulos"),
-                F.col(f"d{i}").alias("distintos"),
-            )
-            for i, f in enumerate(fields)
-        ]
-    )
-    return stats.select(
+    columns = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(f.name).alias("coluna"), F.lit(type_name(f.dataType)).alias("tipo")) for i, f in enumerate(fields)])
+    shape = _row_statistics(df).select("linhas", (F.col("linhas") - F.col("distinct_rows")).alias("duplicadas"), F.inline(columns))
+    nulls = F.coalesce("nulos", F.lit(0))
+    return shape.join(_column_statistics(df), "i", "left").select(
         F.lit(name).alias("tabela"),
-        F.col("linhas"),
-        F.lit(len(fields)).cast("int").alias("colunas"),
-        (F.col("linhas") - F.col("distinct_rows")).alias("duplicadas"),
-        F.inline(per_column),
-    ).select(
-        "tabela",
         "linhas",
-        "colunas",
+        F.lit(len(fields)).cast("int").alias("colunas"),
         "coluna",
         "tipo",
-        "nulos",
-        percentage("nulos", "linhas").alias("pct_nulos"),
-        "distintos",
+        nulls.alias("nulos"),
+        percentage(nulls, "linhas").alias("pct_nulos"),
+        F.coalesce("distintos", F.lit(0)).alias("distintos"),
         "duplicadas",
     )
 
@@ -178,24 +180,14 @@ def reconcile_row_counts(batch: DataFrame, streamed: DataFrame, silver: DataFram
 def key_overlap(streamed: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Streamed rows, and those whose key appears in the batch (null matches null).
 
-    The streamed side's distinct keys are counted first; when their number
-    is under the broadcast bound they are broadcast and the (much larger)
-    batch table is only scanned, never shuffled whole: a semi join keeps the
-    batch keys that hit, and only those are deduplicated.  Deduplicated keys
-    can never multiply streamed rows in the final left join.
+    Streamed rows are first counted per key, so neither a hot key nor the null
+    key reaches the join more than once, and batch keys are deduplicated.
     """
-    stream_keys = streamed.select(F.col(key).alias("__k")).distinct()
-    check = check_unique_keys(stream_keys, ["__k"], "stream keys", skip_null_keys=False)
-    probe = sized_for_broadcast(stream_keys, check.rows)
-    batch_keys = batch.select(F.col(key).alias("__b"))
-    hits = (
-        batch_keys.join(probe, batch_keys["__b"].eqNullSafe(probe["__k"]), "left_semi")
-        .distinct()
-        .withColumn("__hit", F.lit(1))
-    )
-    s = streamed.select(F.col(key).alias("__s"))
-    joined = s.join(hits, s["__s"].eqNullSafe(hits["__b"]), "left")
-    return joined.agg(F.count(F.lit(1)).alias("streamed_rows"), F.count("__hit").alias("overlapping_rows"))
+    per_key = streamed.groupBy(F.col(key).alias("__s")).agg(F.count(F.lit(1)).alias("n"))
+    known = batch.select(F.col(key).alias("__b"), F.lit(True).alias("__hit")).distinct()
+    joined = per_key.join(known, F.col("__s").eqNullSafe(F.col("__b")), "left")
+    total, hits = F.sum("n"), F.sum(F.when(F.col("__hit"), F.col("n")))
+    return joined.agg(F.coalesce(total, F.lit(0)).alias("streamed_rows"), F.coalesce(hits, F.lit(0)).alias("overlapping_rows"))
 
 
 def repeated_keys(name: str, df: DataFrame, keys: list[Column]) -> DataFrame:
@@ -211,13 +203,18 @@ def repeated_keys(name: str, df: DataFrame, keys: list[Column]) -> DataFrame:
 def mapping_key_report(
     municipios: DataFrame, states: DataFrame, meta_mun: DataFrame, meta_uf: DataFrame, meta_br: DataFrame
 ) -> DataFrame:
-    """Every repeated key of the lookups and of the Silver target tables."""
+    """Every repeated key of the lookups and of the target tables.
+
+    Targets come cleaned and with their network encoded, not yet joined to the
+    registers: those joins refuse the very repeats that are reported here.
+    """
+    known = states.select(F.col("sigla").alias("sigla_uf")).distinct()
     return _union_all(
         [
             repeated_keys("municipio", municipios, [strip_unicode("municipio_id")]),
             repeated_keys("uf", states, [F.col("sigla")]),
             repeated_keys("meta_municipio", meta_mun, [F.col("ano"), F.col("id_municipio"), F.col("ID_Rede")]),
-            repeated_keys("meta_uf", meta_uf, [F.col("ano"), F.col("UF"), F.col("ID_Rede")]),
+            repeated_keys("meta_uf", meta_uf.join(known, "sigla_uf", "left_semi"), [F.col("ano"), F.col("sigla_uf"), F.col("ID_Rede")]),
             repeated_keys("meta_brasil", meta_br, [F.col("ano"), F.col("ID_Rede")]),
         ]
     )
@@ -271,26 +268,13 @@ def profile_nulls(tables: dict[str, DataFrame]) -> DataFrame:
 
 def profile_distinct(tables: dict[str, DataFrame]) -> DataFrame:
     """Distinct values per column of every table, null (and NaN) counted as one value."""
-    parts = []
-    for name, df in tables.items():
-        fields = df.schema.fields
-        stats = df.agg(*[F.count_distinct(F.struct(_value(df, f))).alias(f"d{i}") for i, f in enumerate(fields)])
-        pairs = F.array(*[F.struct(F.lit(f.name).alias("coluna"), F.col(f"d{i}").alias("distintos")) for i, f in enumerate(fields)])
-        parts.append(stats.select(F.lit(name).alias("tabela"), F.inline(pairs)))
-    return _union_all(parts)
+    return _union_all([profile_table(name, df).select("tabela", "coluna", "distintos") for name, df in tables.items()])
 
 
 def profile_duplicates(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows that repeat an earlier row (whole-row equality, nulls and NaN equal)."""
-    parts = []
-    for name, df in tables.items():
-        whole = F.struct(*[_value(df, f) for f in df.schema.fields])
-        parts.append(
-            df.agg(F.count(F.lit(1)).alias("linhas"), F.count_distinct(whole).alias("distintas")).select(
-                F.lit(name).alias("tabela"), (F.col("linhas") - F.col("distintas")).alias("duplicadas")
-            )
-        )
-    return _union_all(parts)
+    shapes = {name: _row_statistics(df) for name, df in tables.items()}
+    return _union_all([s.select(F.lit(name).alias("tabela"), (F.col("linhas") - F.col("distinct_rows")).alias("duplicadas")) for name, s in shapes.items()])
 
 
 def key_cardinality(name: str, df: DataFrame, keys: list[Column]) -> DataFrame:

@@ -33,7 +33,7 @@ def target_gap(fact: DataFrame, grain: tuple[str, ...]) -> DataFrame:
 def municipalities_below_target(gap_municipal: DataFrame, dim_municipio: DataFrame) -> DataFrame:
     """Per year, state and network: municipalities with a target and those below it."""
     states = dim_municipio.select("id_municipio", "UF").dropDuplicates(["id_municipio"])
-    joined = gap_municipal.join(F.broadcast(states), "id_municipio", "left")
+    joined = gap_municipal.join(states, "id_municipio", "left")
     agg = joined.groupBy("ano", "UF", "ID_Rede").agg(
         F.count(F.lit(1)).alias("com_meta"),
         F.count_if(~F.col("atingiu")).alias("abaixo"),
@@ -62,7 +62,7 @@ def literacy_by_grade(students: DataFrame) -> DataFrame:
 def literacy_by_region(fact_state: DataFrame, silver_states: DataFrame) -> DataFrame:
     """State counts summed per year, region and network; rates from the sums."""
     regions = silver_states.select(F.col("sigla").alias("UF"), "regiao").dropDuplicates(["UF"])
-    joined = fact_state.join(F.broadcast(regions), "UF", "inner")
+    joined = fact_state.join(regions, "UF", "inner")
     agg = rollup_counts(joined, ("ano", "regiao", "ID_Rede"))
     return with_rates(agg).select("ano", "regiao", "ID_Rede", *model.COUNT_COLUMNS, *model.RATE_COLUMNS)
 
@@ -171,7 +171,7 @@ def unmatched_municipalities(students: DataFrame, municipios: DataFrame) -> Data
     )
     per_code = codes.groupBy("id_municipio").agg(F.count(F.lit(1)).alias("linhas"))
     register = municipios.select(strip_unicode("municipio_id").alias("id_municipio")).distinct()
-    return per_code.join(F.broadcast(register), "id_municipio", "left_anti")
+    return per_code.join(register, "id_municipio", "left_anti")
 
 
 def conflicting_student_records(students: DataFrame) -> DataFrame:

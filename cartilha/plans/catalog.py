@@ -134,12 +134,12 @@ def _drain_inbox(spark: SparkSession, sf_dir: str, lake: Lakehouse) -> ingest.Dr
 
 def source_table_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole student table, with its declared schema, values unchanged."""
-    return _table(spark, sf_dir, "alunos")
+    return read_table(spark, sf_dir, "alunos", model.ALUNOS_SCHEMA)
 
 
 def limit_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A preview of at most 1,000 student rows."""
-    return preview_rows(_table(spark, sf_dir, "alunos"), PREVIEW_ROWS)
+    return preview_rows(read_table(spark, sf_dir, "alunos", model.ALUNOS_SCHEMA), PREVIEW_ROWS)
 
 
 def json_document_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -223,9 +223,7 @@ def mapping_key_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.mapping_key_report(
         _table(spark, sf_dir, "municipio"),
         _table(spark, sf_dir, "uf"),
-        _silver_target(spark, sf_dir, "meta_alfabetizacao_municipio"),
-        _silver_target(spark, sf_dir, "meta_alfabetizacao_uf"),
-        _silver_target(spark, sf_dir, "meta_alfabetizacao_brasil"),
+        *(lookups.encode_network(silver.silver_clean(_table(spark, sf_dir, t))) for t in FACT_TARGETS.values()),
     )
 
 
@@ -420,7 +418,7 @@ def literacy_by_grade(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def literacy_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     states = silver.silver_uf(_table(spark, sf_dir, "uf"))
-    return analysis.literacy_by_region(_fact(spark, sf_dir, "uf"), states)
+    return analysis.literacy_by_region(gold.state_counts(_base(spark, sf_dir)), states)
 
 
 def literacy_trend_municipality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -606,8 +604,8 @@ def enrich_municipality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _with_target_columns(counts: DataFrame, targets: DataFrame, keys: tuple[str, ...], name: str) -> DataFrame:
     slim = targets.select(*keys, *model.TARGET_COLUMNS).dropna(subset=list(keys))
-    check = lookups.check_unique_keys(slim, list(keys), name)
-    return counts.join(lookups.sized_for_broadcast(slim, check.rows), list(keys), "left")
+    lookups.check_unique_keys(slim, list(keys), name)
+    return counts.join(slim, list(keys), "left")
 
 
 def join_municipality_targets(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -152,7 +152,7 @@ smb AS (SELECT ano, Rede, {_META_COLS}, {_label_to_id('Rede')} AS ID_Rede FROM s
 
 
 def _rate(num: str, den: str = "alunos_avaliados") -> str:
-    return f"CASE WHEN {den} > 0 THEN round_even(CAST({num} AS DOUBLE) / {den} * 100 * 100, 0) / 100 END"
+    return f"CASE WHEN {den} > 0 THEN round_even(CAST({num} AS DOUBLE) * 100 / {den} * 100, 0) / 100 END"
 
 
 RATES = ",\n    ".join(f"{_rate(num)} AS {rate}" for rate, num in model.RATE_MEASURES)
@@ -281,7 +281,7 @@ NATIONAL_TARGET_GAP = _gap("fb", "ano, ID_Rede")
 MUNICIPALITIES_BELOW_TARGET = _with(
     FACTS,
     f"""SELECT g.ano, d.UF, g.ID_Rede, count(*) AS com_meta, count(*) FILTER (WHERE g.taxa_alfabetizacao < g.meta) AS abaixo,
-  round_even(CAST(count(*) FILTER (WHERE g.taxa_alfabetizacao < g.meta) AS DOUBLE) / count(*) * 100 * 100, 0) / 100 AS pct_abaixo
+  round_even(CAST(count(*) FILTER (WHERE g.taxa_alfabetizacao < g.meta) AS DOUBLE) * 100 / count(*) * 100, 0) / 100 AS pct_abaixo
 FROM (SELECT * FROM fm WHERE taxa_alfabetizacao IS NOT NULL AND meta IS NOT NULL) g
 LEFT JOIN (SELECT DISTINCT id_municipio, UF FROM sa) d ON g.id_municipio = d.id_municipio
 GROUP BY g.ano, d.UF, g.ID_Rede""",
@@ -607,7 +607,7 @@ def _table_stats(table: str) -> str:
 
 COLUMN_STATS = "\nUNION ALL ".join(_column_stats(t) for t in BRONZE_COLUMNS)
 TABLE_STATS = "\nUNION ALL ".join(_table_stats(t) for t in BRONZE_COLUMNS)
-_PCT = "CASE WHEN linhas > 0 THEN round_even(CAST(nulos AS DOUBLE) / linhas * 100 * 100, 0) / 100 END"
+_PCT = "CASE WHEN linhas > 0 THEN round_even(CAST(nulos AS DOUBLE) * 100 / linhas * 100, 0) / 100 END"
 
 BRONZE_PROFILE = _with(
     EVENT_ROWS,
@@ -698,7 +698,7 @@ SILVER_LAYER_VALIDATION = _with(
     f"{FACTS},\n{SILVER_REGISTERS}",
     "\nUNION ALL ".join(
         f"SELECT '{t}' AS tabela, count(*) AS linhas, '{c}' AS coluna, '{k}' AS tipo, count(*) FILTER (WHERE {c} IS NULL) AS nulos, "
-        f"CASE WHEN count(*) > 0 THEN round_even(CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) * 100 * 100, 0) / 100 END AS pct_nulos "
+        f"CASE WHEN count(*) > 0 THEN round_even(CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) * 100 / count(*) * 100, 0) / 100 END AS pct_nulos "
         f"FROM {_SILVER_CTES[t]}"
         for t, cols in SILVER_COLUMNS.items()
         for c, k in cols

@@ -5,7 +5,7 @@ writing belong to the jobs in :mod:`cartilha.plans.jobs`.
 
 Plan shape for students: one scan per source, a projection that trims and
 types every column (fused with the scan), one shuffle for whole-row
-deduplication (with a map-side partial aggregate) and broadcast joins to the
+deduplication (with a map-side partial aggregate) and lookup joins to the
 municipality register.  Flag and network decoding are map lookups inside
 the same generated-code stage, not joins.
 """

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartilha import model
-from cartilha.functions.json_fields import json_document_status, json_field, parse_json_document
+from cartilha.functions.json_fields import accept_repeated_keys, json_document_status, json_field, parse_json_document
 
 EVENT_STATUS_OK = "ok"
 
@@ -40,6 +40,7 @@ def parse_event_records(records: DataFrame, keep: tuple[str, ...] = ("arquivo",)
     Fields of a file whose status is not 'ok' are all null.  Keys outside the
     declared schema are ignored and nothing is trimmed or mapped.
     """
+    accept_repeated_keys(records)
     staged = records.select(
         *keep,
         parse_json_document("conteudo").alias("_doc"),
@@ -63,6 +64,7 @@ def scan_event_documents(records: DataFrame) -> DataFrame:
 
 def classify_event_files(records: DataFrame) -> DataFrame:
     """One row per file with its ingestion status and arrival time."""
+    accept_repeated_keys(records)
     return records.select("arquivo", "chegada", json_document_status("conteudo").alias("status"))
 
 

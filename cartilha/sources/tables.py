@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Values come back as they were written: outer white space stays, and an empty
+# text differs from null.
+CSV_VALUES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N"}
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a source table stored as ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -98,6 +103,8 @@ def read_csv_mapping(spark: SparkSession, path: str, schema: T.StructType) -> Da
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
+        .options(**CSV_VALUES)
+        .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -111,6 +118,7 @@ def write_csv_mapping(df: DataFrame, path: str) -> None:
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
+        .options(**CSV_VALUES)
         .option("encoding", "UTF-8")
         .csv(path)
     )

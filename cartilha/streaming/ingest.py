@@ -78,6 +78,10 @@ def start_ingest(
     return writer.start(lake.event_log)
 
 
+# Far less than the time in which a query can finish the 100 micro-batches that Spark remembers.
+PROGRESS_SECONDS = 1
+
+
 @dataclass
 class DrainReport:
     batches: list[dict]
@@ -88,7 +92,11 @@ def drain(records: DataFrame, lake: Lakehouse) -> DrainReport:
     """Run one drain to completion and return the per-micro-batch progress."""
     started = time.perf_counter()
     query = start_ingest(records, lake)
-    query.awaitTermination()
+    progress = {}
+    done = False
+    while not done:  # Spark keeps the last updates only, so they are read while the drain runs
+        done = query.awaitTermination(PROGRESS_SECONDS)
+        progress.update((p["batchId"], p) for p in query.recentProgress if p.get("numInputRows", 0) > 0)
     elapsed = time.perf_counter() - started
     batches = [
         {
@@ -97,8 +105,7 @@ def drain(records: DataFrame, lake: Lakehouse) -> DrainReport:
             "arquivos": int(p["numInputRows"]),
             "segundos": float(p["durationMs"].get("triggerExecution", 0)) / 1000.0,
         }
-        for p in query.recentProgress
-        if p.get("numInputRows", 0) > 0
+        for p in progress.values()
     ]
     return DrainReport(batches, elapsed)
 

@@ -9,12 +9,12 @@ replayed after a failure.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartilha import model
-from cartilha.functions.json_fields import json_document_status
+from cartilha.functions.json_fields import accept_repeated_keys, json_document_status
 from cartilha.operators.lookups import network_label_to_code_text
 from cartilha.plans.layout import Lakehouse
 from cartilha.sources.events import EVENT_STATUS_OK, keep_valid, parse_event_records
@@ -76,6 +76,7 @@ def event_counts(records: DataFrame) -> DataFrame:
 
 def arrivals_by_day(records: DataFrame) -> DataFrame:
     """Files per UTC arrival day, split by whether they can be ingested."""
+    accept_repeated_keys(records)
     ok = json_document_status("conteudo") == F.lit(EVENT_STATUS_OK)
     return records.groupBy(utc_day("chegada").alias("dia")).agg(
         F.count(F.lit(1)).alias("arquivos"),
@@ -156,20 +157,19 @@ def drain_metrics(log: DataFrame, drains: DataFrame) -> DataFrame:
     File and row counts come from the event log, grouped by the micro-batch
     timestamp every row carries.  Seconds come from the streaming progress
     recorded after each drain: a micro-batch's timestamp is taken while its
-    trigger runs, so it falls between the trigger's start and its end.
+    trigger runs, so it belongs to the last start before it.
     """
     per_batch = log.groupBy("ingerido_em").agg(
         F.count(F.lit(1)).alias("arquivos"),
         F.count_if(F.col("status") == F.lit(EVENT_STATUS_OK)).alias("linhas"),
         F.count_if(F.col("status") != F.lit(EVENT_STATUS_OK)).alias("quarentena"),
     )
-    timed = drains.select(
-        F.col("lote"),
-        F.col("inicio"),
-        (F.col("inicio") + F.make_dt_interval(secs=F.col("segundos") + F.lit(1.0))).alias("fim"),
-        F.col("segundos"),
-    )
-    within = (per_batch["ingerido_em"] >= timed["inicio"]) & (per_batch["ingerido_em"] <= timed["fim"])
-    return per_batch.join(F.broadcast(timed), within, "left").select(
-        "lote", "ingerido_em", "arquivos", "linhas", "quarentena", "segundos"
+    # In time order every group of files follows the start of its own micro-batch.
+    # The window sorts one row per micro-batch and one per start, not files.
+    starts = drains.select(F.col("inicio").alias("quando"), F.lit(0).alias("tipo"), F.struct("lote", "segundos").alias("lote_"))
+    events = per_batch.select(F.col("ingerido_em").alias("quando"), F.lit(1).alias("tipo"), "arquivos", "linhas", "quarentena")
+    ordered = Window.orderBy("quando", "tipo").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    matched = starts.unionByName(events, allowMissingColumns=True).withColumn("lote_", F.last("lote_", ignorenulls=True).over(ordered))
+    return matched.where("tipo = 1").select(
+        "lote_.lote", F.col("quando").alias("ingerido_em"), "arquivos", "linhas", "quarentena", "lote_.segundos"
     )

@@ -124,5 +124,5 @@ def test_percentage_matches_python_round_on_many_ratios(spark):
     pairs = [(n, d) for d in range(1, 120) for n in range(0, d + 3)]
     df = spark.createDataFrame(pairs, "n bigint, d bigint").select("n", "d", percentage("n", "d").alias("r"))
     for r in df.collect():
-        x = r.n / r.d * 100
+        x = 100 * r.n / r.d
         assert math.isclose(r.r, round(x * 100) / 100, abs_tol=0) or r.r == round(x, 2), (r.n, r.d, r.r)
