@@ -178,7 +178,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     sketched = stored(ids.mapInArrow(_sketch, SKETCHED), "sketches")
-    copies = sketched.groupBy("text_id").agg(F.min("doc_id").alias("first_id"))
+    # Written first, so that the join can split a text with very many copies.
+    copies = stored(sketched.groupBy("text_id").agg(F.min("doc_id").alias("first_id")), "first-copies")
     members = stored(sketched.select("doc_id", "text_id").join(copies, "text_id").select("doc_id", "first_id"), "copies")
     firsts = members.where("doc_id = first_id").select("doc_id").distinct()
     texts = sketched.join(firsts, "doc_id", "left_semi")
