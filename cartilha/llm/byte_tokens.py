@@ -25,7 +25,7 @@ from cartilha.llm.tables import batches_of, in_turns, rows, whole_text
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 TEXT_AT_ONCE = 2_000_000
 
 # One row a piece holds its ids; `best` is its smallest rank with the position in the low 32 bits.
@@ -49,22 +49,22 @@ FROM encoded ORDER BY nth
 """
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as lines:
+        return {base64.b64decode(part): int(rank) for part, rank in map(bytes.split, lines)}
+
+
 class ByteEncoder:
-    """Encodes and decodes with one rank file; remembers the pieces that it has met."""
+    """Encodes with one rank file and remembers the pieces that it has met."""
 
     def __init__(self, path: str) -> None:
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(part): int(rank) for part, rank in map(bytes.split, lines)}
+        ranks = read_ranks(path)
         halves = [(ranks[w[:i]] << 32 | ranks[w[i:]], r) for w, r in ranks.items() for i in range(1, len(w)) if w[:i] in ranks and w[i:] in ranks]
         self._duck = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
         pairs, merged = zip(*halves)
         found = pa.table({"pair": pa.array(pairs, pa.int64()), "merged": pa.array(merged, pa.int32())})
         self._duck.register("found", found)
         self._duck.execute("CREATE TABLE merges AS SELECT * FROM found")
-        parts = [""] * (max(ranks.values()) + 1)
-        for part, rank in ranks.items():
-            parts[rank] = part.decode("latin-1")
-        self._duck.execute("SET VARIABLE parts = (SELECT ?::VARCHAR[])", [parts])
         self._single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self._known = {part: rank.to_bytes(4, "little") for part, rank in ranks.items()}
         self._pattern = regex.compile(SPLIT)
@@ -100,6 +100,15 @@ class ByteEncoder:
         self._words.update((w, b"".join(map(self._pieces.__getitem__, found))) for w, found in new.items())
         return [b"".join([*map(self._pieces.__getitem__, head), *map(self._words.__getitem__, words)]) for head, words in split]
 
+
+class ByteDecoder:
+    """Decodes with one rank file."""
+
+    def __init__(self, path: str) -> None:
+        parts = {rank: part.decode("latin-1") for part, rank in read_ranks(path).items()}
+        self._duck = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
+        self._duck.execute("SET VARIABLE parts = (SELECT ?::VARCHAR[])", [[parts.get(i, "") for i in range(max(parts) + 1)]])
+
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int32)
         ids = np.frombuffer(b"".join(encoded), "<i4")
@@ -113,6 +122,12 @@ def byte_encoder(path: str) -> ByteEncoder:
     return ByteEncoder(path)
 
 
+@functools.cache
+def byte_decoder(path: str) -> ByteDecoder:
+    """One decoder per worker process and rank file."""
+    return ByteDecoder(path)
+
+
 def encode_bytes(docs: DataFrame, ranks: str) -> DataFrame:
     """doc_id and ids (little-endian unsigned 32-bit integers) of every whole text.
 
@@ -132,7 +147,7 @@ def decode_bytes(encoded: DataFrame, ranks: str) -> DataFrame:
     """doc_id, ids and decoded (the bytes that the ids stand for); null ids decode to no bytes."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = ((turn, byte_encoder(ranks).decode([ids for _, ids in turn])) for turn in in_turns(rows(batches), 2 * TEXT_AT_ONCE))
+        found = ((turn, byte_decoder(ranks).decode([ids for _, ids in turn])) for turn in in_turns(rows(batches), 2 * TEXT_AT_ONCE))
         joined = ((*row, decoded) for turn, texts in found for row, decoded in zip(turn, texts))
         yield from batches_of(["doc_id", "ids", "decoded"], [pa.int64(), pa.binary(), pa.binary()], joined, weigh=lambda row: 2 * len(row[1]))
 

@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartilha.llm.byte_tokens import BYTE_RANKS, byte_encoder, decode_bytes, encode_bytes
+from cartilha.llm.byte_tokens import BYTE_RANKS, byte_decoder, byte_encoder, decode_bytes, encode_bytes
 from cartilha.llm.packing import match_classes, pack_best_fit
 from cartilha.llm.token_files import RangeCoder, read_token_files, scaled_frequencies, write_token_files
 from cartilha.llm.token_totals import commit_batch, token_totals
@@ -47,7 +47,7 @@ def test_byte_ids_equal_the_library_and_decode():
     texts = random_texts(2000)
     encoded = byte_encoder(path).encode(texts)
     assert [np.frombuffer(e, "<u4").tolist() for e in encoded] == [library.encode_ordinary(t) for t in texts]
-    assert byte_encoder(path).decode(encoded) == [t.encode() for t in texts]
+    assert byte_decoder(path).decode(encoded) == [t.encode() for t in texts]
 
 
 def test_byte_round_trip_of_odd_rows(spark):
