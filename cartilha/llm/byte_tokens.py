@@ -25,8 +25,8 @@ from cartilha.llm.tables import batches_of, in_turns, rows, whole_text
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-CACHED_WORDS = 500_000
-TEXT_AT_ONCE = 2_000_000
+CACHED_WORDS = 250_000
+TEXT_AT_ONCE = 1_000_000
 
 # One row a piece holds its ids; `best` is its smallest rank with the position in the low 32 bits.
 MERGE_PIECES = """

@@ -34,7 +34,8 @@ def whole_text(name: str = "text") -> Column:
 def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples of Python values."""
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        for at in range(0, batch.num_rows, 256):  # few rows at a time exist twice
+            yield from zip(*(column.to_pylist() for column in batch.slice(at, 256).columns))
 
 
 def in_turns(found: Iterator[tuple], most: int) -> Iterator[list[tuple]]:
