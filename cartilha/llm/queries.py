@@ -12,6 +12,7 @@ from cartilha.llm.line_quality import judge_quality
 from cartilha.llm.near_text import near_duplicates
 from cartilha.llm.near_vectors import near_duplicate_vectors
 from cartilha.llm.personal_data import BASE_KINDS, find_personal_data
+from cartilha.llm.tables import stored
 from cartilha.llm.text_model import score_texts
 from cartilha.llm.token_totals import commit_batch, token_totals
 from cartilha.llm.word_tokens import WORD_VOCABULARY, vocabulary_path
@@ -35,7 +36,8 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def byte_encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's byte-level ids and of the bytes they decode to."""
     ranks = vocabulary_path(name=BYTE_RANKS)
-    decoded = decode_bytes(encode_bytes(_documents(spark, sf_dir), ranks), ranks)
+    encoded = stored(encode_bytes(_documents(spark, sf_dir), ranks), "byte-ids")
+    decoded = decode_bytes(encoded, ranks)
     return decoded.select(
         "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
