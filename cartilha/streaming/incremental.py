@@ -1,25 +1,23 @@
 """Incremental maintenance of the municipal literacy fact.
 
 Instead of rebuilding the fact from all of Silver, each micro-batch of new
-event rows updates only the (year, municipality, network) rows it touches:
+event rows rewrites only the years of the Gold table that it touches:
 
 1. the batch's rows are cleaned as Silver cleans them (trimmed, NaN as
    null, deduplicated);
 2. rows already counted (batch students or earlier events) are removed with
    an anti-join against the counted-rows table.  That table is partitioned
-   by year, and only the years present in the batch are read (a handful of
-   values, so the partition filter is static), then restricted to the
-   batch's (year, municipality) pairs;
+   by year; only years between the batch's first and last are read, then
+   restricted to the batch's (year, municipality) pairs;
 3. the new rows are stored as lot ``batch_id + 1`` of the counted-rows
-   table, decoded, enriched and counted into per-key deltas;
-4. version ``batch_id + 1`` of the fact is the previous version with the
-   deltas added to the affected keys (rates and target recomputed there);
-   other rows are carried over unchanged.
-
-Every write goes to a folder named after the micro-batch and replaces it,
-and step 2 ignores the batch's own lot, so a micro-batch replayed after a
-crash produces exactly the same lot and version: exactly once across
-restarts.  Readers take the highest version.
+   table, and their counts per key as the same lot of the counts table;
+4. the touched years of the fact are summed from the counts of all lots and
+   replace these years' partitions; other years are left alone.
+
+Every lot replaces itself, step 2 ignores the batch's own lot, and step 4
+never reads the fact.  A micro-batch replayed after a crash at any point thus
+leaves the same lots and the same fact: exactly once across restarts.  A full
+Gold load replaces the table as a whole; call :func:`initialize` after it.
 """
 
 from __future__ import annotations
@@ -39,66 +37,60 @@ from cartilha.sources.tables import write_table
 from cartilha.streaming.handoff import stream_event_log
 
 COUNTED = "linhas_contadas"
-FACT = "fato_municipio_incremental"
-
-
-def _lot_path(lake: Lakehouse, lot: int) -> str:
-    return f"{lake.state(COUNTED)}/lote={lot}"
-
-
-def _version_path(lake: Lakehouse, version: int) -> str:
-    return f"{lake.state(FACT)}/versao={version}"
-
+COUNTS = "contagens_municipio"
+FACT = "fato_alfabetizacao_municipio"
 
 COUNTED_SCHEMA = T.StructType([*model.ALUNOS_SCHEMA.fields, T.StructField("lote", T.IntegerType())])
+_KEY_FIELDS = [T.StructField("ano", T.LongType()), T.StructField("id_municipio", T.StringType()), T.StructField("ID_Rede", T.LongType())]
+_COUNT_FIELDS = [T.StructField(c, T.LongType()) for c in model.COUNT_COLUMNS]
+COUNTS_SCHEMA = T.StructType([*_KEY_FIELDS, *_COUNT_FIELDS, T.StructField("lote", T.IntegerType())])
+FACT_SCHEMA = T.StructType([*_KEY_FIELDS, *_COUNT_FIELDS, *(T.StructField(c, T.DoubleType()) for c in (*model.RATE_COLUMNS, "meta"))])
 
 
-def _write_lot(df: DataFrame, lake: Lakehouse, lot: int) -> None:
-    df.write.mode("overwrite").partitionBy("ano").parquet(_lot_path(lake, lot))
+def _lot_path(lake: Lakehouse, table: str, lot: int) -> str:
+    return f"{lake.state(table)}/lote={lot}"
 
 
-def _counted_history(spark: SparkSession, lake: Lakehouse, years: list, skip_lot: int | None) -> DataFrame:
-    """Counted rows of the given years (null included when asked), all lots but ``skip_lot``."""
-    rows = spark.read.schema(COUNTED_SCHEMA).parquet(lake.state(COUNTED))
-    known = [y for y in years if y is not None]
-    wanted = F.col("ano").isin(*known) if known else F.lit(False)
-    if None in years:
-        wanted = wanted | F.col("ano").isNull()
-    if skip_lot is not None:
-        rows = rows.where(F.col("lote") != F.lit(skip_lot))
-    return rows.where(wanted).select(*model.STUDENT_COLUMNS)
+def _counted_history(spark: SparkSession, lake: Lakehouse, cleaned: DataFrame, lot: int) -> DataFrame:
+    """Counted rows of earlier lots in the (year, municipality) pairs of ``cleaned``."""
+    span = cleaned.agg(F.min("ano").alias("first"), F.max("ano").alias("last")).first()
+    rows = spark.read.schema(COUNTED_SCHEMA).parquet(lake.state(COUNTED)).where(F.col("lote") != lot)
+    rows = rows.where(F.col("ano").between(span["first"], span["last"]) | F.col("ano").isNull())
+    places = cleaned.select("ano", "id_municipio").distinct()
+    same_place = rows["ano"].eqNullSafe(places["ano"]) & rows["id_municipio"].eqNullSafe(places["id_municipio"])
+    return rows.join(places, same_place, "left_semi").select(*model.STUDENT_COLUMNS)
 
 
-def _municipal_counts(cleaned: DataFrame, municipios: DataFrame) -> DataFrame:
-    enriched = silver.silver_enrich(cleaned, "alunos", municipios=municipios)
-    return gold.municipal_counts(gold.base_aggregate(enriched)).drop("UF")
+def _store_lot(spark: SparkSession, lake: Lakehouse, rows: DataFrame, lot: int, municipios: DataFrame) -> None:
+    """Write a lot's new rows, then their counts per key of the fact."""
+    write_table(rows, _lot_path(lake, COUNTED, lot), partition_by=["ano"])
+    stored = spark.read.schema(COUNTED_SCHEMA).parquet(lake.state(COUNTED)).where(F.col("lote") == lot)
+    enriched = silver.silver_enrich(stored.select(*model.STUDENT_COLUMNS), "alunos", municipios=municipios)
+    write_table(gold.municipal_counts(gold.base_aggregate(enriched)).drop("UF"), _lot_path(lake, COUNTS, lot))
 
 
-def _fact_rows(counts: DataFrame, targets: DataFrame) -> DataFrame:
-    fact = attach_target(with_rates(counts), targets, model.MUNICIPAL_GRAIN, "meta_municipio")
-    return fact.select(*fact_columns(model.MUNICIPAL_GRAIN))
+def _publish_years(spark: SparkSession, lake: Lakehouse, lot: int, targets: DataFrame) -> None:
+    """Replace the fact's years that a lot touches by the sums over all lots."""
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(lake.state(COUNTS))
+    years = counts.where(F.col("lote") == lot).select("ano").distinct()
+    summed = rollup_counts(counts.join(years, "ano", "left_semi"), model.MUNICIPAL_GRAIN)
+    fact = attach_target(with_rates(summed), targets, model.MUNICIPAL_GRAIN, "meta_municipio")
+    writer = fact.select(*fact_columns(model.MUNICIPAL_GRAIN)).write.mode("overwrite").partitionBy("ano")
+    # Lot 0 starts the table afresh; later lots leave the other years as they are.
+    writer.option("partitionOverwriteMode", "dynamic" if lot else "static").parquet(lake.gold(FACT))
 
 
 def initialize(
     spark: SparkSession, lake: Lakehouse, alunos: DataFrame, municipios: DataFrame, targets: DataFrame
 ) -> None:
-    """Count the batch students once: lot 0 and fact version 0."""
-    cleaned = silver.silver_clean(silver.union_batch_stream(alunos, alunos.limit(0)))
-    _write_lot(cleaned, lake, 0)
-    counted = spark.read.schema(COUNTED_SCHEMA).parquet(lake.state(COUNTED)).select(*model.STUDENT_COLUMNS)
-    write_table(_fact_rows(_municipal_counts(counted, municipios), targets), _version_path(lake, 0))
-
-
-def latest_version(spark: SparkSession, lake: Lakehouse, below: int | None = None) -> int | None:
-    versions = spark.read.parquet(lake.state(FACT)).select("versao").distinct()
-    if below is not None:
-        versions = versions.where(F.col("versao") < below)
-    return versions.agg(F.max("versao")).first()[0]
+    """Count the batch students once, as lot 0, and publish their fact."""
+    _store_lot(spark, lake, silver.silver_clean(silver.union_batch_stream(alunos, alunos.limit(0))), 0, municipios)
+    _publish_years(spark, lake, 0, targets)
 
 
 def read_fact(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    """The current municipal fact: its highest version."""
-    return spark.read.parquet(_version_path(lake, latest_version(spark, lake)))
+    """The current municipal fact."""
+    return spark.read.schema(FACT_SCHEMA).parquet(lake.gold(FACT)).select(*fact_columns(model.MUNICIPAL_GRAIN))
 
 
 def apply_batch(
@@ -109,32 +101,14 @@ def apply_batch(
     municipios: DataFrame,
     targets: DataFrame,
 ) -> None:
+    """Count a micro-batch's new rows and bring the years they touch up to date."""
     lot = batch_id + 1
     cleaned = silver.silver_clean(silver.streamed_as_batch_rows(streamed)).persist()
-    years = [r["ano"] for r in cleaned.select("ano").distinct().collect()]
-    places = cleaned.select("ano", "id_municipio").distinct()
-    history = _counted_history(spark, lake, years, skip_lot=lot)
-    history = history.join(places, history["ano"].eqNullSafe(places["ano"]) & history["id_municipio"].eqNullSafe(places["id_municipio"]), "left_semi")
+    history = _counted_history(spark, lake, cleaned, lot)
     same = reduce(lambda a, b: a & b, [cleaned[c].eqNullSafe(history[c]) for c in model.STUDENT_COLUMNS])
-    fresh = cleaned.join(history, same, "left_anti")
-    _write_lot(fresh, lake, lot)
+    _store_lot(spark, lake, cleaned.join(history, same, "left_anti"), lot, municipios)
     cleaned.unpersist()
-    fresh = (
-        spark.read.schema(COUNTED_SCHEMA)
-        .parquet(lake.state(COUNTED))
-        .where(F.col("lote") == F.lit(lot))
-        .select(*model.STUDENT_COLUMNS)
-    )
-
-    delta = _municipal_counts(fresh, municipios)
-    previous = spark.read.parquet(_version_path(lake, latest_version(spark, lake, below=lot)))
-    keys = list(model.MUNICIPAL_GRAIN)
-    touched = delta.select(*keys)
-    kept = previous.join(touched, keys, "left_anti").select(*fact_columns(model.MUNICIPAL_GRAIN))
-    summed = rollup_counts(
-        previous.join(touched, keys, "left_semi").select(*keys, *model.COUNT_COLUMNS).unionByName(delta), keys
-    )
-    write_table(kept.unionByName(_fact_rows(summed, targets)), _version_path(lake, lot))
+    _publish_years(spark, lake, lot, targets)
 
 
 def start_incremental_refresh(
