@@ -28,6 +28,7 @@ STAGE_ROW_SCHEMA = T.StructType(
         T.StructField("segundos", T.DoubleType()),
         T.StructField("bytes_antes", T.LongType()),
         T.StructField("bytes_depois", T.LongType()),
+        T.StructField("erro", T.StringType()),
     ]
 )
 

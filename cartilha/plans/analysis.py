@@ -228,6 +228,96 @@ def target_coverage(fact_mun: DataFrame, fact_uf: DataFrame, fact_br: DataFrame)
     return out
 
 
+def literacy_by_booklet(students: DataFrame) -> DataFrame:
+    """Counts, rates and mean score per year, test booklet (in upper case) and network."""
+    keys = ["ano", "caderno", "ID_Rede"]
+    known = students.withColumn("caderno", F.upper("caderno")).dropna(subset=keys)
+    agg = known.groupBy(*keys).agg(*count_expressions(), F.avg("proficiencia").alias("proficiencia_media"))
+    return with_rates(agg).select(*keys, *model.COUNT_COLUMNS, *model.RATE_COLUMNS, "proficiencia_media")
+
+
+def state_code_mismatches(students: DataFrame, silver_municipios: DataFrame, silver_states: DataFrame) -> DataFrame:
+    """Municipalities whose state is missing or contradicts their code, with the student rows affected.
+
+    The first two characters of a municipality's code are its state's code.
+    """
+    by_code = silver_states.groupBy(F.col("id_uf").cast("string").alias("prefixo")).agg(F.min("sigla").alias("UF_esperada"))
+    register = silver_municipios.select("municipio_id", F.col("uf").alias("UF"), F.substring("municipio_id", 1, 2).alias("prefixo"))
+    wrong = register.join(by_code, "prefixo", "left").where(~F.coalesce(F.col("UF") == F.col("UF_esperada"), F.lit(False)))
+    per_place = students.groupBy(F.col("id_municipio").alias("municipio_id")).agg(F.count(F.lit(1)).alias("alunos"))
+    counted = wrong.join(per_place, "municipio_id", "left")
+    return counted.select("municipio_id", "UF", "UF_esperada", F.coalesce("alunos", F.lit(0)).cast("bigint").alias("alunos"))
+
+
+def revised_facts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Municipal facts that are new or changed in any count between two versions (counts and rates)."""
+    keys = list(model.MUNICIPAL_GRAIN)
+    old = before.select(*keys, *(F.col(c).alias(f"{c}_antes") for c in (*model.COUNT_COLUMNS, "taxa_alfabetizacao")))
+    both = after.join(old, keys, "left")
+    new = F.col("alunos_avaliados_antes").isNull()
+    same = F.lit(True)
+    for c in model.COUNT_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col(f"{c}_antes"))
+    return both.where(~same).select(
+        *keys,
+        F.when(new, "novo").otherwise("alterado").alias("situacao"),
+        F.col("alunos_avaliados_antes").alias("avaliados_antes"),
+        F.col("alunos_avaliados").alias("avaliados_depois"),
+        F.col("taxa_alfabetizacao_antes").alias("taxa_antes"),
+        F.col("taxa_alfabetizacao").alias("taxa_depois"),
+        (F.col("taxa_alfabetizacao") - F.col("taxa_alfabetizacao_antes")).alias("variacao"),
+    )
+
+
+def target_trajectory(fact_municipal: DataFrame, targets: DataFrame) -> DataFrame:
+    """Gap to each later year's target if the last observed yearly change of the rate continues."""
+    place = ["id_municipio", "ID_Rede"]
+    latest_first = Window.partitionBy(*place).orderBy(F.col("ano").desc())
+    rated = fact_municipal.where(F.col("taxa_alfabetizacao").isNotNull()).select(
+        *place,
+        F.col("ano").alias("ano_base"),
+        "taxa_alfabetizacao",
+        F.lead("ano").over(latest_first).alias("ano_anterior"),
+        F.lead("taxa_alfabetizacao").over(latest_first).alias("taxa_anterior"),
+        F.row_number().over(latest_first).alias("ordem"),
+    )
+    change = (F.col("taxa_alfabetizacao") - F.col("taxa_anterior")) / (F.col("ano_base") - F.col("ano_anterior"))
+    base = rated.where("ordem = 1 and ano_anterior is not null").withColumn("variacao_anual", change)
+    series = target_series(targets, model.MUNICIPAL_GRAIN).withColumnRenamed("ano", "ano_base")
+    later = base.join(series, [*place, "ano_base"]).where(F.col("ano_meta") > F.col("ano_base"))
+    projected = F.col("taxa_alfabetizacao") + F.col("variacao_anual") * (F.col("ano_meta") - F.col("ano_base"))
+    return later.withColumn("taxa_projetada", projected).select(
+        *place, "ano_meta", "ano_base", "taxa_alfabetizacao", "variacao_anual", "taxa_projetada", "meta",
+        (F.col("taxa_projetada") - F.col("meta")).alias("diferenca"),
+    )
+
+
+def weighted_literacy(students: DataFrame) -> DataFrame:
+    """Literacy rate per year, state and network by sampling weight, with its standard error.
+
+    Schools are the sampled clusters.  Students are summed per school first,
+    so the second pass, which needs the state's rate, reads schools only.
+    """
+    group = ["ano", "UF", "ID_Rede"]
+    rated = students.dropna(subset=[*group, "id_escola", "alfabetizado"]).where(F.col("peso_aluno") > 0)
+    literate = F.when(F.col("alfabetizado") == model.LITERATE, F.col("peso_aluno")).otherwise(0.0)
+    schools = rated.groupBy(*group, "id_escola").agg(
+        F.count(F.lit(1)).alias("linhas"), F.sum("peso_aluno").alias("peso"), F.sum(literate).alias("peso_alfabetizado")
+    )
+    totals = schools.groupBy(*group).agg(
+        F.sum("linhas").alias("alunos"),
+        F.count(F.lit(1)).alias("escolas"),
+        F.sum("peso").alias("total"),
+        (F.sum("peso_alfabetizado") / F.sum("peso")).alias("p"),
+    )
+    off = F.col("peso_alfabetizado") - F.col("p") * F.col("peso")
+    spread = schools.join(totals.select(*group, "p"), group).groupBy(*group).agg(F.sum(off * off).alias("quadrados"))
+    clusters = F.col("escolas")
+    error = 100 * F.sqrt(clusters / (clusters - 1) * F.col("quadrados")) / F.col("total")
+    return totals.join(spread, group).select(
+        *group, "alunos", "escolas", (100 * F.col("p")).alias("taxa_ponderada"), F.when(clusters > 1, error).alias("erro_padrao")
+    )
+
 
 def target_series(targets: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Yearly targets in long form: one row per target row and target year with a value.

@@ -310,11 +310,7 @@ def streaming_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     lake = _lake(spark, "streaming")
     jobs.batch_run(spark, sf_dir, lake)
-    _drain_inbox(spark, sf_dir, lake)
-    log = jobs.RunLog()
-    jobs.silver_load(spark, lake, log)
-    jobs.gold_load(spark, lake, log)
-    jobs.save_metrics(spark, lake, log)
+    jobs.streaming_run(spark, _event_stream(spark, sf_dir), lake)
     return spark.read.parquet(lake.gold("fato_alfabetizacao_municipio"))
 
 
@@ -465,6 +461,40 @@ def target_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analysis.target_coverage(*_facts(spark, sf_dir))
 
 
+def literacy_by_booklet(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Literacy facts per year, test booklet and network, to spot a booklet that scores apart."""
+    return analysis.literacy_by_booklet(_silver_students(spark, sf_dir))
+
+
+def municipality_state_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Municipalities whose state is missing or contradicts their code, with their student rows."""
+    municipios = silver.silver_municipio(_table(spark, sf_dir, "municipio"))
+    states = silver.silver_uf(_table(spark, sf_dir, "uf"))
+    return analysis.state_code_mismatches(_silver_students(spark, sf_dir), municipios, states)
+
+
+def streamed_fact_revision(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Municipal facts that streamed students added or changed, against those of the batch alone."""
+    alunos, streamed = _table(spark, sf_dir, "alunos"), _streamed(spark, sf_dir)
+    municipios = _table(spark, sf_dir, "municipio")
+    before, after = (
+        with_rates(gold.municipal_counts(gold.base_aggregate(silver.silver_alunos(alunos, events, municipios))))
+        for events in (streamed.limit(0), streamed)
+    )
+    return analysis.revised_facts(before, after)
+
+
+def target_trajectory_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per municipality and network, the gap to later targets if the last yearly change continues."""
+    targets = _silver_target(spark, sf_dir, "meta_alfabetizacao_municipio")
+    return analysis.target_trajectory(_fact(spark, sf_dir, "municipio"), targets)
+
+
+def weighted_literacy_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """State literacy rates by sampling weight, with standard errors over schools."""
+    return analysis.weighted_literacy(_silver_students(spark, sf_dir))
+
+
 # ---------------------------------------------------------------- quality
 
 

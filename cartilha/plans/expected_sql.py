@@ -748,9 +748,69 @@ LOOKUPS_AS_CSV = "SELECT 'uf' AS tabela, CAST(id_uf AS BIGINT) AS codigo, sigla
 )
 
 
+BOOKLET_LITERACY = _with(
+    SILVER_STUDENTS,
+    f"""SELECT ano, caderno, ID_Rede, {COUNTS},
+    {RATES}, proficiencia_media
+FROM (SELECT ano, upper(caderno) AS caderno, ID_Rede, avg(proficiencia) AS proficiencia_media, {COUNT_EXPRS}
+      FROM sa WHERE ano IS NOT NULL AND caderno IS NOT NULL AND ID_Rede IS NOT NULL
+      GROUP BY ano, upper(caderno), ID_Rede)""",
+)
+
+STATE_CODE_MISMATCHES = _with(
+    f"{SILVER_STUDENTS},\n{SILVER_REGISTERS}",
+    """SELECT m.municipio_id, m.uf AS UF, u.sigla AS UF_esperada,
+  (SELECT count(*) FROM sa WHERE sa.id_municipio = m.municipio_id) AS alunos
+FROM smun m LEFT JOIN (SELECT CAST(id_uf AS VARCHAR) AS prefixo, min(sigla) AS sigla FROM suf GROUP BY 1) u
+  ON u.prefixo = substr(m.municipio_id, 1, 2)
+WHERE m.uf IS NULL OR u.sigla IS NULL OR m.uf <> u.sigla""",
+)
+
+REVISED_MUNICIPAL_FACTS = f"""
+SELECT a.ano, a.id_municipio, a.ID_Rede, CASE WHEN b.ano IS NULL THEN 'novo' ELSE 'alterado' END AS situacao,
+  b.alunos_avaliados AS avaliados_antes, a.alunos_avaliados AS avaliados_depois,
+  b.taxa_alfabetizacao AS taxa_antes, a.taxa_alfabetizacao AS taxa_depois,
+  a.taxa_alfabetizacao - b.taxa_alfabetizacao AS variacao
+FROM ({MUNICIPAL_FACT}) a LEFT JOIN ({_with(FACTS_BATCH_ONLY, 'SELECT * FROM fm')}) b
+  ON a.ano = b.ano AND a.id_municipio = b.id_municipio AND a.ID_Rede = b.ID_Rede
+WHERE b.ano IS NULL OR {' OR '.join(f'a.{c} <> b.{c}' for c in model.COUNT_COLUMNS)}"""
+
+TARGET_TRAJECTORIES = f"""
+SELECT f.id_municipio, f.ID_Rede, t.ano_meta, f.ano AS ano_base, f.taxa_alfabetizacao, f.variacao_anual,
+  f.taxa_alfabetizacao + f.variacao_anual * (t.ano_meta - f.ano) AS taxa_projetada, t.meta,
+  f.taxa_alfabetizacao + f.variacao_anual * (t.ano_meta - f.ano) - t.meta AS diferenca
+FROM (SELECT *, (taxa_alfabetizacao - taxa_anterior) / (ano - ano_anterior) AS variacao_anual FROM (
+    SELECT ano, id_municipio, ID_Rede, taxa_alfabetizacao, lead(ano) OVER w AS ano_anterior,
+      lead(taxa_alfabetizacao) OVER w AS taxa_anterior, row_number() OVER w AS ordem
+    FROM ({MUNICIPAL_FACT}) WHERE taxa_alfabetizacao IS NOT NULL
+    WINDOW w AS (PARTITION BY id_municipio, ID_Rede ORDER BY ano DESC)) WHERE ordem = 1 AND ano_anterior IS NOT NULL) f
+JOIN ({MUNICIPAL_TARGET_SERIES}) t
+  ON t.ano = f.ano AND t.id_municipio = f.id_municipio AND t.ID_Rede = f.ID_Rede AND t.ano_meta > f.ano"""
+
+WEIGHTED_STATE_LITERACY = _with(
+    f"""{SILVER_STUDENTS},
+rated AS (SELECT ano, UF, ID_Rede, id_escola, peso_aluno AS w, CASE WHEN alfabetizado = '{model.LITERATE}' THEN 1.0::DOUBLE ELSE 0 END AS y
+  FROM sa WHERE ano IS NOT NULL AND UF IS NOT NULL AND ID_Rede IS NOT NULL AND id_escola IS NOT NULL
+    AND alfabetizado IS NOT NULL AND peso_aluno > 0),
+grp AS (SELECT ano, UF, ID_Rede, count(*) AS alunos, count(DISTINCT id_escola) AS escolas, sum(w) AS total, sum(w * y) / sum(w) AS p
+  FROM rated GROUP BY ano, UF, ID_Rede),
+off AS (SELECT r.ano, r.UF, r.ID_Rede, r.id_escola, sum(r.w * (r.y - g.p)) AS r
+  FROM rated r JOIN grp g USING (ano, UF, ID_Rede) GROUP BY ALL)""",
+    """SELECT ano, UF, ID_Rede, any_value(g.alunos) AS alunos, any_value(g.escolas) AS escolas, 100 * any_value(g.p) AS taxa_ponderada,
+  CASE WHEN any_value(g.escolas) > 1 THEN
+    100 * sqrt(any_value(g.escolas) / (any_value(g.escolas) - 1) * sum(off.r * off.r)) / any_value(g.total) END AS erro_padrao
+FROM grp g JOIN off USING (ano, UF, ID_Rede) GROUP BY ano, UF, ID_Rede""",
+)
+
+
 def expected_results_sql() -> dict[str, str]:
     """Expected-result SQL by job name."""
     return {
+        "literacy_by_booklet": BOOKLET_LITERACY,
+        "municipality_state_audit": STATE_CODE_MISMATCHES,
+        "streamed_fact_revision": REVISED_MUNICIPAL_FACTS,
+        "target_trajectory_gap": TARGET_TRAJECTORIES,
+        "weighted_literacy_state": WEIGHTED_STATE_LITERACY,
         "source_table_scan": SOURCE_TABLE_SCAN,
         "dedup_rows": DISTINCT_STUDENT_ROWS,
         "strip_string_columns": STRIPPED_STUDENT_ROWS,

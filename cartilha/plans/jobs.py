@@ -25,16 +25,24 @@ from dataclasses import dataclass, field
 from pyspark.errors import PySparkAssertionError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartilha import model
 from cartilha.operators.metrics import stage_metrics_frame, stored_bytes_many
 from cartilha.plans import gold, silver
 from cartilha.plans.layout import Lakehouse
-from cartilha.sources.tables import preview_rows, read_table, table_path, write_table
-from cartilha.streaming.ingest import read_event_log, streamed_students
+from cartilha.sources.events import EVENT_STATUS_OK
+from cartilha.sources.tables import preview_rows, read_parquet_folder, read_table, table_path, write_table
+from cartilha.streaming.ingest import drain, read_event_log, record_drains, streamed_students
 
 OK, FAILED, SKIPPED = "ok", "failed", "skipped"
 MAX_CONCURRENT_TABLES = 8
+RUNS_SCHEMA = T.StructType(
+    [
+        T.StructField("execucao", T.IntegerType()),
+        *(T.StructField(c, T.LongType()) for c in ("arquivos_validos", "arquivos_quarentena", "linhas_silver", "linhas_fato", "alunos_avaliados")),
+    ]
+)
 
 # Silver table -> Bronze tables it reads (students also read the event log).
 SILVER_INPUTS = {
@@ -71,6 +79,7 @@ class Stage:
     segundos: float | None = None
     in_paths: tuple[str, ...] = ()
     out_path: str | None = None
+    erro: str | None = None
 
 
 @dataclass
@@ -114,6 +123,7 @@ class RunLog:
                     "segundos": s.segundos,
                     "bytes_antes": sum(sizes[p] for p in s.in_paths) if measured else None,
                     "bytes_depois": sizes[s.out_path] if measured else None,
+                    "erro": s.erro,
                 }
             )
         return stage_metrics_frame(spark, rows)
@@ -144,7 +154,7 @@ def _measured_write(camada: str, tabela: str, build: Builder, out_path: str, in_
         df = df.observe(obs_out, F.count(F.lit(1)).alias("linhas"))
         write_table(df, out_path)
     except Exception as exc:
-        return Outcome(camada, tabela, FAILED, erro=str(exc)[:2000]), Stage(camada, tabela, FAILED)
+        return Outcome(camada, tabela, FAILED, erro=str(exc)), Stage(camada, tabela, FAILED, erro=str(exc))
     seconds = time.perf_counter() - started
     rows_out = int(obs_out.get["linhas"])
     stage = Stage(
@@ -268,6 +278,7 @@ def gold_load(spark: SparkSession, lake: Lakehouse, log: RunLog) -> list[Outcome
     """
     if any(log.status("silver", t) not in (None, OK) for t in GOLD_INPUTS):
         raise GoldFailure("Gold not run: a Silver input failed or was skipped")
+    started = time.perf_counter()
     obs_in = Observation("in-gold")
     students = read_silver(spark, lake, "alunos").observe(obs_in, F.count(F.lit(1)).alias("linhas"))
     base = gold.base_aggregate(students).checkpoint(eager=True)
@@ -281,12 +292,16 @@ def gold_load(spark: SparkSession, lake: Lakehouse, log: RunLog) -> list[Outcome
         **facts,
     }
 
+    shared_seconds = (time.perf_counter() - started) / len(tables)
+
     def task(name: str, df: DataFrame) -> Task:
         return lambda: _measured_write("gold", name, lambda obs: df, lake.gold(name), [lake.silver("alunos")])
 
     results = _run_concurrently([task(n, df) for n, df in tables.items()])
     for outcome, stage in results:
         stage.linhas_entrada = rows_in
+        if stage.segundos is not None:
+            stage.segundos += shared_seconds  # every table carries its share of the common aggregate
         log.record(outcome, stage)
     failed = [o for o, _ in results if o.status != OK]
     if failed:
@@ -304,8 +319,45 @@ def batch_run(spark: SparkSession, source_root: str, lake: Lakehouse, log: RunLo
     """Bronze, then Silver, then Gold (only when all its inputs are ok)."""
     log = log or RunLog()
     bronze_batch_load(spark, source_root, lake, log)
-    silver_load(spark, lake, log)
-    if all(log.status("silver", t) == OK for t in GOLD_INPUTS):
-        gold_load(spark, lake, log)
-    save_metrics(spark, lake, log)
+    _refresh(spark, lake, log)
+    return log
+
+
+def _refresh(spark: SparkSession, lake: Lakehouse, log: RunLog) -> None:
+    """Silver, then Gold when all its inputs are ok; metrics are saved even if Gold fails."""
+    try:
+        silver_load(spark, lake, log)
+        if all(log.status("silver", t) == OK for t in GOLD_INPUTS):
+            gold_load(spark, lake, log)
+    finally:
+        save_metrics(spark, lake, log)
+
+
+def streaming_run(spark: SparkSession, inbox: DataFrame, lake: Lakehouse, log: RunLog | None = None) -> RunLog:
+    """Drain an inbox stream into an existing lakehouse, then refresh Silver and Gold.
+
+    Made to be run again and again: files that an earlier run took in are
+    skipped, and a run without new files publishes the same tables.  Each run
+    adds a line to the table of runs, see :func:`read_runs`.
+    """
+    log = log or RunLog()
+    record_drains(spark, lake, drain(inbox, lake))
+    _refresh(spark, lake, log)
+    _record_run(spark, lake)
     return log
+
+
+def read_runs(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+    """What each streaming run took in and published: files, Silver students and municipal facts."""
+    return read_parquet_folder(spark, lake.state("execucoes"), RUNS_SCHEMA)
+
+
+def _record_run(spark: SparkSession, lake: Lakehouse) -> None:
+    """Files not yet in an earlier run's line belong to this run, also those of a run that failed."""
+    valid = F.col("status") == EVENT_STATUS_OK
+    files = read_event_log(spark, lake).agg(F.count_if(valid), F.count_if(~valid)).first()
+    earlier = read_runs(spark, lake).agg(F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in ("arquivos_validos", "arquivos_quarentena"))).first()
+    fact = spark.read.parquet(lake.gold("fato_alfabetizacao_municipio"))
+    published = fact.agg(F.count("*"), F.coalesce(F.sum("alunos_avaliados"), F.lit(0))).first()
+    row = (earlier[0] + 1, files[0] - earlier[1], files[1] - earlier[2], read_silver(spark, lake, "alunos").count(), *published)
+    spark.createDataFrame([row], RUNS_SCHEMA).write.mode("append").parquet(lake.state("execucoes"))
