@@ -6,6 +6,9 @@ repeated element is told apart by its occurrence, and keeps them in text
 order: texts share it when they share elements in the same order.  Texts that
 share one of several sketches are candidates; they are aligned within the
 band that the required similarity leaves.
+
+Most links of a group with the same sketch are found with three of its texts.
+What is then still in different classes is compared pair by pair, in blocks.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16  # a pair at the limit shares one with probability above 0.9999
 SAMPLED = 3
+BLOCK = 256  # texts on each side of a block of comparisons; a long one counts as several
+COUNTERS = 512  # per text, of its elements by hash
 SKETCHED = "doc_id long, text_id long, words binary, sketches array<long>"
 
 _POWERS = np.ones(1, np.uint64)
@@ -166,15 +171,78 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from batches_of(["a", "b"], [pa.int64(), pa.int64()], found())
 
 
+def _confirmed(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Those of the pairs (doc_id, other) whose texts are similar enough, as links (a, b)."""
+    pairs = pairs.where("doc_id <> other").select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
+    words = sketched.select("doc_id", "words")
+    held = pairs.join(words.select(F.col("doc_id").alias("a"), F.col("words").alias("own")), "a")
+    held = held.join(words.select(F.col("doc_id").alias("b"), F.col("words").alias("other")), "b").select("a", "b", "own", "other")
+    return stored(held.mapInArrow(_verify, "a long, b long"), "near-links")
+
+
+def _compare_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+    """Links between the texts of two parts of a group, or within one part.
+
+    Texts already in one class are not compared, nor are pairs that also share
+    an earlier sketch, as they meet in its group.  Counts of hashed elements
+    differ by no more than the texts do, so they rule out most other pairs.
+    """
+    sketch, low, high = (k.as_py() for k in key)
+    ids, classes, part = (block.column(c).to_numpy().copy() for c in ("doc_id", "class_id", "part"))
+    sketches = np.array(block.column("sketches").to_pylist())
+    earlier = sketches[:, : int(np.flatnonzero((sketches == sketch).any(0))[0])]
+    words = [np.frombuffer(w, np.uint16) for w in block.column("words").to_pylist()]
+    sizes = np.array([max(1, len(w) - WORDS + 1) for w in words])
+    counts = np.stack([np.bincount((elements(w) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS) for w in words]).astype(np.int32)
+    links = []
+    for i in np.flatnonzero(part == low):
+        near = np.flatnonzero((part == high) & (classes != classes[i]))
+        near = near[near > i] if low == high else near
+        near = near[np.minimum(sizes[near], sizes[i]) >= SIMILARITY * np.maximum(sizes[near], sizes[i])]
+        near = near[~(earlier[near] == earlier[i]).any(1)]
+        most = (sizes[near] + sizes[i]) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6  # unmatched elements
+        near = near[np.abs(counts[near] - counts[i]).sum(1) <= most]
+        for j in near:
+            if classes[j] != classes[i] and aligned_share(elements(words[i]), elements(words[j])) >= SIMILARITY:
+                links.append((ids[i], ids[j]))
+                classes[classes == classes[j]] = classes[i]
+    found = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def _remaining_links(groups: DataFrame, classes: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Links between texts that share a sketch (``groups``: sketch, doc_id, load) but no class yet.
+
+    The largest class of a group needs no comparisons within itself, so its
+    texts only meet the parts that hold all others.
+    """
+    held = groups.join(classes, groups.doc_id == classes.id, "left").select("sketch", "doc_id", "load", F.coalesce("component_id", "doc_id").alias("class_id"))
+    held = stored(held, "sketch-classes")
+    loads = held.groupBy("sketch", "class_id").agg(F.sum("load").alias("load"))
+    mixed_groups = loads.groupBy("sketch").agg(F.max(F.struct("load", "class_id")).alias("main"), F.sum("load").alias("total"), F.count("*").alias("n")).where("n > 1")
+    mixed_groups = mixed_groups.select(
+        "sketch", F.col("main.class_id").alias("main"),
+        F.ceil(F.col("main.load") / BLOCK).alias("main_parts"), F.ceil((F.col("total") - F.col("main.load")) / BLOCK).alias("other_parts"),
+    )
+    is_main, salt = F.col("class_id") == F.col("main"), F.xxhash64("doc_id")
+    part = F.when(is_main, F.col("other_parts") + F.pmod(salt, "main_parts")).otherwise(F.pmod(salt, "other_parts"))
+    last = F.col("other_parts") - 1 + F.when(is_main, 0).otherwise(F.col("main_parts"))
+    placed = held.join(mixed_groups, "sketch").select("sketch", "doc_id", "class_id", part.alias("part"), last.alias("last"))
+    placed = placed.join(sketched.select("doc_id", "words", "sketches"), "doc_id").withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
+    blocks = placed.select("sketch", F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high"), "doc_id", "class_id", "part", "words", "sketches")
+    return stored(blocks.groupBy("sketch", "low", "high").applyInArrow(_compare_block, "a long, b long"), "near-links")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, class_id (the smallest doc_id of its near duplicates) and kept (doc_id = class_id).
 
     Equal texts are first reduced to one.  In every group of texts with the
-    same sketch each text is compared with the group's smallest and largest
-    doc_id; sketches group texts in many ways, and classes are the connected
-    components of all confirmed links.  Texts without a word, null ones
-    included, are classes of their own.  Rows that repeat a doc_id are one
-    document.
+    same sketch each text is compared with the smallest and largest doc_id and
+    with the text that shares most sketches, which is likely the original of
+    edited copies; then all texts of different classes are compared.  Classes
+    are the connected components of all confirmed links.  Texts without a word,
+    null ones included, are classes of their own.  Rows that repeat a doc_id
+    are one document.
     """
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     sketched = stored(ids.mapInArrow(_sketch, SKETCHED), "sketches")
@@ -184,14 +252,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = members.where("doc_id = first_id").select("doc_id").distinct()
     texts = sketched.join(firsts, "doc_id", "left_semi")
 
-    shared = texts.select("doc_id", F.explode("sketches").alias("sketch"))
-    ends = shared.groupBy("sketch").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    met = shared.join(ends, "sketch").select("doc_id", F.explode(F.array("low", "high")).alias("other")).where("doc_id <> other")
-    pairs = met.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
-    words = sketched.select("doc_id", "words")
-    held = pairs.join(words.select(F.col("doc_id").alias("a"), F.col("words").alias("own")), "a")
-    held = held.join(words.select(F.col("doc_id").alias("b"), F.col("words").alias("other")), "b").select("a", "b", "own", "other")
-    classes = components(held.mapInArrow(_verify, "a long, b long"))
+    shared = texts.select("doc_id", F.expr("1 + octet_length(words) div 65536").alias("load"), F.explode("sketches").alias("sketch"))
+    ends = shared.groupBy("sketch").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).where("low < high")
+    groups = stored(shared.join(ends, "sketch"), "sketch-groups")
+    large = groups.where("n > 3")  # the ends of smaller groups meet every member
+    weights = large.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    centres = large.join(weights, "doc_id").groupBy("sketch").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("other"))
+    met = groups.select("doc_id", F.explode(F.array("low", "high")).alias("other")).union(large.join(centres, "sketch").select("doc_id", "other"))
+    links = _confirmed(met, sketched)
+    links = links.union(_remaining_links(large.select("sketch", "doc_id", "load"), components(links), sketched))
+    classes = components(links)
 
     first = members.join(classes, members.first_id == classes.id, "left").select("doc_id", F.coalesce("component_id", "first_id").alias("class_id"))
     every = ids.select("doc_id").join(first.distinct(), "doc_id", "left")

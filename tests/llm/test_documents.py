@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cartilha.llm.language import detector, train_language_models
 from cartilha.llm.line_quality import judge_quality, keep_good_documents
-from cartilha.llm.near_text import aligned_share, near_duplicates
+from cartilha.llm.near_text import aligned_share, elements, near_duplicates, word_codes
 from cartilha.llm.near_vectors import near_duplicate_vectors
 from cartilha.llm.personal_data import find_personal_data, redacted
 from cartilha.llm.text_model import score_texts
@@ -80,6 +80,40 @@ def test_near_duplicates_share_a_class(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def _edited(rng, text, n):
+    at = set(rng.sample(range(len(text)), n))
+    return [f"e{rng.randrange(10**9)}" if i in at else w for i, w in enumerate(text)]
+
+
+def _classes(spark, texts):
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    return {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+
+
+def test_edited_copies_join_an_original_in_their_middle(spark):
+    rng = random.Random(7)
+    text = [f"w{i}" for i in range(400)]
+    copies = [_edited(rng, text, 7) for _ in range(300)]
+    assert set(_classes(spark, copies[:150] + [text] + copies[150:]).values()) == {0}
+
+
+def test_near_duplicate_classes_equal_brute_force(spark):
+    rng = random.Random(8)
+    texts = [[f"w{i}" for i in range(200)]]
+    while len(texts) < 300:  # copies of copies, so that classes hang together by few links
+        texts.append(_edited(rng, rng.choice(texts), rng.choice([2, 4, 5, 9])))
+    rng.shuffle(texts)
+    held = [elements(word_codes(" ".join(t))) for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(held):
+        for j in range(i):
+            if group[i] != group[j] and aligned_share(a, held[j]) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 20
+    assert _classes(spark, texts) == dict(enumerate(group))
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(20, 8))
