@@ -80,18 +80,17 @@ def _repeated_lines(text: Column) -> Column:
 def common_lines(docs: DataFrame) -> DataFrame:
     """The common lines of each document (key, source, text) that has any: key and lines (line, n_words).
 
-    Documents count once for a line if they agree in their longest line, so
-    that copies of a document don't make its lines look like boilerplate.
+    Equal texts count once for a line, so that copies of a document don't make
+    its lines look like boilerplate.
     """
     def described(line: Column) -> Column:
-        return F.struct(F.length(line).alias("size"), _normalised(line).alias("line"), F.size(F.split(F.trim(line), r"[\x20\x09-\x0D]+")).alias("n_words"))
+        return F.struct(_normalised(line).alias("line"), F.size(F.split(F.trim(line), r"[\x20\x09-\x0D]+")).alias("n_words"))
 
     lines = F.transform(F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)), described)
-    split = docs.select("key", F.coalesce("source", F.lit("")).alias("source"), lines.alias("lines"))
-    own = split.select("key", "source", F.array_max("lines")["line"].alias("longest"), F.explode("lines").alias("held"))
-    own = stored(own.select("key", "source", "longest", "held.line", "held.n_words"), "lines")
-    shared = own.groupBy("source", "line").agg(F.count_distinct("longest").alias("n")).where(F.col("n") > LINE_DOCUMENTS)
-    sizes = own.groupBy("source").agg(F.approx_count_distinct("longest").alias("n_documents"))
+    own = docs.select("key", F.coalesce("source", F.lit("")).alias("source"), F.explode(lines).alias("held"))
+    own = stored(own.select("key", "source", "held.line", "held.n_words"), "lines")
+    shared = own.groupBy("source", "line").agg(F.count_distinct("key.text_hash").alias("n")).where(F.col("n") > LINE_DOCUMENTS)
+    sizes = own.groupBy("source").agg(F.approx_count_distinct("key.text_hash").alias("n_documents"))
     common = shared.join(sizes, "source").where(F.col("n") > LINE_SHARE * F.col("n_documents")).select("source", "line")
     return own.join(common, ["source", "line"]).groupBy("key").agg(F.collect_list(F.struct("line", "n_words")).alias("lines"))
 
@@ -99,7 +98,7 @@ def common_lines(docs: DataFrame) -> DataFrame:
 def _keyed(docs: DataFrame) -> DataFrame:
     """Every row with its text and source and a key that equal rows share; its columns lie in ``row``."""
     text = whole_text()
-    return docs.select(F.struct("*").alias("row"), "doc_id", text.alias("text"), F.col("source").cast("string").alias("source"), F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), F.xxhash64(text)).alias("key"))
+    return docs.select(F.struct("*").alias("row"), "doc_id", text.alias("text"), F.col("source").cast("string").alias("source"), F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), F.xxhash64(text).alias("text_hash")).alias("key"))
 
 
 def _judged(docs: DataFrame, carried: list[str]) -> DataFrame:

@@ -155,6 +155,16 @@ def test_quality_counts_and_common_lines(spark):
     assert kept[3].text == own[3] and kept[3].lines == "extra"
 
 
+def test_a_common_line_may_be_the_longest_of_its_documents(spark):
+    notice, footer = " ".join(f"notice{j}" for j in range(20)), "a shorter footer"
+    own = ["\n".join(" ".join(f"d{i}w{j}x{k}" for k in range(10)) for j in range(8)) for i in range(25)]
+    rows = [(i, f"{notice}\n{t}\n{footer}", "s") for i, t in enumerate(own)]
+    rows += [(100 + i, "copied line\n" + own[0].replace("d0", "c"), "s") for i in range(25)]  # equal texts count once
+    kept = {r.doc_id: r.text for r in keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert [kept[i] for i in range(25)] == own
+    assert len(kept) == 50 and kept[100] == rows[25][1]
+
+
 def test_pipeline_runs_on_odd_documents(spark, data_root):
     packed = corpus_pipeline.run(spark, f"{data_root}/odd")
     ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
