@@ -16,8 +16,7 @@ from cartilha.llm.tables import stored, whole_text
 WORD = r"[^\x20\x09-\x0D]+"
 FEWEST_WORDS = 50
 MOST_REPEATED = 0.5  # share of words in repeated three-word windows
-LINE_DOCUMENTS = 20  # a line is boilerplate in more documents of its source than this ...
-LINE_SHARE = 0.01  # ... and than this share of them
+LINE_DOCUMENTS = 20  # a line is boilerplate in more documents of its source than this, however large the source
 LEAST_LEFT = 0.25  # share of words that must remain
 
 
@@ -89,9 +88,7 @@ def common_lines(docs: DataFrame) -> DataFrame:
     lines = F.transform(F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)), described)
     own = docs.select("key", F.coalesce("source", F.lit("")).alias("source"), F.explode(lines).alias("held"))
     own = stored(own.select("key", "source", "held.line", "held.n_words"), "lines")
-    shared = own.groupBy("source", "line").agg(F.count_distinct("key.text_hash").alias("n")).where(F.col("n") > LINE_DOCUMENTS)
-    sizes = own.groupBy("source").agg(F.approx_count_distinct("key.text_hash").alias("n_documents"))
-    common = shared.join(sizes, "source").where(F.col("n") > LINE_SHARE * F.col("n_documents")).select("source", "line")
+    common = own.groupBy("source", "line").agg(F.count_distinct("key.text_hash").alias("n")).where(F.col("n") > LINE_DOCUMENTS).select("source", "line")
     return own.join(common, ["source", "line"]).groupBy("key").agg(F.collect_list(F.struct("line", "n_words")).alias("lines"))
 
 

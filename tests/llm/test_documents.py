@@ -165,6 +165,13 @@ def test_a_common_line_may_be_the_longest_of_its_documents(spark):
     assert len(kept) == 50 and kept[100] == rows[25][1]
 
 
+def test_common_lines_of_a_large_source(spark):
+    own = [" ".join(f"d{i}w{j}" for j in range(60)) for i in range(3000)]
+    rows = [(i, f"shared line of the site\n{t}" if i < 25 else t, "s") for i, t in enumerate(own)]
+    kept = {r.doc_id: r.text for r in keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert kept == dict(enumerate(own))
+
+
 def test_pipeline_runs_on_odd_documents(spark, data_root):
     packed = corpus_pipeline.run(spark, f"{data_root}/odd")
     ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
