@@ -15,11 +15,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.llm.spelling import END, NGRAM_SCHEMA, UNICODE, count_ngrams, hashes, position, smooth, spelled
-from cartilha.llm.tables import in_turns, rows
+from cartilha.llm.tables import batches_of, in_turns, rows
 
 LONGEST = 5
 RAREST = 2.0**-20  # n-grams below this share of their language are left out, so a model has at most 2 ** 20 of each size
@@ -27,7 +27,7 @@ EVIDENCE = 32  # letters from which on more letters make a prediction no surer
 UNDETERMINED = "und"
 CACHED_WORDS = 300_000
 COUNTED_WORDS = 100_000  # at a time, so that the arrays of their n-grams stay small
-CALIBRATION_ROWS = 2000  # labelled texts, of which the first 2000 characters, that set the limits of rejection
+CALIBRATION_TEXTS = 200  # different texts of each language, chosen by hash, that set the limits of rejection
 DETECTED = "struct<lang: string, score: double, bits: double, accepted: boolean>"
 
 
@@ -42,14 +42,13 @@ class LanguageModels:
         self.limits = np.full(len(self.labels), np.inf)
         self._forget()
 
-    def calibrate(self, sample: list[tuple[str, str]]) -> None:
-        """Set each language's highest accepted bits a letter from labelled texts."""
-        needed: dict[str, list[np.ndarray]] = defaultdict(list)
-        for (lang, _), (bits, letters) in zip(sample, self._bits([text for _, text in sample])):
-            if letters:
-                needed[lang].append(bits)
+    def calibrate(self, sample: list[tuple[str, list[float]]]) -> None:
+        """Set each language's highest accepted bits a letter from those that labelled texts need under each language."""
+        needed: dict[str, list[list[float]]] = defaultdict(list)
+        for lang, bits in sample:
+            needed[lang].append(bits)
         for i, lang in enumerate(self.labels):
-            others = [np.median(b, 0)[i] for other, b in needed.items() if other != lang]
+            others = [np.median([x[i] for x in b]) for other, b in needed.items() if other != lang]
             if others:
                 self.limits[i] = min(others)
 
@@ -80,7 +79,7 @@ class LanguageModels:
         self._scores[first : first + len(words), -1] = counted
         self._known.update(zip(words, range(first, first + len(words))))
 
-    def _bits(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, float]]:
+    def bits(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, float]]:
         """Bits a letter under each language, and the number of letters, of each text."""
         if len(self._known) > CACHED_WORDS:
             self._forget()
@@ -93,7 +92,7 @@ class LanguageModels:
 
     def detect(self, texts: list[str | None]) -> Iterator[tuple[str, float, float, bool]]:
         """Language, score from 0 to 1, bits a letter and acceptance of each text."""
-        for bits, letters in self._bits(texts):
+        for bits, letters in self.bits(texts):
             if not letters or not len(bits):
                 yield UNDETERMINED, 0.0, 0.0, False
                 continue
@@ -105,7 +104,8 @@ class LanguageModels:
 def train_language_models(labelled: DataFrame) -> LanguageModels:
     """Models from every row of ``labelled`` (text, lang) that has both.
 
-    Only the limits of rejection come from a sample, of CALIBRATION_ROWS texts.
+    Only the limits of rejection come from a sample: CALIBRATION_TEXTS whole
+    texts of each language, the same ones in whatever order the rows lie.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,10 +129,30 @@ def train_language_models(labelled: DataFrame) -> LanguageModels:
     letters = F.max(F.when(F.col("size") == 1, F.col("total")))
     totals = grams.groupBy("label", "size").agg(F.sum("n").alias("total")).groupBy("label").agg(letters.alias("letters"))
     models = LanguageModels(grams.join(totals, "label").where(F.col("n") >= RAREST * F.col("letters")).drop("letters").toPandas())
-    models.calibrate([(r.lang, r.text) for r in source.select("lang", F.substring("text", 1, 2000).alias("text")).limit(CALIBRATION_ROWS).collect()])
+    models.calibrate(_needed_bits(models, source))
     return models
 
 
+def _needed_bits(models: LanguageModels, source: DataFrame) -> list[tuple[str, list[float]]]:
+    """Language and bits a letter under each language of the texts that set the limits."""
+    shared = source.sparkSession.sparkContext.broadcast(models)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found() -> Iterator[tuple]:
+            for turn in in_turns(rows(batches), 1 << 22):
+                for (lang, _), (bits, letters) in zip(turn, shared.value.bits([text for _, text in turn])):
+                    if letters:
+                        yield lang, bits.tolist()
+
+        yield from batches_of(["lang", "bits"], [pa.string(), pa.list_(pa.float64())], found())
+
+    keyed = source.where(F.col("text").rlike(r"\p{L}")).withColumn("key", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = keyed.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= CALIBRATION_TEXTS).drop("place")
+    texts = keyed.join(F.broadcast(chosen), ["lang", "key"]).groupBy("lang", "key").agg(F.min("text").alias("text")).select("lang", "text")
+    return [(r.lang, r.bits) for r in texts.mapInArrow(measure, "lang string, bits array<double>").collect()]
+
+
 def detector(models: LanguageModels, df: DataFrame):
     """A function from a text column to its DETECTED struct.
 

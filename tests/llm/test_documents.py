@@ -35,6 +35,14 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert odd.select(detector(untaught, docs)("text").alias("f")).first().f.lang == "und"
 
 
+def test_rejection_limits_do_not_depend_on_row_order(spark):
+    rng = random.Random(4)
+    letters = {"aa": "abcdefgh", "bb": "mnopqrst"}
+    rows = [(lang, " ".join("".join(rng.choices(letters[lang], k=5)) for _ in range(12))) for lang, n in (("aa", 2100), ("bb", 60)) for _ in range(n)]
+    limits = [train_language_models(spark.createDataFrame(r, "lang string, text string").coalesce(1)).limits for r in (rows, rows[::-1])]
+    assert np.isfinite(limits[0]).all() and np.allclose(*limits)
+
+
 def test_base_scores_equal_plain_counts(spark):
     texts = {1: "The cat sat", 2: None, 3: "", 4: "the dog", 5: "new words " + "z" * 5000}
     docs = spark.createDataFrame([(i, t, i != 5) for i, t in texts.items()], "doc_id long, text string, training boolean")
