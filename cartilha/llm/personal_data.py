@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.tables import whole_text
 
-CONTEXT = 40  # characters before a span that may speak for it
+CONTEXT = 40  # characters before and after a span that may speak for it
+MARK = "\x01"  # stands for a match
+LISTED = rf"{MARK}(?:[^{MARK}]{{0,{CONTEXT}}}{MARK})*+"
 LEAST_SCORE = 0.5
 SPANS = "array<struct<start: int, kind: int, end: int, score: double>>"
 BLOCK = 256
@@ -67,7 +69,7 @@ def _always(match: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data; ``hint`` holds words that raise its score when they stand just before it."""
+    """A kind of personal data; ``hint`` holds words that raise its score when they stand near it."""
 
     name: str
     pattern: str
@@ -91,9 +93,27 @@ KINDS = (
 BASE_KINDS = [k.name for k in KINDS if k.base]
 
 
-def _score(kind: Kind, match: Column, before: Column) -> Column:
-    """The kind's score, raised by hint words just before the match; 0 for a match that its checksum refutes."""
-    near = F.lower(F.right(before, F.lit(CONTEXT))).rlike(kind.hint)
+def _hinted(kind: Kind, between: Column) -> Column:
+    """For each match, whether a hint word stands near it, given the texts between matches.
+
+    Matches at most CONTEXT characters apart are a list and share their context,
+    so that a heading speaks for every entry.
+    """
+    def judge(held: Column) -> Column:
+        def near(entries: Column, i: Column) -> Column:
+            context = F.concat(F.right(F.get(held["around"], i), F.lit(CONTEXT)), entries, F.left(F.get(held["around"], i + 1), F.lit(CONTEXT)))
+            return F.array_repeat(F.lower(context).rlike(kind.hint), F.size(F.split(entries, MARK)) - 1)
+
+        return F.flatten(F.transform(held["lists"], near))
+
+    def lists(text: Column) -> Column:
+        return bound(F.struct(F.regexp_extract_all(text, F.lit(LISTED), F.lit(0)).alias("lists"), F.split(text, LISTED, -1).alias("around")), judge)
+
+    return bound(F.array_join(F.transform(between, lambda gap: F.translate(gap, MARK, " ")), MARK), lists)
+
+
+def _score(kind: Kind, match: Column, near: Column) -> Column:
+    """The kind's score, raised by hint words near the match; 0 for a match that its checksum refutes."""
     return F.when(kind.confirms(match), F.when(near, min(1.0, kind.score + 0.3)).otherwise(kind.score)).otherwise(0.0)
 
 
@@ -129,14 +149,15 @@ def _spans(text: Column, number: int) -> Column:
     kind = KINDS[number]
 
     def place(matches: Column, between: Column) -> Column:
+        scored = F.zip_with(matches, _hinted(kind, between), lambda m, near: F.struct(F.length(m).alias("size"), _score(kind, m, near).alias("score")))
         steps = F.zip_with(
-            matches, F.slice(between, F.lit(1), F.size(matches)),
-            lambda m, b: F.struct(F.length(b).alias("gap"), F.length(m).alias("size"), _score(kind, m, b).alias("score")),
+            scored, F.slice(between, F.lit(1), F.size(matches)),
+            lambda s, b: F.struct(F.length(b).alias("gap"), s["size"].alias("size"), s["score"].alias("score")),
         )
         least = 1e-9 if kind.base else LEAST_SCORE
         return F.filter(_placed(steps, number), lambda s: s["score"] >= least)
 
-    return _found(text, kind, place, F.array().cast(SPANS))
+    return _found(text, kind, lambda matches, between: bound(between, lambda b: place(matches, b)), F.array().cast(SPANS))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -155,10 +176,14 @@ def _replaced(text: Column, kind: Kind) -> Column:
     least, tag = (1e-9 if kind.base else LEAST_SCORE), F.lit(f"<{kind.name.upper()}>")
 
     def join(matches: Column, between: Column) -> Column:
-        def part(gap: Column, match: Column) -> Column:
-            return F.concat(gap, F.when(match.isNull(), "").when(_score(kind, match, gap) >= least, tag).otherwise(match))
-
-        return F.array_join(F.zip_with(between, matches, part), "")
+        def show(match: Column, near: Column) -> Column:
+            return F.when(_score(kind, match, near) >= least, tag).otherwise(match)
+
+        if kind.score < least:
+            shown = F.zip_with(matches, _hinted(kind, between), show)
+        else:  # enough without a hint
+            shown = F.transform(matches, lambda m: show(m, F.lit(False)))
+        return F.array_join(F.zip_with(between, shown, lambda gap, m: F.concat(gap, F.coalesce(m, F.lit("")))), "")
 
     return _found(text, kind, join, text)
 

@@ -151,6 +151,19 @@ def test_personal_data_of_odd_texts(spark):
     assert {r.doc_id: r.t for r in text} == {1: "é\U0001f600<EMAIL> <IP> 999.1.1.1 <CARD_NUMBER>", 2: None}
 
 
+def test_a_heading_speaks_for_its_whole_list(spark):
+    # Made-up numbers and tokens.
+    ids, tokens = [f"{i}23-45-6789" for i in range(1, 9)], ["a1B2" * 6, "c3D4" * 6]
+    texts = {1: "SSN: " + ", ".join(ids), 2: f"{ids[0]} is my SSN", 3: "Tokens:\n" + "\n".join(tokens), 4: f"part {ids[0]}, {ids[1]}", 5: f"SSN {ids[0]}{' far away' * 9} {ids[1]}",
+             6: "SSN: " + ", ".join(ids * 2000)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert got == {1: ids, 2: ids[:1], 3: tokens, 4: [], 5: ids[:1], 6: ids * 2000}
+    clean = {r.doc_id: r.t for r in docs.select("doc_id", redacted(F.col("text")).alias("t")).collect()}
+    assert clean[1] == "SSN: " + ", ".join(["<NATIONAL_ID>"] * 8) and clean[4] == texts[4]
+    assert clean[3] == "Tokens:\n<SECRET>\n<SECRET>"
+
+
 def test_quality_counts_and_common_lines(spark):
     own = [" ".join(f"d{i}w{j}" for j in range(60)) for i in range(30)]
     rows = [(i, f"shared line of the site\n{t}", "s") for i, t in enumerate(own)]
