@@ -9,12 +9,15 @@ from cartilha.llm import packing, token_files
 from cartilha.llm.byte_tokens import BYTE_RANKS, decode_bytes, encode_bytes
 from cartilha.llm.language import detector, train_language_models
 from cartilha.llm.line_quality import judge_quality
+from cartilha.llm.manifest import document_proofs
 from cartilha.llm.near_text import near_duplicates
 from cartilha.llm.near_vectors import near_duplicate_vectors
 from cartilha.llm.personal_data import BASE_KINDS, find_personal_data
 from cartilha.llm.tables import stored
 from cartilha.llm.text_model import score_texts
+from cartilha.llm.token_alignment import BYTE_LEVEL, PIECES, align_tokens
 from cartilha.llm.token_totals import commit_batch, token_totals
+from cartilha.llm.vector_search import nearest_vectors
 from cartilha.llm.word_tokens import WORD_VOCABULARY, vocabulary_path
 from cartilha.session import new_work_dir
 
@@ -101,3 +104,21 @@ def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return judge_quality(_documents(spark, sf_dir))
+
+
+def nearest_of_every_twentieth(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nearest other vectors, by inner product, of each vector whose vec_id is divisible by 20."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def aligned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary cover every document."""
+    return align_tokens(_documents(spark, sf_dir), vocabulary_path(name=BYTE_LEVEL), vocabulary_path(name=PIECES))
+
+
+def proven_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Proof of every document, held against a copy in which a third of the texts lost their capital letters."""
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return document_proofs(_documents(spark, sf_dir), F.when(changed, lower).otherwise(F.col("text")))

@@ -23,7 +23,7 @@ def vocabulary_path(folder: str | None = None, name: str = WORD_VOCABULARY) -> s
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """Byte values as byte-level vocabularies write them: printable Latin-1 as itself, the others from U+0100 on."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     rest = iter(range(256, 512))
@@ -43,7 +43,7 @@ class WordIds(dict):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._model = self._tokenizer.model
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(".,;:!?")
