@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import functools
 import re
-from array import array
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -32,13 +31,14 @@ from cartilha.llm.word_tokens import byte_letters
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
+TOGETHER = 2048  # new words that are encoded in one go
 CHUNK = 8 << 20  # characters of text whose words share a table
 MARK = "▁"  # stands for a space in pieces
 
 _WORDS = re.compile(r"\s*\S+|\s+")
-# Characters that are white space to some readers and not to others; texts with one are aligned as a whole.
-_DOUBTFUL = re.compile("[\x1c-\x1f\x85\u180e\u200b\ufeff]")
+# White space to some readers and not to others.
+DOUBTFUL = "\x1c\x1d\x1e\x1f\x85\u180e\u200b\ufeff"
 
 ALIGNED = "chunk long, doc_id long, sizes array<long>, groups_sha256 string, words binary, links binary, ends binary, pairs array<long>, counts array<long>"
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -53,75 +53,96 @@ class Vocabularies:
         value = {letter: b for b, letter in byte_letters().items()}
         self.a = [bytes(value.get(c, 63) for c in self._a.id_to_token(i) or "") for i in range(self._a.get_vocab_size())]
         names = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
+        if any(re.search(rf"[^{MARK}]{MARK}", p) for p in names):
+            raise ValueError(f"{pieces}: pieces that go on after a space are not supported")
+        # Pieces may join a word and a line end.  Texts with such a character are aligned as a whole.
+        joining = {c for p in names if len(p) > 1 for c in p if c.isspace()}
+        self.undivided = re.compile(f"[{DOUBTFUL}{''.join(sorted(joining))}]")
         self.b = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace(MARK, " ").encode() for i, p in enumerate(names)]
         known = {p: i for i, p in reversed(list(enumerate(self.b))) if not self._b.is_byte(i)}
         self.same = np.array([known.get(x, -1) for x in self.a])
-        # No piece goes on after a word's end, so words can be encoded one by one.
-        self.by_word = not any(re.search(rf"[^\s{MARK}][\s{MARK}]|{MARK}\s", p) for p in names)
-        self._mark = self._b.piece_to_id(MARK)
-
-    def encode(self, word: str) -> tuple[list[int], list[int]]:
-        """Ids of a word with its white space under both vocabularies."""
-        own = self._a.encode(word, add_special_tokens=False).ids
-        if word[0] == " ":  # the piece vocabulary adds this space itself, unless nothing follows
-            return own, self._b.encode(word[1:], num_threads=1) if len(word) > 1 else [self._mark]
-        other = self._b.encode(word, num_threads=1)
-        return own, other[1:] if other[:1] == [self._mark] else []
-
-
-def aligned(a: list[int], b: list[int], lengths_a: list[int], lengths_b: list[int]) -> tuple[list[tuple[list[int], list[int]]], list[tuple[int, int]]]:
-    """Groups of ids that cover the same bytes, and all pairs of ids that share bytes."""
-    groups, links = [], []
-    i = j = end_a = end_b = first_a = first_b = 0
-    while i < len(a) or j < len(b):
-        if end_a <= end_b:
-            end_a, i = end_a + lengths_a[i], i + 1
-            if end_b == end_a - lengths_a[i - 1]:  # both start anew
-                end_b, j = end_b + lengths_b[j], j + 1
-        else:
-            end_b, j = end_b + lengths_b[j], j + 1
-        links.append((a[i - 1], b[j - 1]))
-        if end_a == end_b:
-            groups.append((a[first_a:i], b[first_b:j]))
-            first_a, first_b = i, j
-    return groups, links
+
+    def encode(self, words: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words, each with white space before it, as they are after another word."""
+        own = self._a.encode_batch_fast([f" a{words}"], add_special_tokens=False)[0].ids
+        return np.array(own[1:], np.int64), np.array(self._b.encode(f"a{words}", num_threads=1)[1:], np.int64)
 
 
 class AlignedWords(dict):
-    """Word -> its number in ``groups`` (as text; None if bytes differ), ``sizes`` and ``links`` (as pair codes)."""
+    """Word -> its number; what is known of a word is found by its number.
+
+    ``groups`` has its groups of ids as text, ``sizes`` the numbers of its A
+    ids, B ids, groups and links, and ``links`` a code for each pair of linked
+    ids.  A word that a vocabulary can't give back has none of them.
+    """
 
     def __init__(self, vocabularies: Vocabularies) -> None:
         super().__init__()
-        self._of = vocabularies
-        self.groups: list[str | None] = []
-        self.sizes: list[tuple[int, int, int, int]] = []
-        self.links: list[array] = []
+        v = self._of = vocabularies
+        self._lengths = [np.array([len(x) for x in side]) for side in (v.a, v.b)]
+        # Ids as text with what may follow them; a line break ends a word.
+        self._texts = [f"{i}{end}" for side, ends in ((v.a, ",|"), (v.b, ",;\n")) for end in ends for i in range(len(side))]
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self._new: list[str] = []
+        self.groups: list[str] = []
+        self.sizes, self.links = np.zeros((0, 4), np.int64), np.zeros(0, np.int64)
 
     def __missing__(self, word: str) -> int:
-        v, (a, b) = self._of, self._of.encode(word)
-        spelled = word.encode()
-        text, n_groups, codes = None, 0, array("q")
-        if b"".join([v.a[i] for i in a]) == spelled == b"".join([v.b[i] for i in b]):
-            if len(a) == len(b) and all(v.same[i] == j for i, j in zip(a, b)):
-                groups, links = [([i], [j]) for i, j in zip(a, b)], zip(a, b)
-            else:
-                groups, links = aligned(a, b, [len(v.a[i]) for i in a], [len(v.b[i]) for i in b])
-            text, n_groups = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups), len(groups)
-            codes.extend(i * len(v.b) + j for i, j in links)
-        self[word] = number = len(self.groups)
-        self.groups.append(text)
-        self.sizes.append((len(a), len(b), n_groups, len(codes)))
-        self.links.append(codes)
+        self._new.append(word)
+        self[word] = number = len(self)
         return number
 
-    def of(self, text: str) -> list[int]:
-        """Numbers of the words of a text that is not empty, with the space that both vocabularies see before it."""
+    def of(self, text: str) -> np.ndarray:
+        """Numbers of the words of a text, with the space that both vocabularies see before it."""
         text = f" {text}"
-        return [self[w] for w in (_WORDS.findall(text) if self._of.by_word and not _DOUBTFUL.search(text) else [text])]
-
-    def forget(self) -> None:
-        self.clear()
-        self.groups, self.sizes, self.links = [], [], []
+        words = [text] if self._of.undivided.search(text) else _WORDS.findall(text)
+        return np.fromiter(map(self.__getitem__, words), np.uint32, len(words))
+
+    def learn(self) -> None:
+        """Align all words that have a number only."""
+        sizes, links, together = [self.sizes], [self.links], []
+        for word in self._new:
+            alone = word[-1].isspace() or self._of.undivided.search(word)  # what follows could change its ids
+            if together and (alone or len(together) == TOGETHER):
+                self._align(together, sizes, links)
+                together = []
+            together.append(word)
+            if alone:
+                self._align(together, sizes, links)
+                together = []
+        if together:
+            self._align(together, sizes, links)
+        self._new, self.sizes, self.links = [], np.concatenate(sizes), np.concatenate(links)
+
+    def _align(self, words: list[str], sizes: list[np.ndarray], links: list[np.ndarray]) -> None:
+        v, joined = self._of, "".join(words)
+        a, b = v.encode(joined)
+        if not b"".join([v.a[i] for i in a]) == b"".join([v.b[i] for i in b]) == joined.encode():
+            if len(words) == 1:
+                self.groups.append("")
+                sizes.append(np.zeros((1, 4), np.int64))
+            else:  # find the word that differs
+                for half in (words[: len(words) // 2], words[len(words) // 2 :]):
+                    self._align(half, sizes, links)
+            return
+        ends_a, ends_b = np.cumsum(self._lengths[0][a]), np.cumsum(self._lengths[1][b])
+        word_ends = np.cumsum([len(w.encode()) for w in words])
+        # Between two ends of tokens lies one token of each side, so every such stretch is a link.
+        cuts = np.union1d(ends_a, ends_b)
+        at_a, at_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
+        links.append(a[at_a] * len(v.b) + b[at_b])
+        group_ends = cuts[ends_a[at_a] == ends_b[at_b]]
+        sizes.append(np.column_stack([np.diff(np.searchsorted(ends, word_ends, "right"), prepend=0) for ends in (ends_a, ends_b, group_ends, cuts)]))
+
+        of_a, of_b = np.searchsorted(group_ends, ends_a), np.searchsorted(group_ends, ends_b)
+        last_a, last_b = group_ends[of_a] == ends_a, group_ends[of_b] == ends_b
+        last_b = last_b.astype(int) + np.isin(ends_b, word_ends, assume_unique=True)
+        texts = np.concatenate([a + len(v.a) * last_a, b + len(v.b) * last_b + 2 * len(v.a)])
+        order = np.argsort(np.concatenate([2 * of_a, 2 * of_b + 1]), kind="stable")
+        self.groups += "".join(map(self._texts.__getitem__, texts[order].tolist())).split("\n")[:-1]
 
 
 @functools.cache
@@ -132,24 +153,26 @@ def _words(byte_level: str, pieces: str) -> AlignedWords:
 
 def _align(words: AlignedWords, same: np.ndarray, turn: list[tuple], chunk: int, vector: np.ndarray, width: int) -> Iterator[tuple]:
     """Rows of ALIGNED for some documents, then one row with the table of their words; counts equal pairs in ``vector``."""
-    if len(words.groups) > CACHED_WORDS:
+    if len(words) > CACHED_WORDS:
         words.forget()
-    found = [words.of(text) if text else [] for _, text in turn]
-    texts = [[words.groups[i] for i in numbers] for numbers in found]
-    found = [numbers if None not in groups else [] for numbers, groups in zip(found, texts)]
-    used, at, times = np.unique(np.array([i for numbers in found for i in numbers], np.int64), return_inverse=True, return_counts=True)
-    sizes = np.array([words.sizes[i] for i in used], np.int64).reshape(-1, 4)
-    first = 0
-    for (doc_id, _), numbers, groups in zip(turn, found, texts):
-        own = at[first : first + len(numbers)].astype(np.uint32)
-        first += len(numbers)
-        yield chunk, doc_id, sizes[own].sum(0).tolist(), sha256(";".join(groups).encode()).hexdigest() if numbers else "", own.tobytes(), None, None, None, None
-    links = np.frombuffer(b"".join(words.links[i].tobytes() for i in used), np.int64)
+    found = [words.of(text) if text else np.zeros(0, np.uint32) for _, text in turn]
+    words.learn()
+    found = [own if (words.sizes[own, 3] > 0).all() else own[:0] for own in found]
+    times = np.bincount(np.concatenate(found), minlength=len(words))
+    used = np.argsort(-times, kind="stable")[: np.count_nonzero(times)]  # frequent words get small numbers, which take less space
+    place, times, sizes = np.zeros(len(words), np.uint32), times[used], words.sizes[used]
+    place[used] = np.arange(len(used))
+    for (doc_id, _), own in zip(turn, found):
+        groups = ";".join([words.groups[i] for i in own.tolist()])
+        yield chunk, doc_id, words.sizes[own].sum(0).tolist(), sha256(groups.encode()).hexdigest() if groups else "", place[own].tobytes(), None, None, None, None
+    ends = np.cumsum(sizes[:, 3])
+    links = words.links[np.arange(sizes[:, 3].sum()) + np.repeat(np.cumsum(words.sizes[:, 3])[used] - ends, sizes[:, 3])]
     pairs, of = np.unique(links, return_inverse=True)
     counts = np.bincount(of, np.repeat(times, sizes[:, 3]), len(pairs)).astype(np.int64)
     equal = same[pairs // width] == pairs % width
     vector[pairs[equal] // width] += counts[equal]
-    yield chunk, None, None, None, None, links.tobytes(), np.cumsum(sizes[:, 3]).tobytes(), pairs[~equal].tolist(), counts[~equal].tolist()
+    counts[equal] = 0  # the vector has them
+    yield chunk, None, None, None, None, of.astype(np.uint32).tobytes(), ends.tobytes(), pairs.tolist(), counts.tolist()
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
@@ -188,7 +211,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     for pair, n in counted.where("chunk is null").groupBy("pair").agg(F.sum("n")).collect():
         equal[pair // width] = n
         best[pair % width] = max(best[pair % width], n)
-    other = counted.where("chunk is not null")
+    other = counted.where("chunk is not null and n > 0")
     totals = stored(other.groupBy("pair").agg(F.sum("n").alias("total")), "pair-totals")
     for b, n in totals.groupBy((F.col("pair") % width).alias("b")).agg(F.max("total")).collect():
         best[b] = max(best[b], n)
@@ -199,20 +222,22 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         equal, best = shared.value
         is_table = aligned_rows.column("words").is_null()
         table, documents = aligned_rows.filter(is_table), aligned_rows.filter(pc.invert(is_table))
-        links, ends = (np.frombuffer(table.column(c)[0].as_py(), np.int64) for c in ("links", "ends"))
+        links, ends = (np.frombuffer(table.column(c)[0].as_py(), kind) for c, kind in (("links", np.uint32), ("ends", np.int64)))
+        own_pairs = np.array(table.column("pairs")[0].as_py(), np.int64)
         pairs, total = (pair_totals.column(c).to_numpy() for c in ("pair", "total"))
         order = np.argsort(pairs)
-        count = equal[links // width]
-        irregular = same[links // width] != links % width
-        count[irregular] = total[order][np.searchsorted(pairs[order], links[irregular])]
+        count = equal[own_pairs // width]
+        irregular = same[own_pairs // width] != own_pairs % width
+        count[irregular] = total[order][np.searchsorted(pairs[order], own_pairs[irregular])]
+        is_best = count == best[own_pairs % width]
         # Sums up to each word's last link; a word's own sum is a difference of two.
         sums = np.zeros((2, len(links) + 1), np.int64)
-        np.cumsum([count == best[links % width], count], axis=1, out=sums[:, 1:])
+        np.cumsum([is_best[links], count[links]], axis=1, out=sums[:, 1:])
         own = sums[:, ends] - sums[:, np.r_[0, ends[:-1]].astype(np.int64)] if len(ends) else np.zeros((2, 0), np.int64)
         n_best, count_sum = zip(*(own[:, np.frombuffer(w, np.uint32)].sum(1).tolist() for w in documents.column("words").to_pylist()))
         sizes = zip(*documents.column("sizes").to_pylist())
         columns = [documents.column("doc_id"), *map(list, sizes), list(n_best), list(count_sum), documents.column("groups_sha256")]
         return pa.table(columns, [f.split()[0] for f in RESULT.split(", ")])
 
-    texts = held.where("chunk is not null").select("chunk", "doc_id", "sizes", "groups_sha256", "words", "links", "ends")
+    texts = held.where("chunk is not null").select("chunk", "doc_id", "sizes", "groups_sha256", "words", "links", "ends", "pairs")
     return texts.groupBy("chunk").cogroup(wanted.groupBy("of")).applyInArrow(add_counts, RESULT)
