@@ -21,6 +21,8 @@ BATCH_TABLES = (
 )
 # The inbox of student event files, one record per file.
 EVENT_TABLE = "eventos_alunos"
+# Event files that operators sent again, each naming the inbox file it replaces.
+RESENT_TABLE = "eventos_reenviados"
 # Bronze table holding the parsed, valid event files.
 STREAM_TABLE = "alunos_streaming"
 TARGET_TABLES = (

@@ -377,6 +377,12 @@ def stream_duplicate_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return monitors.duplicate_files(_events(spark, sf_dir))
 
 
+def quarantine_resubmission(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quarantined files with the valid file later sent in their place, and the delay between the two."""
+    resent = spark.read.parquet(table_path(sf_dir, model.RESENT_TABLE))
+    return monitors.repaired_files(_events(spark, sf_dir), resent)
+
+
 # ---------------------------------------------------------------- analyses
 
 

@@ -803,9 +803,20 @@ FROM grp g JOIN off USING (ano, UF, ID_Rede) GROUP BY ano, UF, ID_Rede""",
 )
 
 
+REPAIRED_FILES = _with(
+    EVENT_STATUS,
+    f"""SELECT q.arquivo, q.chegada, arg_min(r.arquivo, (r.chegada, r.arquivo)) AS arquivo_reenvio, min(r.chegada) AS chegada_reenvio,
+  (epoch_us(min(r.chegada)) - epoch_us(q.chegada)) / 1000000.0 AS atraso_segundos
+FROM ev_status q JOIN eventos_reenviados r ON r.arquivo_original = q.arquivo AND r.arquivo <> q.arquivo AND r.chegada > q.chegada
+WHERE q.status <> 'ok' AND length({_t('r.conteudo')}) > 0 AND json_valid(r.conteudo) AND json_type(CASE WHEN json_valid(r.conteudo) THEN r.conteudo END) = 'OBJECT'
+GROUP BY q.arquivo, q.chegada""",
+)
+
+
 def expected_results_sql() -> dict[str, str]:
     """Expected-result SQL by job name."""
     return {
+        "quarantine_resubmission": REPAIRED_FILES,
         "literacy_by_booklet": BOOKLET_LITERACY,
         "municipality_state_audit": STATE_CODE_MISMATCHES,
         "streamed_fact_revision": REVISED_MUNICIPAL_FACTS,

@@ -32,6 +32,16 @@ class Lakehouse:
         """Append-only log of every ingested event file, valid or not."""
         return f"{self.root}/bronze/streaming/eventos"
 
+    @property
+    def merged_event_log(self) -> str:
+        """Merged files of the event log, a folder for each compaction, and the record of what they stand for."""
+        return f"{self.root}/bronze/streaming/eventos_compactados"
+
+    @property
+    def empty_files(self) -> str:
+        """Quarantine of inbox files without a byte, which no file source delivers."""
+        return f"{self.root}/bronze/streaming/arquivos_vazios"
+
     def silver(self, table: str) -> str:
         return f"{self.root}/silver/{table}"
 

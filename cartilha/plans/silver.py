@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cartilha import model
 from cartilha.operators.cleaning import clean_table
+from cartilha.operators.code_lists import CodeLists, decode_listed, network_labels_to_codes
 from cartilha.operators.lookups import (
     decode_flags,
     decode_network,
@@ -97,6 +98,17 @@ def silver_alunos(alunos: DataFrame, streamed: DataFrame, municipios: DataFrame)
     return silver_transform(union_batch_stream(alunos, streamed), "alunos", municipios=municipios)
 
 
+def silver_alunos_from_lists(alunos: DataFrame, streamed: DataFrame, municipios: DataFrame, lists: CodeLists) -> DataFrame:
+    """Silver students with the given lists as the only source of codes and labels.
+
+    Streamed network labels become codes before repeated rows are removed, as
+    in :func:`union_batch_stream`.
+    """
+    events = network_labels_to_codes(streamed.select(*model.STUDENT_COLUMNS), lists)
+    cleaned = silver_clean(alunos.select(*model.STUDENT_COLUMNS).unionByName(events))
+    return enrich_municipality(decode_listed(cleaned, lists), municipios)
+
+
 def silver_meta_municipio(targets: DataFrame, municipios: DataFrame) -> DataFrame:
     return silver_transform(targets, "meta_alfabetizacao_municipio", municipios=municipios)
 

@@ -8,6 +8,8 @@ the same record shape, so parsing and ingestion do not care which one is used.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +108,20 @@ def read_event_files(spark: SparkSession, folder: str, glob: str = "*.json") ->
     return _file_records(raw)
 
 
+def list_event_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
+    """Names (``arquivo``) of all files now in a folder, those without a byte included.
+
+    A scan skips empty files, but its listing has them.
+    """
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).inputFiles()
+    return spark.createDataFrame([(unquote(path.rsplit("/", 1)[-1]),) for path in listed], "arquivo string")
+
+
+def event_file_sizes(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
+    """Name and length of every file with at least one byte; contents are not read."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select(F.col("_metadata.file_name").alias("arquivo"), F.col("length").alias("bytes"))
+
+
 def _file_records(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.col("_metadata.file_name").alias("arquivo"),
@@ -148,8 +164,10 @@ def stream_event_files(
 
     Producers should write each file under a temporary (hidden) name and
     rename it into the inbox once complete, so no file is read half-written.
+    Files are taken in however old they are; by default Spark would ignore one
+    that arrives with a date a week before the newest.
     """
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _file_records(reader.load(folder))

@@ -29,6 +29,7 @@ from cartilha import model
 from cartilha.plans.layout import Lakehouse
 from cartilha.sources.events import EVENT_STATUS_OK, parse_event_records
 from cartilha.sources.tables import read_parquet_folder
+from cartilha.streaming.compaction import live_files, read_files
 
 EVENT_LOG_SCHEMA = T.StructType(
     [
@@ -121,8 +122,12 @@ def read_drains(spark: SparkSession, lake: Lakehouse) -> DataFrame:
 
 
 def read_event_log(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    """Every committed log row; an empty frame before the first drain."""
-    return read_parquet_folder(spark, lake.event_log, EVENT_LOG_SCHEMA)
+    """Every committed log row; an empty frame before the first drain.
+
+    Once the log was compacted, merged files stand for the small ones they hold.
+    """
+    files = live_files(spark, lake, EVENT_LOG_SCHEMA)
+    return read_files(spark, files, EVENT_LOG_SCHEMA) if files else read_parquet_folder(spark, lake.event_log, EVENT_LOG_SCHEMA)
 
 
 def streamed_students(log: DataFrame) -> DataFrame:

@@ -119,6 +119,25 @@ def duplicate_files(records: DataFrame) -> DataFrame:
     return groups.where(F.col("arquivos") >= 2).drop("digest", "bytes")
 
 
+def repaired_files(inbox: DataFrame, resent: DataFrame) -> DataFrame:
+    """Quarantined files of ``inbox`` with the earliest valid file sent in their place, and the delay.
+
+    A resent file names the one it replaces in ``arquivo_original``.  It is a
+    repair if its text is valid, its name is another and it arrived later;
+    of several with the same arrival the smallest name counts.  Only names and
+    arrivals are joined, never texts.
+    """
+    accept_repeated_keys(inbox)
+    ok = json_document_status("conteudo") == F.lit(EVENT_STATUS_OK)
+    bad = inbox.where(~ok).select("arquivo", "chegada")
+    sent = resent.where(ok & F.col("arquivo_original").isNotNull())
+    repairs = sent.select("arquivo_original", F.col("arquivo").alias("arquivo_reenvio"), F.col("chegada").alias("chegada_reenvio"))
+    later = (F.col("arquivo") == F.col("arquivo_original")) & (F.col("arquivo_reenvio") != F.col("arquivo")) & (F.col("chegada_reenvio") > F.col("chegada"))
+    first = bad.join(repairs, later).groupBy("arquivo", "chegada").agg(F.min(F.struct("chegada_reenvio", "arquivo_reenvio")).alias("reenvio"))
+    delay = F.unix_micros("reenvio.chegada_reenvio") - F.unix_micros("chegada")
+    return first.select("arquivo", "chegada", "reenvio.arquivo_reenvio", "reenvio.chegada_reenvio", (delay / F.lit(1_000_000)).alias("atraso_segundos"))
+
+
 def run_complete_mode(agg: DataFrame, lake: Lakehouse, name: str) -> None:
     """Drain the source once, publishing the full aggregate after each micro-batch."""
     target = lake.state(name)

@@ -39,6 +39,7 @@ def duckdb_rows(data_dir: str, sql: str, tables: list[str]) -> list[tuple]:
 PROJECT_TABLES = [
     "alunos",
     "eventos_alunos",
+    "eventos_reenviados",
     "municipio",
     "uf",
     "meta_alfabetizacao_municipio",

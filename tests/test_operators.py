@@ -77,7 +77,7 @@ def test_profile_counts_nulls_distincts_and_duplicates(spark):
 
 def test_profile_of_empty_table(spark):
     df = spark.createDataFrame([], "x int, y double")
-    rows = quality.profile_table("vazia", df).collect()
+    rows = quality.profile_table("vazia", df).orderBy("coluna").collect()
     assert [(r.coluna, r.linhas, r.nulos, r.pct_nulos, r.distintos, r.duplicadas) for r in rows] == [
         ("x", 0, 0, None, 0, 0),
         ("y", 0, 0, None, 0, 0),
