@@ -26,6 +26,7 @@ RAREST = 2.0**-20  # n-grams below this share of their language are left out, so
 EVIDENCE = 32  # letters from which on more letters make a prediction no surer
 UNDETERMINED = "und"
 CACHED_WORDS = 300_000
+LEARNED_WORDS = 20_000  # at a time, so that the arrays of their characters stay small
 COUNTED_WORDS = 100_000  # at a time, so that the arrays of their n-grams stay small
 CALIBRATION_TEXTS = 200  # different texts of each language, chosen by hash, that set the limits of rejection
 DETECTED = "struct<lang: string, score: double, bits: double, accepted: boolean>"
@@ -84,8 +85,9 @@ class LanguageModels:
         if len(self._known) > CACHED_WORDS:
             self._forget()
         split = [(t or "").lower().split() for t in texts]
-        if new := list(set().union(*split) - self._known.keys()):
-            self._learn(new)
+        new = list(set().union(*split) - self._known.keys())
+        for first in range(0, len(new), LEARNED_WORDS):
+            self._learn(new[first : first + LEARNED_WORDS])
         for words in split:
             sums = self._scores[np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))].sum(0)
             yield -sums[:-1] / max(1.0, sums[-1]), float(sums[-1])

@@ -2,7 +2,10 @@
 
 All of it is Spark SQL functions.  Lines are compared by a hash of their
 normalised text.  A line above the limit is boilerplate and is removed; a
-document that loses most of its words this way is rejected.
+document that loses most of its words this way is rejected.  Near copies of
+one text share most of their lines too.  So that one of them stays, a
+document keeps the lines that it is the first to hold if it would lose too
+much without them.
 """
 
 from __future__ import annotations
@@ -77,7 +80,9 @@ def _repeated_lines(text: Column) -> Column:
 
 
 def common_lines(docs: DataFrame) -> DataFrame:
-    """The common lines of each document (key, source, text) that has any: key and lines (line, n_words).
+    """The common lines of each document (key, source, text) that has any: key and lines (line, n_words, first).
+
+    ``first`` tells that no document with a smaller key has the line.
 
     Equal texts count once for a line, so that copies of a document don't make
     its lines look like boilerplate.
@@ -88,8 +93,9 @@ def common_lines(docs: DataFrame) -> DataFrame:
     lines = F.transform(F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)), described)
     own = docs.select("key", F.coalesce("source", F.lit("")).alias("source"), F.explode(lines).alias("held"))
     own = stored(own.select("key", "source", "held.line", "held.n_words"), "lines")
-    common = own.groupBy("source", "line").agg(F.count_distinct("key.text_hash").alias("n")).where(F.col("n") > LINE_DOCUMENTS).select("source", "line")
-    return own.join(common, ["source", "line"]).groupBy("key").agg(F.collect_list(F.struct("line", "n_words")).alias("lines"))
+    common = own.groupBy("source", "line").agg(F.count_distinct("key.text_hash").alias("n"), F.min("key").alias("first_key")).where(F.col("n") > LINE_DOCUMENTS).drop("n")
+    held = F.struct("line", "n_words", (F.col("key") == F.col("first_key")).alias("first"))
+    return own.join(common, ["source", "line"]).groupBy("key").agg(F.collect_list(held).alias("lines"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -104,12 +110,14 @@ def _judged(docs: DataFrame, carried: list[str]) -> DataFrame:
     symbols = F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long")
     counted = keyed.select("key", *carried, _features(F.col("text")).alias("f"), symbols.alias("n_symbols"), _repeated_lines(F.col("text")).alias("n_dup_lines"))
     removed = common_lines(once).withColumnRenamed("key", "removed_key")
-    lost = F.coalesce(F.aggregate("lines", F.lit(0), lambda n, x: n + x["n_words"]), F.lit(0))
+    # Without any of its common lines, or else with those that it is the first to hold.
+    later = F.filter("lines", lambda x: ~x["first"])
+    lost, lost_later = (F.coalesce(F.aggregate(held, F.lit(0), lambda n, x: n + x["n_words"]), F.lit(0)) for held in (F.col("lines"), later))
     n, repeats = F.col("f.n_words"), F.col("f.n_repeat_words")
     failed = (n < FEWEST_WORDS) | (100 * repeats > 100 * MOST_REPEATED * n)
     return counted.join(removed, F.col("key") == F.col("removed_key"), "left").select(
-        *carried, "lines", n.alias("n_words"), F.col("f.word_chars").alias("word_chars"), "n_symbols", "n_dup_lines", repeats.alias("n_repeat_words"),
-        failed.alias("base_failed"), (~failed & (n - lost >= LEAST_LEFT * n)).alias("kept"),
+        *carried, F.when(n - lost >= LEAST_LEFT * n, F.col("lines")).otherwise(later).alias("lines"), n.alias("n_words"), F.col("f.word_chars").alias("word_chars"), "n_symbols", "n_dup_lines", repeats.alias("n_repeat_words"),
+        failed.alias("base_failed"), (~failed & (n - lost_later >= LEAST_LEFT * n)).alias("kept"),
     )
 
 

@@ -67,6 +67,21 @@ def _always(match: Column) -> Column:
     return F.lit(True)
 
 
+# Length of an account number in IBAN form, by country code.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban() -> str:
+    """Account numbers as long as their country's are, or of any length for other countries."""
+    known = [rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items()]
+    return rf"(?<![A-Za-z0-9])(?:{'|'.join(known)}|[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}+)(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data; ``hint`` holds words that raise its score when they stand near it."""
@@ -84,7 +99,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _octets, 0.7, r"\bip\b|address|host|server", True),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", passes_luhn, 0.7, "card|visa|credit|payment", True),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15), 0.7, "phone|tel|call|mobile|fax", True),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", passes_mod_97, 0.9, "iban|account|bank"),
+    Kind("iban", _iban(), passes_mod_97, 0.9, "iban|account|bank"),
     Kind("card_number", r"(?<![0-9])(?:[0-9]{4}[\x20-]?){3}[0-9]{4}(?![0-9])", passes_luhn, 0.7, "card|visa|credit|payment"),
     Kind("phone_number", r"(?<![0-9+])(?:\+?[0-9]{1,3}[\x20.-]?)?\([0-9]{2,4}\)\x20?[0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9])", _always, 0.6, "phone|tel|call|mobile|fax"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _always, 0.3, r"\bssn\b|social security|insurance|tax"),
