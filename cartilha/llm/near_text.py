@@ -4,8 +4,9 @@ Five successive words, without case and punctuation, are one element of a
 text.  A sketch takes the few elements with the smallest hashes, where a
 repeated element is told apart by its occurrence, and keeps them in text
 order: texts share it when they share elements in the same order.  Texts that
-share one of several sketches are candidates; they are aligned within the
-band that the required similarity leaves.
+share one of several sketches are candidates; their words are aligned within
+the band that the required similarity leaves.  In text without spaces the
+characters take the place of words.
 
 Most links of a group with the same sketch are found with three of its texts.
 What is then still in different classes is compared pair by pair, in blocks.
@@ -28,10 +29,11 @@ from cartilha.llm.tables import batches_of, rows, stored, whole_text
 
 WORDS = 5
 SIMILARITY = 0.8
-SKETCHES = 16  # a pair at the limit shares one with probability above 0.9999
+SKETCHES = 16  # a pair with one changed word in twenty shares one with probability 0.99
 SAMPLED = 3
 BLOCK = 256  # texts on each side of a block of comparisons; a long one counts as several
-COUNTERS = 512  # per text, of its elements by hash
+COUNTERS = 512  # per text, of its words by hash
+LONGEST_WORD = 64  # bytes; what is longer is text without spaces
 SKETCHED = "doc_id long, text_id long, words binary, sketches array<long>"
 
 _POWERS = np.ones(1, np.uint64)
@@ -41,16 +43,21 @@ _LETTER[[*range(48), *range(58, 65), *range(91, 97), *range(123, 128)]] = 0  # A
 
 
 def word_codes(text: str) -> np.ndarray:
-    """A 16-bit code for every word of the text that has a letter or digit."""
+    """A 16-bit code for every word of the text that has a letter or digit, and for every character of longer ones."""
     global _POWERS
     found = np.frombuffer(text.encode(), np.uint8)
     inside = ~((found == 32) | (found >= 9) & (found <= 13))
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     if not len(edges):
         return np.zeros(0, np.uint16)
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    lengths = edges[1::2] - edges[::2]
     value = _LETTER[found[inside]]
     first = np.cumsum(lengths) - lengths
+    if lengths.max() > LONGEST_WORD:
+        begins = np.repeat(lengths > LONGEST_WORD, lengths) & (found[inside] & 0xC0 != 0x80)  # the first byte of a character
+        begins[first] = True
+        first = np.flatnonzero(begins)
+        lengths = np.diff(first, append=len(value))
     # Punctuation must not shift the letters after it, so places count letters only.
     letters = np.cumsum(value != 0)
     place = letters - np.repeat(letters[first] - (value[first] != 0), lengths)
@@ -115,7 +122,7 @@ def _odd(size: int) -> np.ndarray:
 
 
 def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Elements that both texts have in the same order, as a share of all their elements.
+    """Words that both texts have in the same order, as a share of all their words.
 
     Only alignments inside the band are tried that a share of ``least`` leaves;
     a lower share may come out too low, or as 0.
@@ -132,7 +139,7 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> fl
     a, b = a[: len(a) - tail], b[: len(b) - tail]
     common = head + tail
     if len(a) and len(b):
-        width = math.floor(total * (1 - least) / (1 + least)) + 1  # unmatched elements at most
+        width = math.floor(total * (1 - least) / (1 + least)) + 1  # unmatched words at most
         common += _banded_common(a.tolist(), b.tolist(), width)
     return common / (total - common)
 
@@ -164,8 +171,7 @@ def _banded_common(a: list[int], b: list[int], width: int) -> int:
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def found() -> Iterator[tuple]:
         for a, b, own, other in rows(batches):
-            texts = [elements(np.frombuffer(w, np.uint16)) for w in (own, other)]
-            if aligned_share(*texts) >= SIMILARITY:
+            if aligned_share(np.frombuffer(own, np.uint16), np.frombuffer(other, np.uint16)) >= SIMILARITY:
                 yield a, b
 
     yield from batches_of(["a", "b"], [pa.int64(), pa.int64()], found())
@@ -184,7 +190,7 @@ def _compare_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
     """Links between the texts of two parts of a group, or within one part.
 
     Texts already in one class are not compared, nor are pairs that also share
-    an earlier sketch, as they meet in its group.  Counts of hashed elements
+    an earlier sketch, as they meet in its group.  Counts of hashed words
     differ by no more than the texts do, so they rule out most other pairs.
     """
     sketch, low, high = (k.as_py() for k in key)
@@ -192,18 +198,18 @@ def _compare_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
     sketches = np.array(block.column("sketches").to_pylist())
     earlier = sketches[:, : int(np.flatnonzero((sketches == sketch).any(0))[0])]
     words = [np.frombuffer(w, np.uint16) for w in block.column("words").to_pylist()]
-    sizes = np.array([max(1, len(w) - WORDS + 1) for w in words])
-    counts = np.stack([np.bincount((elements(w) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS) for w in words]).astype(np.int32)
+    sizes = np.array([len(w) for w in words])
+    counts = np.stack([np.bincount(w % COUNTERS, minlength=COUNTERS) for w in words]).astype(np.int32)
     links = []
     for i in np.flatnonzero(part == low):
         near = np.flatnonzero((part == high) & (classes != classes[i]))
         near = near[near > i] if low == high else near
         near = near[np.minimum(sizes[near], sizes[i]) >= SIMILARITY * np.maximum(sizes[near], sizes[i])]
         near = near[~(earlier[near] == earlier[i]).any(1)]
-        most = (sizes[near] + sizes[i]) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6  # unmatched elements
+        most = (sizes[near] + sizes[i]) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6  # unmatched words
         near = near[np.abs(counts[near] - counts[i]).sum(1) <= most]
         for j in near:
-            if classes[j] != classes[i] and aligned_share(elements(words[i]), elements(words[j])) >= SIMILARITY:
+            if classes[j] != classes[i] and aligned_share(words[i], words[j]) >= SIMILARITY:
                 links.append((ids[i], ids[j]))
                 classes[classes == classes[j]] = classes[i]
     found = np.array(links, np.int64).reshape(-1, 2)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cartilha.llm.language import detector, train_language_models
 from cartilha.llm.line_quality import judge_quality, keep_good_documents
-from cartilha.llm.near_text import aligned_share, elements, near_duplicates, word_codes
+from cartilha.llm.near_text import aligned_share, near_duplicates, word_codes
 from cartilha.llm.near_vectors import near_duplicate_vectors
 from cartilha.llm.personal_data import find_personal_data, redacted
 from cartilha.llm.text_model import score_texts
@@ -109,9 +109,9 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     rng = random.Random(8)
     texts = [[f"w{i}" for i in range(200)]]
     while len(texts) < 300:  # copies of copies, so that classes hang together by few links
-        texts.append(_edited(rng, rng.choice(texts), rng.choice([2, 4, 5, 9])))
+        texts.append(_edited(rng, rng.choice(texts), rng.choice([5, 10, 24, 40])))
     rng.shuffle(texts)
-    held = [elements(word_codes(" ".join(t))) for t in texts]
+    held = [word_codes(" ".join(t)) for t in texts]
     group = list(range(len(texts)))
     for i, a in enumerate(held):
         for j in range(i):
@@ -122,6 +122,21 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert _classes(spark, texts) == dict(enumerate(group))
 
 
+def test_copies_with_one_changed_word_in_twenty_are_found(spark):
+    rng = random.Random(9)
+    originals = [[f"w{rng.randrange(5000)}" for _ in range(400)] for _ in range(100)]
+    found = _classes(spark, originals + [_edited(rng, t, 20) for t in originals])
+    assert sum(found[i] == found[100 + i] for i in range(100)) >= 90
+    assert len({found[i] for i in range(100)}) == 100
+
+
+def test_copies_without_spaces_are_found(spark):
+    rng = random.Random(10)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(2000)) for _ in range(5)]
+    found = _classes(spark, [[t] for t in texts + [t[:700] + "x" + t[701:] for t in texts]])
+    assert found == {i: i % 5 for i in range(10)}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(20, 8))
@@ -164,6 +179,14 @@ def test_a_heading_speaks_for_its_whole_list(spark):
     assert clean[3] == "Tokens:\n<SECRET>\n<SECRET>"
 
 
+def test_an_account_number_ends_where_its_country_says(spark):
+    # Example account numbers as banks print them.
+    texts = {1: "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", 2: "GB82 WEST 1234 5698 7654 32 AND MORE", 3: "DE89370400440532013000", 4: "DE89 3704 0044 0532 0130 01"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    clean = {r.doc_id: r.t for r in docs.select("doc_id", redacted(F.col("text")).alias("t")).collect()}
+    assert clean == {1: "IBAN <IBAN> BIC COBADEFFXXX", 2: "<IBAN> AND MORE", 3: "<IBAN>", 4: texts[4]}
+
+
 def test_quality_counts_and_common_lines(spark):
     own = [" ".join(f"d{i}w{j}" for j in range(60)) for i in range(30)]
     rows = [(i, f"shared line of the site\n{t}", "s") for i, t in enumerate(own)]
@@ -193,6 +216,21 @@ def test_common_lines_of_a_large_source(spark):
     assert kept == dict(enumerate(own))
 
 
+def test_one_of_many_near_copies_stays(spark):
+    rng = random.Random(11)
+    text = [f"w{i}" for i in range(400)]
+
+    def lines(words):
+        return "\n".join(" ".join(words[i : i + 10]) for i in range(0, 400, 10))
+
+    rows = [(i, lines(_edited(rng, text, 4)), "en", "s", 0) for i in range(40)] + [(i, None, "en", "s", 0) for i in (50, 50)]
+    rows += [(60, lines([f"v{i}" for i in range(400)]), "en", "s", 0)] * 3 + [(None, lines([f"u{i}" for i in range(400)]), "en", "s", 0)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    good = corpus_pipeline.keep_good_quality(spark, docs, "")
+    kept = [r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, good, "").collect()]
+    assert len(kept) == 3 and {60, None} < set(kept)
+
+
 def test_pipeline_runs_on_odd_documents(spark, data_root):
     packed = corpus_pipeline.run(spark, f"{data_root}/odd")
     ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
