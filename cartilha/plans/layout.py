@@ -14,11 +14,13 @@ class Lakehouse:
     ``root`` holds everything the jobs write.  Bronze batch tables are
     ``<bronze_batch>/<table>.parquet``; by default that folder is inside
     ``root``, but it can point at an existing extract (read-only), in which
-    case the Bronze batch load is simply not run.
+    case the Bronze batch load is simply not run.  ``gold_root`` holds the Gold
+    tables if they are not in ``root`` itself, as for a version of them.
     """
 
     root: str
     bronze_batch_root: str | None = None
+    gold_root: str | None = None
 
     @property
     def bronze_batch(self) -> str:
@@ -45,8 +47,18 @@ class Lakehouse:
     def silver(self, table: str) -> str:
         return f"{self.root}/silver/{table}"
 
+    @property
+    def silver_lots(self) -> str:
+        """Silver students as lots, one for the batch and one for each wave of streamed students."""
+        return f"{self.root}/silver/alunos_lotes"
+
     def gold(self, table: str) -> str:
-        return f"{self.root}/gold/{table}"
+        return f"{self.gold_root or f'{self.root}/gold'}/{table}"
+
+    @property
+    def gold_versions(self) -> str:
+        """Gold tables by version, and the record of published versions."""
+        return f"{self.root}/gold_versoes"
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
