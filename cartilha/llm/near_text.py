@@ -34,7 +34,8 @@ SAMPLED = 3
 BLOCK = 256  # texts on each side of a block of comparisons; a long one counts as several
 COUNTERS = 512  # per text, of its words by hash
 LONGEST_WORD = 64  # bytes; what is longer is text without spaces
-SKETCHED = "doc_id long, text_id long, words binary, sketches array<long>"
+TALLIES = 64  # per text, of its words by hash; small enough to meet every candidate
+SKETCHED = "doc_id long, text_id long, words binary, tallies binary, sketches array<long>"
 
 _POWERS = np.ones(1, np.uint64)
 _LETTER = mixed(np.arange(256))
@@ -111,10 +112,11 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = elements(codes)
             if len(held):
                 text_id = int(np.add.reduce(held * _odd(len(held)))) - 2**63
-                yield doc_id, text_id, codes.tobytes(), order_sketches(held)
+                tallies = np.minimum(np.bincount(codes % TALLIES, minlength=TALLIES), 255).astype(np.uint8)
+                yield doc_id, text_id, codes.tobytes(), tallies.tobytes(), order_sketches(held)
 
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-    yield from batches_of(["doc_id", "text_id", "words", "sketches"], kinds, found(), weigh=lambda row: len(row[2]))
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
+    yield from batches_of(["doc_id", "text_id", "words", "tallies", "sketches"], kinds, found(), weigh=lambda row: len(row[2]))
 
 
 def _odd(size: int) -> np.ndarray:
@@ -177,15 +179,49 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from batches_of(["a", "b"], [pa.int64(), pa.int64()], found())
 
 
+def _unmatched(words: int | np.ndarray) -> float | np.ndarray:
+    """Words at most that two similar texts, with so many together, don't share."""
+    return words * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
+
+
+def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose tallies differ by no more words than similar texts may."""
+    for batch in batches:
+        own, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, TALLIES).astype(np.int16) for c in (2, 3))
+        near = np.abs(own - other).sum(1) <= _unmatched(batch.column(4).to_numpy())
+        yield batch.select([0, 1]).filter(pa.array(near))
+
+
 def _confirmed(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
-    """Those of the pairs (doc_id, other) whose texts are similar enough, as links (a, b)."""
+    """Those of the pairs (doc_id, other) whose texts are similar enough, as links (a, b).
+
+    Sizes and tallies rule out most pairs that are not, before any words are moved.
+    """
     pairs = pairs.where("doc_id <> other").select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
+    light = sketched.select("doc_id", F.expr("octet_length(words) div 2").alias("size"), "tallies")
+    met = pairs.join(light.toDF("a", "size_a", "own"), "a").join(light.toDF("b", "size_b", "other"), "b")
+    met = met.where(F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b")).select("a", "b", "own", "other", (F.col("size_a") + F.col("size_b")).alias("size"))
+    pairs = stored(met.mapInArrow(_plausible, "a long, b long"), "near-pairs")
     words = sketched.select("doc_id", "words")
-    held = pairs.join(words.select(F.col("doc_id").alias("a"), F.col("words").alias("own")), "a")
-    held = held.join(words.select(F.col("doc_id").alias("b"), F.col("words").alias("other")), "b").select("a", "b", "own", "other")
+    held = pairs.join(words.toDF("a", "own"), "a").join(words.toDF("b", "other"), "b").select("a", "b", "own", "other")
     return stored(held.mapInArrow(_verify, "a long, b long"), "near-links")
 
 
+def _first_links(met: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Links among the pairs (doc_id, other), of which each text has one for every sketch group.
+
+    Each text first meets the one it was paired with most often.  Then only
+    pairs are left to compare whose texts are in different classes.
+    """
+    met = stored(met.where("doc_id <> other").groupBy("doc_id", "other").agg(F.count("*").alias("n")), "candidates")
+    links = _confirmed(met.groupBy("doc_id").agg(F.max_by("other", F.struct("n", -F.col("other"))).alias("other")), sketched)
+    classes = components(links)
+    sides = [classes.toDF(side, f"{side}_class") for side in ("doc_id", "other")]
+    rest = met.join(sides[0], "doc_id", "left").join(sides[1], "other", "left")
+    apart = ~F.coalesce(F.col("doc_id_class") == F.col("other_class"), F.lit(False))
+    return links.union(_confirmed(rest.where(apart).select("doc_id", "other"), sketched))
+
+
 def _compare_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
     """Links between the texts of two parts of a group, or within one part.
 
@@ -206,8 +242,7 @@ def _compare_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         near = near[near > i] if low == high else near
         near = near[np.minimum(sizes[near], sizes[i]) >= SIMILARITY * np.maximum(sizes[near], sizes[i])]
         near = near[~(earlier[near] == earlier[i]).any(1)]
-        most = (sizes[near] + sizes[i]) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6  # unmatched words
-        near = near[np.abs(counts[near] - counts[i]).sum(1) <= most]
+        near = near[np.abs(counts[near] - counts[i]).sum(1) <= _unmatched(sizes[near] + sizes[i])]
         for j in near:
             if classes[j] != classes[i] and aligned_share(words[i], words[j]) >= SIMILARITY:
                 links.append((ids[i], ids[j]))
@@ -265,7 +300,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     weights = large.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     centres = large.join(weights, "doc_id").groupBy("sketch").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("other"))
     met = groups.select("doc_id", F.explode(F.array("low", "high")).alias("other")).union(large.join(centres, "sketch").select("doc_id", "other"))
-    links = _confirmed(met, sketched)
+    links = _first_links(met, sketched)
     links = links.union(_remaining_links(large.select("sketch", "doc_id", "load"), components(links), sketched))
     classes = components(links)
 
