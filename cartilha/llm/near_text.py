@@ -34,6 +34,7 @@ SAMPLED = 3
 BLOCK = 256  # texts on each side of a block of comparisons; a long one counts as several
 COUNTERS = 512  # per text, of its words by hash
 LONGEST_WORD = 64  # bytes; what is longer is text without spaces
+SENT_IDS = 1_000_000  # at most, to every executor: some 20 MB
 TALLIES = 64  # per text, of its words by hash; small enough to meet every candidate
 SKETCHED = "doc_id long, text_id long, words binary, tallies binary, sketches array<long>"
 
@@ -202,7 +203,9 @@ def _confirmed(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
     met = pairs.join(light.toDF("a", "size_a", "own"), "a").join(light.toDF("b", "size_b", "other"), "b")
     met = met.where(F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b")).select("a", "b", "own", "other", (F.col("size_a") + F.col("size_b")).alias("size"))
     pairs = stored(met.mapInArrow(_plausible, "a long, b long"), "near-pairs")
-    words = sketched.select("doc_id", "words")
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    few = ids.count() <= SENT_IDS  # then only the words of these texts are shuffled
+    words = sketched.select("doc_id", "words").join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
     held = pairs.join(words.toDF("a", "own"), "a").join(words.toDF("b", "other"), "b").select("a", "b", "own", "other")
     return stored(held.mapInArrow(_verify, "a long, b long"), "near-links")
 
