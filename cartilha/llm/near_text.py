@@ -294,9 +294,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = stored(sketched.groupBy("text_id").agg(F.min("doc_id").alias("first_id")), "first-copies")
     members = stored(sketched.select("doc_id", "text_id").join(copies, "text_id").select("doc_id", "first_id"), "copies")
     firsts = members.where("doc_id = first_id").select("doc_id").distinct()
-    texts = sketched.join(firsts, "doc_id", "left_semi")
+    loads = sketched.select("doc_id", F.expr("1 + octet_length(words) div 65536").alias("load"), "sketches")  # words stay where they are
+    texts = loads.join(firsts, "doc_id", "left_semi")
 
-    shared = texts.select("doc_id", F.expr("1 + octet_length(words) div 65536").alias("load"), F.explode("sketches").alias("sketch"))
+    shared = texts.select("doc_id", "load", F.explode("sketches").alias("sketch"))
     ends = shared.groupBy("sketch").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).where("low < high")
     groups = stored(shared.join(ends, "sketch"), "sketch-groups")
     large = groups.where("n > 3")  # the ends of smaller groups meet every member
