@@ -1,14 +1,17 @@
-"""Log-probabilities of texts under a weighted backoff automaton.
-
-The automaton's root has an arc for every word of the training texts, so it
-grows with them.  Its failure arc leads to states that spell words: one state
-per known character context, with arcs for the characters seen after it and a
-failure arc to the next shorter context.  Every word starts at the root, is
-read once from left to right, and adds the weights of the arcs taken.
-
-No worker needs the whole automaton.  Documents are cut into chunks that know
-their distinct words; each distinct word is scored once, and each chunk gets
-the weights of its own words.
+"""Log-probabilities of texts under a weighted backoff automaton of word pairs.
+
+After each word the automaton is in that word's state.  The state has an arc
+for every word that followed it in the training texts, and a failure arc to
+the root.  The root has an arc for every training word, and a failure arc to
+states that spell unseen words byte by byte.  A text is read once from left to
+right, from the state that an end of text leads to, and adds up the weights of
+the arcs taken.
+
+The automaton grows with the training texts, so no worker holds it whole.
+Texts are cut into chunks.  A chunk asks for the counts of its distinct words
+and pairs, part by part; each part adds up what all chunks have and answers in
+the order asked.  The answers are the states and arcs that the chunk's own
+texts can reach.
 """
 
 from __future__ import annotations
@@ -17,116 +20,122 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.llm.spelling import BASE, DISCOUNT, NGRAM_SCHEMA, START, UNICODE, Smoothed, count_ngrams, mixed, position, smooth
-from cartilha.llm.tables import batches_of, rows, stored, whole_text
+from cartilha.llm.spelling import BASE
+from cartilha.llm.tables import rows, shuffle_width, stored, whole_text
 
-LONGEST = 6
-RAREST = 2.0**-20  # n-grams below this share of all characters have no arc, so there are at most 2 ** 20 arcs of each length
 CHUNK_TOKENS = 1 << 21
+PART_BYTES = 16 << 20  # of all texts, for each part of the counts
 PSEUDO_COUNT = 0.1  # of the plain unigram score
-TEXT_END = b"\n"  # no word holds white space
-CHUNKED = "chunk long, doc_id long, codes binary, word binary, code int, n_train long"
+DISCOUNT = 0.6  # of each training word's count, left to unseen words
+PRIOR = 64.0  # the say of the root in a state, in words; and of a shorter context in a longer one
+TEXT_END = b""  # no word is empty
+MARK = b"\xff"  # around a spelled word; no text has this byte
+
+TEXTS = [("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("trained", pa.int64()),
+         ("codes", pa.binary()), ("part_of", pa.binary()), ("new", pa.binary()), ("new_words", pa.binary())]
+ASKED = [("part", pa.int32()), ("words", pa.binary()), ("word_n", pa.binary()), ("pairs", pa.binary()), ("pair_n", pa.binary())]
+CHUNKED = """chunk long, doc_ids array<long>, lengths array<long>, trained long, codes binary, part_of binary, new binary, new_words binary,
+    part int, words binary, word_n binary, pairs binary, pair_n binary"""
+ANSWERED = "chunk long, part int, word_n binary, pair_n binary, gram int, n long"
 SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-class SpellingAutomaton:
-    """States are character contexts; arcs and failures carry base-10 log weights."""
-
-    def __init__(self, sizes: list[Smoothed]) -> None:
-        root = np.zeros(1, np.uint64)
-        self._contexts = np.unique(np.concatenate([root, *(s.contexts for s in sizes)]))
-        self._root = int(position(self._contexts, root)[0][0])
-        self._weight = np.zeros(len(self._contexts))
-        self._failure = np.full(len(self._contexts), self._root)
-        arcs, targets, weights = [root[:0]], [np.zeros(0, np.int64)], [np.zeros(0)]
-        below = Smoothed(root, np.ones((1, 1)), root, root, np.ones((1, 1)))
-        reached = np.array([self._root])
-        for s in sizes:
-            self._weight[position(self._contexts, s.contexts)[0]] = np.log10(s.fallback[:, 0])
-            shorter = reached[position(below.ngrams, s.suffix)[0]]
-            state, there = position(self._contexts, s.ngrams)
-            self._failure[state[there]] = shorter[there]
-            reached = np.where(there, state, shorter)
-            arcs.append(s.ngrams), targets.append(reached), weights.append(np.log10(np.maximum(s.probability[:, 0], 1e-300)))
-            below = s
-        order = np.argsort(np.concatenate(arcs))
-        self._arcs, self._target, self._arc_weight = (np.concatenate(x)[order] for x in (arcs, targets, weights))
-
-    def spell(self, words: list[str]) -> np.ndarray:
-        """Log-probability of each word; all words move one character at a time."""
-        order = np.argsort([-len(w) for w in words], kind="stable")
-        lengths = np.array([len(words[i]) + 1 for i in order], np.int64)
-        codes = np.frombuffer("".join(f"{words[i]}\x03" for i in order).encode("utf-32-le"), np.uint32)
-        starts, values = np.cumsum(lengths) - lengths, mixed(codes)
-        at, there = position(self._contexts, mixed(np.array([ord(START)])))
-        state = np.full(len(words), at[0] if there[0] else self._root)
-        total = np.zeros(len(words))
-        for place in range(int(lengths[0]) if len(words) else 0):
-            active = np.arange(np.searchsorted(-lengths, -place))  # the longest words come first
-            value = values[starts[active] + place]
-            while len(active):
-                here = state[active]
-                arc, there = position(self._arcs, value + self._contexts[here] * np.uint64(BASE))
-                taken = active[there]
-                total[taken] += self._arc_weight[arc[there]]
-                state[taken] = self._target[arc[there]]
-                failed, here = active[~there], here[~there]
-                total[failed] += self._weight[here]
-                state[failed] = self._failure[here]
-                lost = here == self._root  # a character that no training word has
-                total[failed[lost]] -= np.log10(UNICODE)
-                active, value = failed[~lost], value[~there][~lost]
-        found = np.empty(len(words))
-        found[order] = total
-        return found
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents as codes of the chunk's distinct words, and these words with their training counts."""
-    chunk = TaskContext.get().partitionId() << 32
-
-    def found() -> Iterator[tuple]:
-        nonlocal chunk
-        known: dict[bytes, int] = defaultdict(lambda: len(known))
-        trained, held = np.zeros(0, np.int64), []
-
-        def words() -> Iterator[tuple]:
-            counts = np.zeros(len(known), np.int64)
-            for training, codes in held:
-                if training:
-                    counts += np.bincount(codes, minlength=len(known))
-            yield from ((chunk, None, None, word, code, n) for (word, code), n in zip(known.items(), counts.tolist()))
-
-        tokens = 0
-        for doc_id, training, text in rows(batches):
-            split = text.encode().lower().split()
-            split.append(TEXT_END)
-            codes = np.fromiter(map(known.__getitem__, split), np.int32, len(split))
-            held.append((training, codes))
-            yield chunk, doc_id, codes.tobytes(), None, None, None
-            tokens += len(codes)
-            if tokens >= CHUNK_TOKENS:
-                yield from words()
-                known.clear(), held.clear()
-                chunk, tokens = chunk + 1, 0
-        yield from words()
-
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.int64()]
-    yield from batches_of(["chunk", "doc_id", "codes", "word", "code", "n_train"], kinds, found(), weigh=lambda row: len(row[2] or b""))
-
+def _pairs(codes: np.ndarray, part_of: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of successive words by part: first words, second words, parts, and the pair that ends at each word.
 
-def _spelled_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words = [w.decode() for w in batch.column(0).to_pylist() if w != TEXT_END]
-        if words:
-            table = count_ngrams("", words, np.ones(len(words)), LONGEST)
-            yield pa.RecordBatch.from_pandas(table, pa.schema([("label", pa.string()), ("size", pa.int32()), *((c, pa.int64()) for c in ("ngram", "context", "suffix", "n"))]), preserve_index=False)
+    The first word follows the last one, which is an end of text.
+    """
+    keys, pair = np.unique(np.roll(codes, 1).astype(np.int64) << 32 | codes, return_inverse=True)
+    first, second = keys >> 32, keys & 0xFFFFFFFF
+    part = (part_of[first] + part_of[second]) % parts  # spreads the pairs of a frequent word
+    order = np.argsort(part, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return first[order], second[order], part[order], place[pair]
+
+
+def _chunk(chunk: int, held: list[tuple], known: dict[bytes, int], parts: int) -> Iterator[dict]:
+    """A chunk's texts as codes of its words, and for each part the words and pairs with their training counts."""
+    hashed = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known))
+    order = np.argsort(hashed % np.uint64(parts), kind="stable")
+    renumbered = np.empty(len(order), np.int32)
+    renumbered[order] = np.arange(len(order))
+    words, hashed = list(known), hashed[order]
+    words = [words[i] for i in order.tolist()]
+    part_of = (hashed % np.uint64(parts)).astype(np.int32)
+
+    lengths = [len(codes) for _, _, codes in held]
+    codes = renumbered[np.concatenate([codes for _, _, codes in held])]
+    training = np.repeat([t for _, t, _ in held], lengths)
+    n = np.bincount(codes[training], minlength=len(words)).astype(np.int32)
+    new = np.flatnonzero(n == 0)
+    yield {
+        "chunk": chunk, "doc_ids": [doc_id for doc_id, _, _ in held], "lengths": lengths, "trained": int(training.sum()), "codes": codes.tobytes(),
+        "part_of": part_of.tobytes(), "new": new.astype(np.int32).tobytes(), "new_words": b" ".join(words[i] for i in new.tolist()),
+    }
+    first, second, pair_part, pair = _pairs(codes, part_of, parts)
+    pairs, pair_n = hashed[first] * np.uint64(BASE) + hashed[second], np.bincount(pair[training], minlength=len(first)).astype(np.int32)
+    for part in np.union1d(part_of, pair_part).tolist():
+        own, both = (slice(*np.searchsorted(p, [part, part + 1])) for p in (part_of, pair_part))
+        yield {"chunk": chunk, "part": part, "words": b" ".join(words[own]), "word_n": n[own].tobytes(), "pairs": pairs[both].tobytes(), "pair_n": pair_n[both].tobytes()}
+
+
+def _split(found: np.ndarray, like: list[np.ndarray]) -> list[bytes]:
+    return [x.tobytes() for x in np.split(found, np.cumsum([len(x) for x in like])[:-1])]
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """Training counts over all chunks for one part of the words and pairs, and how its training words are spelled."""
+    held = {name: asked.column(name).to_pylist() for name in ("words", "word_n", "pairs", "pair_n")}
+    word_n, pair_n = ([np.frombuffer(b, np.int32) for b in held[name]] for name in ("word_n", "pair_n"))
+    words = pa.array([w for joined, n in zip(held["words"], word_n) for w in joined.split(b" ")[: len(n)]], pa.binary()).dictionary_encode()
+    of = words.indices.to_numpy()
+    total = np.bincount(of, np.concatenate(word_n), len(words.dictionary)).astype(np.int64)
+    _, pair = np.unique(np.frombuffer(b"".join(held["pairs"]), np.uint64), return_inverse=True)
+    pair_total = np.bincount(pair, np.concatenate(pair_n)).astype(np.int64)
+    answers = {"chunk": asked.column("chunk"), "part": asked.column("part"), "word_n": _split(total[of], word_n), "pair_n": _split(pair_total[pair], pair_n)}
+    grams, _ = spelled([w for w, n in zip(words.dictionary.to_pylist(), total.tolist()) if n])
+    gram, n = np.unique(grams, return_counts=True)
+    kinds = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("word_n", pa.binary()), ("pair_n", pa.binary()), ("gram", pa.int32()), ("n", pa.int64())])
+    spelling = {"gram": gram, "n": n}
+    return pa.concat_tables([pa.table({name: x.get(name, pa.nulls(size)) for name in kinds.names}).cast(kinds) for x, size in ((answers, asked.num_rows), (spelling, len(gram)))])
+
+
+def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the words and their end marks, each with the two bytes before it as one number, and where words start."""
+    if not words:
+        return np.zeros(0, np.int32), np.zeros(0, np.int64)
+    found = np.frombuffer(b"".join(MARK + MARK + w + MARK for w in words), np.uint8).astype(np.int32)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    starts = np.cumsum(lengths) - lengths
+    at = np.arange(lengths.sum()) + 2 * np.repeat(np.arange(1, len(words) + 1), lengths)
+    return found[at - 2] << 16 | found[at - 1] << 8 | found[at], starts
+
+
+class Spelling:
+    """Log-probabilities of words by their bytes, each after the two before it."""
+
+    def __init__(self, gram: np.ndarray, n: np.ndarray) -> None:
+        seen = np.unique([gram >> 16, gram >> 8 & 255, gram & 255])
+        self._place = np.full(256, len(seen))  # bytes that no training word has share the last place
+        self._place[seen] = np.arange(len(seen))
+        counts = np.zeros([len(seen) + 1] * 3)
+        counts[tuple(self._place[gram >> shift & 255] for shift in (16, 8, 0))] = n
+        weight = np.full(len(seen) + 1, 1 / 256)
+        for after in (counts.sum((0, 1)), counts.sum(0), counts):
+            weight = (after + PRIOR * weight) / (after.sum(-1, keepdims=True) + PRIOR)
+        self._weight = np.log10(weight).astype(np.float32)
+
+    def weigh(self, words: list[bytes]) -> np.ndarray:
+        grams, starts = spelled(words)
+        weights = self._weight[tuple(self._place[grams >> shift & 255] for shift in (16, 8, 0))]
+        return np.add.reduceat(weights.astype(float), starts) if len(starts) else np.zeros(0)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -136,42 +145,57 @@ def score_texts(docs: DataFrame) -> DataFrame:
     and one end), n_known (those that training texts have), train_tokens,
     base_score (the plain unigram log-probability with a pseudo count) and
     score (the automaton's).  Logarithms have base 10; A-Z count as a-z.  Null
-    texts are empty; without training texts every word is spelled unseen.
+    texts are empty, repeated rows are scored each; without training texts
+    every word is spelled unseen.
     """
-    spark = docs.sparkSession
     source = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("training"), F.lit(False)), whole_text())
-    chunked = stored(source.mapInArrow(_chunks, CHUNKED), "text-chunks")
-    vocabulary = chunked.where("word is not null").select("chunk", "word", "code", "n_train")
-    words = stored(vocabulary.groupBy("word").agg(F.sum("n_train").alias("n")), "text-words")
-    totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("words")).first()
-
-    seen = words.where("n > 0").select("word")
-    grams = stored(seen.mapInArrow(_spelled_ngrams, NGRAM_SCHEMA).groupBy("size", "ngram", "context", "suffix").agg(F.sum("n").alias("n")), "text-ngrams")
-    letters = grams.where("size = 1").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first().n
-    kept = grams.where(F.col("n") >= RAREST * letters).toPandas()
-    automaton = spark.sparkContext.broadcast(SpellingAutomaton(smooth(kept.assign(label=""), [""], LONGEST)))  # bounded by RAREST
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unseen = DISCOUNT * totals.words / totals.tokens if totals.tokens else 1.0
-        for batch in batches:
-            held, n = batch.column(0).to_pylist(), batch.column(1).to_numpy()
-            spelling = 10.0 ** automaton.value.spell(["" if w == TEXT_END else w.decode() for w in held])
-            weight = np.log10(np.maximum(np.maximum(n - DISCOUNT, 0) / max(1, totals.tokens) + unseen * spelling, 1e-300))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(weight)], names=["word", "n", "weight"])
-
-    weighed = words.mapInArrow(weigh, "word binary, n long, weight double")
-    own = vocabulary.select("chunk", "word", "code").join(weighed, "word").select(F.col("chunk").alias("of_chunk"), "code", "n", "weight")
-    floor = np.log10(totals.tokens + PSEUDO_COUNT * (totals.words + 1))
-
-    def add_up(texts: pa.Table, arcs: pa.Table) -> pa.Table:
-        table = np.zeros((arcs.num_rows, 3))
-        n = arcs.column("n").to_numpy()
-        table[arcs.column("code").to_numpy()] = np.stack([n > 0, np.log10(n + PSEUDO_COUNT) - floor, arcs.column("weight").to_numpy()], 1)
-        codes = [np.frombuffer(c.as_buffer(), np.int32) for c in texts.column("codes")]
-        sums = np.array([table[c].sum(0) for c in codes]).reshape(-1, 3)
-        found = [texts.column("doc_id"), pa.array([len(c) for c in codes], pa.int64()), pa.array(sums[:, 0].astype(np.int64)), pa.array(sums[:, 1]), pa.array(sums[:, 2])]
-        return pa.table(found, names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    texts = chunked.where("codes is not null").select("chunk", "doc_id", "codes")
-    scored = texts.groupBy("chunk").cogroup(own.groupBy("of_chunk")).applyInArrow(add_up, SCORED)
-    return scored.withColumn("train_tokens", F.lit(totals.tokens).cast("long"))
+    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, tokens, held = TaskContext.get().partitionId() << 32, 0, []
+        known: dict[bytes, int] = defaultdict(lambda: len(known))
+        for doc_id, training, text in rows(batches):
+            split = text.encode().lower().split()
+            split.append(TEXT_END)
+            held.append((doc_id, training, np.fromiter(map(known.__getitem__, split), np.int32, len(split))))
+            tokens += len(split)
+            if tokens >= CHUNK_TOKENS:
+                yield from (pa.RecordBatch.from_pylist([row], pa.schema(TEXTS + ASKED)) for row in _chunk(chunk, held, known, parts))
+                known.clear(), held.clear()
+                chunk, tokens = chunk + 1, 0
+        if held:
+            yield from (pa.RecordBatch.from_pylist([row], pa.schema(TEXTS + ASKED)) for row in _chunk(chunk, held, known, parts))
+
+    chunked = stored(source.mapInArrow(chunks, CHUNKED), "text-chunks")
+    width = max(shuffle_width(docs.sparkSession), parts // 4)  # so that tasks stay small as texts grow
+    asked = chunked.where("part is not null").select("chunk", *(name for name, _ in ASKED))
+    answered = stored(asked.repartition(width, "part").groupBy("part").applyInArrow(_answer, ANSWERED), "text-counts")
+
+    tokens = chunked.agg(F.coalesce(F.sum("trained"), F.lit(0))).first()[0]
+    grams = answered.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()  # at most 2 ** 24
+    gram, n = grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.int64)
+    distinct = int(n[gram >> 8 == 0xFFFF].sum())  # every word has one first byte
+    spelling = docs.sparkSession.sparkContext.broadcast(Spelling(gram, n))
+
+    def read(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        text = texts.to_pylist()[0]
+        codes, part_of, new = (np.frombuffer(text[name], np.int32) for name in ("codes", "part_of", "new"))
+        answers = answers.sort_by("part")
+        n, pair_n = (np.frombuffer(b"".join(answers.column(name).to_pylist()), np.int64) for name in ("word_n", "pair_n"))
+        root = np.log10(np.maximum(n - DISCOUNT, 1e-9) / max(1, tokens))
+        unseen = n[new] == 0
+        words = [w for w, u in zip(text["new_words"].split(b" "), unseen.tolist()) if u]
+        root[new[unseen]] = spelling.value.weigh(words) + (np.log10(DISCOUNT * distinct / tokens) if tokens else 0)
+
+        first, second, _, pair = _pairs(codes, part_of, parts)
+        failure = PRIOR / (n[first] + PRIOR)
+        arc = np.where(pair_n > 0, np.log10(pair_n / (n[first] + PRIOR) + failure * 10 ** root[second]), np.log10(failure) + root[second])
+        base = np.log10(n + PSEUDO_COUNT) - np.log10(tokens + PSEUDO_COUNT * (distinct + 1))
+        starts = np.cumsum([0, *text["lengths"][:-1]])
+        known, plain, score = (np.add.reduceat(x, starts) for x in ((n > 0).astype(np.int64)[codes], base[codes], arc[pair]))
+        return pa.table({"doc_id": pa.array(text["doc_ids"], pa.int64()), "n_tokens": pa.array(text["lengths"], pa.int64()), "n_known": known, "base_score": plain, "score": score})
+
+    texts = chunked.where("codes is not null").select(*(name for name, _ in TEXTS)).repartition(width, "chunk")
+    answers = answered.where("chunk is not null").select(F.col("chunk").alias("of_chunk"), "part", "word_n", "pair_n").repartition(width, "of_chunk")
+    scored = texts.groupBy("chunk").cogroup(answers.groupBy("of_chunk")).applyInArrow(read, SCORED)
+    return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))

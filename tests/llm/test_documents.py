@@ -15,7 +15,7 @@ from cartilha.llm.line_quality import judge_quality, keep_good_documents
 from cartilha.llm.near_text import aligned_share, near_duplicates, word_codes
 from cartilha.llm.near_vectors import near_duplicate_vectors
 from cartilha.llm.personal_data import find_personal_data, redacted
-from cartilha.llm.text_model import score_texts
+from cartilha.llm.text_model import PRIOR, score_texts
 
 
 def documents(spark, data_root, scale="sf0.001"):
@@ -58,6 +58,67 @@ def test_base_scores_equal_plain_counts(spark):
     assert score_texts(docs.limit(0)).count() == 0
 
 
+def plain_score(texts, text):
+    """The automaton's score by its formulas alone, word after word."""
+    training = [(t or "").lower().encode().split() + [b""] for t in texts]
+    words, pairs = collections.Counter(w for t in training for w in t), collections.Counter((a, b) for t in training for a, b in zip([b"", *t], t))
+    tokens, grams = sum(words.values()), [collections.Counter() for _ in range(4)]
+    for word in words:
+        marked = b"\xff\xff" + word + b"\xff"
+        for i in range(2, len(marked)):
+            for size in range(4):  # the last size bytes
+                grams[size][marked[i + 1 - size : i + 1]] += 1
+    after = [collections.Counter() for _ in range(3)]
+    for size in (1, 2, 3):
+        for gram, n in grams[size].items():
+            after[size - 1][gram[:-1]] += n
+
+    def spelled(word):
+        marked, total = b"\xff\xff" + word + b"\xff", 0.0
+        for i in range(2, len(marked)):
+            p = 1 / 256
+            for size in (1, 2, 3):
+                gram = marked[i + 1 - size : i + 1]
+                p = (grams[size][gram] + PRIOR * p) / (after[size - 1][gram[:-1]] + PRIOR)
+            total += math.log10(p)
+        return total
+
+    score, before = 0.0, b""
+    for word in (text or "").lower().encode().split() + [b""]:
+        root = math.log10((words[word] - 0.6) / tokens) if words[word] else math.log10(0.6 * len(words) / tokens) + spelled(word)
+        failure = math.log10(PRIOR / (words[before] + PRIOR))
+        n = pairs[before, word]
+        score += math.log10(n / (words[before] + PRIOR) + 10 ** (failure + root)) if n else failure + root
+        before = word
+    return score
+
+
+def test_scores_equal_the_formulas_in_any_chunks(spark, monkeypatch):
+    rng = random.Random(8)
+    known = ["the", "cat", "sat", "on", "a", "mat", "não", "x" * 300]
+    texts = [" ".join(rng.choices(known, k=rng.randint(0, 40))) for _ in range(60)] + [None, "", " \n", "The CAT sat"]
+    asked = ["the cat sat", "the zebra sat on não-words", "привет", None, "the cat sat"]  # repeated rows have a score each
+    rows = [(i, t, True) for i, t in enumerate(texts)] + [(100 + i // 2, t, False) for i, t in enumerate(asked)] + [(None, "a mat", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean").withColumn("score", F.lit("another column"))
+    want = sorted(plain_score(texts, t) for _, t, _ in rows)
+    for size, part in ((1 << 21, 16 << 20), (50, 300)):
+        monkeypatch.setattr("cartilha.llm.text_model.CHUNK_TOKENS", size)
+        monkeypatch.setattr("cartilha.llm.text_model.PART_BYTES", part)
+        found = score_texts(docs).collect()
+        assert np.allclose(sorted(r.score for r in found), want, rtol=1e-5)
+        assert collections.Counter(r.doc_id for r in found) == collections.Counter(i for i, _, _ in rows)
+
+
+def test_word_order_counts_and_context_helps_on_held_out_texts(spark, data_root):
+    docs = documents(spark, data_root, "sf0.01").select("doc_id", "text", (F.col("doc_id") % 10 != 0).alias("training"))
+    mixed = docs.where("training").select((-F.col("doc_id")).alias("doc_id"), F.array_join(F.shuffle(F.split("text", r"\s+")), " ").alias("text"), F.lit(False))
+    found = {r.doc_id: r for r in score_texts(docs.union(mixed)).collect()}
+    held = [r for i, r in found.items() if i > 0 and i % 10 == 0]
+    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+    long = [i for i, r in found.items() if i < 0 and r.n_tokens > 50]
+    assert long and all(found[i].score < found[-i].score for i in long)
+
+
 def _common(a, b):
     above = [0] * (len(b) + 1)
     for x in a:
