@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,15 @@ ANSWERED = "chunk long, part int, word_n binary, pair_n binary, gram int, n long
 SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
+def _packed(values: np.ndarray | bytes) -> bytes:
+    """Numbers or text in fewer bytes than a shuffle's own codec leaves."""
+    return zstandard.compress(bytes(values), 1)
+
+
+def _numbers(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), kind)
+
+
 def _pairs(codes: np.ndarray, part_of: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs of successive words by part: first words, second words, parts, and the pair that ends at each word.
 
@@ -76,25 +86,28 @@ def _chunk(chunk: int, held: list[tuple], known: dict[bytes, int], parts: int) -
     n = np.bincount(codes[training], minlength=len(words)).astype(np.int32)
     new = np.flatnonzero(n == 0)
     yield {
-        "chunk": chunk, "doc_ids": [doc_id for doc_id, _, _ in held], "lengths": lengths, "trained": int(training.sum()), "codes": codes.tobytes(),
-        "part_of": part_of.tobytes(), "new": new.astype(np.int32).tobytes(), "new_words": b" ".join(words[i] for i in new.tolist()),
+        "chunk": chunk, "doc_ids": [doc_id for doc_id, _, _ in held], "lengths": lengths, "trained": int(training.sum()), "codes": _packed(codes),
+        "part_of": _packed(part_of), "new": _packed(new.astype(np.int32)), "new_words": _packed(b" ".join(words[i] for i in new.tolist())),
     }
     first, second, pair_part, pair = _pairs(codes, part_of, parts)
     pairs, pair_n = hashed[first] * np.uint64(BASE) + hashed[second], np.bincount(pair[training], minlength=len(first)).astype(np.int32)
     for part in np.union1d(part_of, pair_part).tolist():
         own, both = (slice(*np.searchsorted(p, [part, part + 1])) for p in (part_of, pair_part))
-        yield {"chunk": chunk, "part": part, "words": b" ".join(words[own]), "word_n": n[own].tobytes(), "pairs": pairs[both].tobytes(), "pair_n": pair_n[both].tobytes()}
+        yield {
+            "chunk": chunk, "part": part, "words": _packed(b" ".join(words[own])), "word_n": _packed(n[own]),
+            "pairs": pairs[both].tobytes(), "pair_n": _packed(pair_n[both]),  # hashes don't get smaller
+        }
 
 
 def _split(found: np.ndarray, like: list[np.ndarray]) -> list[bytes]:
-    return [x.tobytes() for x in np.split(found, np.cumsum([len(x) for x in like])[:-1])]
+    return [_packed(x) for x in np.split(found, np.cumsum([len(x) for x in like])[:-1])]
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """Training counts over all chunks for one part of the words and pairs, and how its training words are spelled."""
     held = {name: asked.column(name).to_pylist() for name in ("words", "word_n", "pairs", "pair_n")}
-    word_n, pair_n = ([np.frombuffer(b, np.int32) for b in held[name]] for name in ("word_n", "pair_n"))
-    words = pa.array([w for joined, n in zip(held["words"], word_n) for w in joined.split(b" ")[: len(n)]], pa.binary()).dictionary_encode()
+    word_n, pair_n = ([_numbers(b, np.int32) for b in held[name]] for name in ("word_n", "pair_n"))
+    words = pa.array([w for joined, n in zip(held["words"], word_n) for w in zstandard.decompress(joined).split(b" ")[: len(n)]], pa.binary()).dictionary_encode()
     of = words.indices.to_numpy()
     total = np.bincount(of, np.concatenate(word_n), len(words.dictionary)).astype(np.int64)
     _, pair = np.unique(np.frombuffer(b"".join(held["pairs"]), np.uint64), return_inverse=True)
@@ -179,12 +192,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def read(texts: pa.Table, answers: pa.Table) -> pa.Table:
         text = texts.to_pylist()[0]
-        codes, part_of, new = (np.frombuffer(text[name], np.int32) for name in ("codes", "part_of", "new"))
+        codes, part_of, new = (_numbers(text[name], np.int32) for name in ("codes", "part_of", "new"))
         answers = answers.sort_by("part")
-        n, pair_n = (np.frombuffer(b"".join(answers.column(name).to_pylist()), np.int64) for name in ("word_n", "pair_n"))
+        n, pair_n = (np.concatenate([_numbers(b, np.int64) for b in answers.column(name).to_pylist()]) for name in ("word_n", "pair_n"))
         root = np.log10(np.maximum(n - DISCOUNT, 1e-9) / max(1, tokens))
         unseen = n[new] == 0
-        words = [w for w, u in zip(text["new_words"].split(b" "), unseen.tolist()) if u]
+        words = [w for w, u in zip(zstandard.decompress(text["new_words"]).split(b" "), unseen.tolist()) if u]
         root[new[unseen]] = spelling.value.weigh(words) + (np.log10(DISCOUNT * distinct / tokens) if tokens else 0)
 
         first, second, _, pair = _pairs(codes, part_of, parts)
