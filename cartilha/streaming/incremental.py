@@ -17,7 +17,9 @@ event rows rewrites only the years of the Gold table that it touches:
 Every lot replaces itself, step 2 ignores the batch's own lot, and step 4
 never reads the fact.  A micro-batch replayed after a crash at any point thus
 leaves the same lots and the same fact: exactly once across restarts.  A full
-Gold load replaces the table as a whole; call :func:`initialize` after it.
+Gold load replaces the table as a whole; call :func:`initialize` after it.  It
+starts all lots afresh and counts what the event log holds by then, so that
+micro-batches seen before or after it add nothing twice.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from cartilha.plans import gold, silver
 from cartilha.plans.layout import Lakehouse
 from cartilha.sources.tables import write_table
 from cartilha.streaming.handoff import stream_event_log
+from cartilha.streaming.ingest import read_event_log, streamed_students
 
 COUNTED = "linhas_contadas"
 COUNTS = "contagens_municipio"
@@ -47,8 +50,13 @@ COUNTS_SCHEMA = T.StructType([*_KEY_FIELDS, *_COUNT_FIELDS, T.StructField("lote"
 FACT_SCHEMA = T.StructType([*_KEY_FIELDS, *_COUNT_FIELDS, *(T.StructField(c, T.DoubleType()) for c in (*model.RATE_COLUMNS, "meta"))])
 
 
-def _lot_path(lake: Lakehouse, table: str, lot: int) -> str:
-    return f"{lake.state(table)}/lote={lot}"
+def _write_lot(lake: Lakehouse, table: str, rows: DataFrame, lot: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Replace one lot of a table; lot 0 replaces all lots."""
+    if lot:
+        write_table(rows, f"{lake.state(table)}/lote={lot}", partition_by=list(partition_by))
+    else:
+        writer = rows.withColumn("lote", F.lit(0)).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("lote", *partition_by).parquet(lake.state(table))
 
 
 def _counted_history(spark: SparkSession, lake: Lakehouse, cleaned: DataFrame, lot: int) -> DataFrame:
@@ -63,10 +71,10 @@ def _counted_history(spark: SparkSession, lake: Lakehouse, cleaned: DataFrame, l
 
 def _store_lot(spark: SparkSession, lake: Lakehouse, rows: DataFrame, lot: int, municipios: DataFrame) -> None:
     """Write a lot's new rows, then their counts per key of the fact."""
-    write_table(rows, _lot_path(lake, COUNTED, lot), partition_by=["ano"])
+    _write_lot(lake, COUNTED, rows, lot, partition_by=("ano",))
     stored = spark.read.schema(COUNTED_SCHEMA).parquet(lake.state(COUNTED)).where(F.col("lote") == lot)
     enriched = silver.silver_enrich(stored.select(*model.STUDENT_COLUMNS), "alunos", municipios=municipios)
-    write_table(gold.municipal_counts(gold.base_aggregate(enriched)).drop("UF"), _lot_path(lake, COUNTS, lot))
+    _write_lot(lake, COUNTS, gold.municipal_counts(gold.base_aggregate(enriched)).drop("UF"), lot)
 
 
 def _publish_years(spark: SparkSession, lake: Lakehouse, lot: int, targets: DataFrame) -> None:
@@ -83,8 +91,9 @@ def _publish_years(spark: SparkSession, lake: Lakehouse, lot: int, targets: Data
 def initialize(
     spark: SparkSession, lake: Lakehouse, alunos: DataFrame, municipios: DataFrame, targets: DataFrame
 ) -> None:
-    """Count the batch students once, as lot 0, and publish their fact."""
-    _store_lot(spark, lake, silver.silver_clean(silver.union_batch_stream(alunos, alunos.limit(0))), 0, municipios)
+    """Count the batch students and those streamed so far once, as lot 0, and publish their fact."""
+    streamed = streamed_students(read_event_log(spark, lake))
+    _store_lot(spark, lake, silver.silver_clean(silver.union_batch_stream(alunos, streamed)), 0, municipios)
     _publish_years(spark, lake, 0, targets)
 
 

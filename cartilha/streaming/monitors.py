@@ -176,7 +176,8 @@ def drain_metrics(log: DataFrame, drains: DataFrame) -> DataFrame:
     File and row counts come from the event log, grouped by the micro-batch
     timestamp every row carries.  Seconds come from the streaming progress
     recorded after each drain: a micro-batch's timestamp is taken while its
-    trigger runs, so it belongs to the last start before it.
+    trigger runs, so it belongs to the last start before it.  A drain that was
+    stopped records no progress: number and seconds of its micro-batches are null.
     """
     per_batch = log.groupBy("ingerido_em").agg(
         F.count(F.lit(1)).alias("arquivos"),
@@ -185,10 +186,12 @@ def drain_metrics(log: DataFrame, drains: DataFrame) -> DataFrame:
     )
     # In time order every group of files follows the start of its own micro-batch.
     # The window sorts one row per micro-batch and one per start, not files.
-    starts = drains.select(F.col("inicio").alias("quando"), F.lit(0).alias("tipo"), F.struct("lote", "segundos").alias("lote_"))
+    starts = drains.select(F.col("inicio").alias("quando"), F.lit(0).alias("tipo"), F.struct("lote", "segundos", "inicio").alias("lote_"))
     events = per_batch.select(F.col("ingerido_em").alias("quando"), F.lit(1).alias("tipo"), "arquivos", "linhas", "quarentena")
     ordered = Window.orderBy("quando", "tipo").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     matched = starts.unionByName(events, allowMissingColumns=True).withColumn("lote_", F.last("lote_", ignorenulls=True).over(ordered))
+    own = F.unix_micros("quando") <= F.unix_micros("lote_.inicio") + F.col("lote_.segundos") * 1_000_000
     return matched.where("tipo = 1").select(
-        "lote_.lote", F.col("quando").alias("ingerido_em"), "arquivos", "linhas", "quarentena", "lote_.segundos"
+        F.when(own, F.col("lote_.lote")).alias("lote"), F.col("quando").alias("ingerido_em"), "arquivos", "linhas", "quarentena",
+        F.when(own, F.col("lote_.segundos")).alias("segundos"),
     )

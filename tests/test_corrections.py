@@ -49,6 +49,12 @@ def test_every_micro_batch_has_one_row_with_its_seconds(spark, scratch):
     assert len(rows) == 6 and sum(r.arquivos for r in rows) == 6
     assert len({r.lote for r in rows}) == 6 and all(r.segundos > 0 for r in rows)
 
+    with open(f"{inbox}/aluno_6.json", "w", encoding="utf-8") as f:
+        json.dump({"ano": 2025, "id_aluno": "6"}, f)
+    ingest.drain(stream_event_files(spark, inbox, max_files_per_trigger=1), lake)  # as if it stopped before its progress was recorded
+    last = max(monitors.drain_metrics(ingest.read_event_log(spark, lake), ingest.read_drains(spark, lake)).collect(), key=lambda r: r.ingerido_em)
+    assert (last.arquivos, last.lote, last.segundos) == (1, None, None)
+
 
 def test_csv_lookup_keeps_every_value(spark, scratch):
     values = [(1, " AB "), (2, ""), (3, None), (4, 'line\nbreak, "quoted"')]

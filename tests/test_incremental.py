@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cartilha import model
 from cartilha.plans import catalog, silver
 from cartilha.plans.layout import Lakehouse
-from cartilha.sources.events import read_event_records, valid_event_rows
+from cartilha.sources.events import read_event_records, stream_event_records, valid_event_rows
 from cartilha.sources.tables import read_table, table_path
-from cartilha.streaming import incremental
+from cartilha.streaming import incremental, ingest
 from tests.helpers import normalized
 
 
@@ -37,3 +37,20 @@ def test_interrupted_and_repeated_batches_count_once(spark, data_root, scratch,
     found, expected = incremental.read_fact(spark, lake), catalog.fact_municipality(spark, src)
     assert found.dtypes == expected.dtypes
     assert normalized(found.collect()) == normalized(expected.collect())
+
+
+def test_initialize_after_streaming_counts_every_student_once(spark, data_root, scratch):
+    src, lake = f"{data_root}/sf0.001", Lakehouse(f"{scratch}/lake")
+    municipios = read_table(spark, src, "municipio")
+    targets = silver.silver_meta_municipio(read_table(spark, src, "meta_alfabetizacao_municipio"), municipios)
+    alunos = read_table(spark, src, "alunos", model.ALUNOS_SCHEMA)
+    incremental.initialize(spark, lake, alunos, municipios, targets)
+    ingest.drain(stream_event_records(spark, f"{src}/{model.EVENT_TABLE}.parque[t]"), lake)  # a stream reads a folder or a glob
+    incremental.start_incremental_refresh(spark, lake, municipios, targets).awaitTermination()
+    expected = normalized(catalog.fact_municipality(spark, src).collect())
+    streamed = ingest.streamed_students(ingest.read_event_log(spark, lake))
+    for batch in (alunos, silver.union_batch_stream(alunos, streamed)):  # the second one holds the streamed students too
+        incremental.initialize(spark, lake, batch, municipios, targets)
+        assert normalized(incremental.read_fact(spark, lake).collect()) == expected
+    incremental.apply_batch(spark, lake, streamed.select(*model.STUDENT_COLUMNS), 0, municipios, targets)
+    assert normalized(incremental.read_fact(spark, lake).collect()) == expected
