@@ -32,6 +32,7 @@ from cartilha.llm.tables import rows, shuffle_width, stored, whole_text
 
 CHUNK_TOKENS = 1 << 21
 PART_BYTES = 16 << 20  # of all texts, for each part of the counts
+PAIR_BYTES = 6  # of a pair's hash; two of a part's million pairs are taken for one in about one part of 500
 PSEUDO_COUNT = 0.1  # of the plain unigram score
 DISCOUNT = 0.6  # of each training word's count, left to unseen words
 PRIOR = 64.0  # the say of the root in a state, in words; and of a shorter context in a longer one
@@ -47,13 +48,14 @@ ANSWERED = "chunk long, part int, word_n binary, pair_n binary, gram int, n long
 SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def _packed(values: np.ndarray | bytes) -> bytes:
-    """Numbers or text in fewer bytes than a shuffle's own codec leaves."""
-    return zstandard.compress(bytes(values), 1)
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers in fewer bytes than a shuffle's own codec leaves: first all their lowest bytes, then all the next."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
 def _numbers(packed: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), kind)
+    found = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(found.T).view(kind).ravel()
 
 
 def _pairs(codes: np.ndarray, part_of: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -87,15 +89,15 @@ def _chunk(chunk: int, held: list[tuple], known: dict[bytes, int], parts: int) -
     new = np.flatnonzero(n == 0)
     yield {
         "chunk": chunk, "doc_ids": [doc_id for doc_id, _, _ in held], "lengths": lengths, "trained": int(training.sum()), "codes": _packed(codes),
-        "part_of": _packed(part_of), "new": _packed(new.astype(np.int32)), "new_words": _packed(b" ".join(words[i] for i in new.tolist())),
+        "part_of": _packed(part_of), "new": _packed(new.astype(np.int32)), "new_words": zstandard.compress(b" ".join(words[i] for i in new.tolist())),
     }
     first, second, pair_part, pair = _pairs(codes, part_of, parts)
     pairs, pair_n = hashed[first] * np.uint64(BASE) + hashed[second], np.bincount(pair[training], minlength=len(first)).astype(np.int32)
     for part in np.union1d(part_of, pair_part).tolist():
         own, both = (slice(*np.searchsorted(p, [part, part + 1])) for p in (part_of, pair_part))
         yield {
-            "chunk": chunk, "part": part, "words": _packed(b" ".join(words[own])), "word_n": _packed(n[own]),
-            "pairs": pairs[both].tobytes(), "pair_n": _packed(pair_n[both]),  # hashes don't get smaller
+            "chunk": chunk, "part": part, "words": zstandard.compress(b" ".join(words[own])), "word_n": _packed(n[own]),
+            "pairs": pairs[both].view(np.uint8).reshape(-1, 8)[:, 8 - PAIR_BYTES :].tobytes(), "pair_n": _packed(pair_n[both]),
         }
 
 
@@ -110,7 +112,9 @@ def _answer(asked: pa.Table) -> pa.Table:
     words = pa.array([w for joined, n in zip(held["words"], word_n) for w in zstandard.decompress(joined).split(b" ")[: len(n)]], pa.binary()).dictionary_encode()
     of = words.indices.to_numpy()
     total = np.bincount(of, np.concatenate(word_n), len(words.dictionary)).astype(np.int64)
-    _, pair = np.unique(np.frombuffer(b"".join(held["pairs"]), np.uint64), return_inverse=True)
+    pairs = np.zeros((sum(map(len, pair_n)), 8), np.uint8)
+    pairs[:, 8 - PAIR_BYTES :] = np.frombuffer(b"".join(held["pairs"]), np.uint8).reshape(-1, PAIR_BYTES)
+    _, pair = np.unique(pairs.view(np.uint64).ravel(), return_inverse=True)
     pair_total = np.bincount(pair, np.concatenate(pair_n)).astype(np.int64)
     answers = {"chunk": asked.column("chunk"), "part": asked.column("part"), "word_n": _split(total[of], word_n), "pair_n": _split(pair_total[pair], pair_n)}
     grams, _ = spelled([w for w, n in zip(words.dictionary.to_pylist(), total.tolist()) if n])
