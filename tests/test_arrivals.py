@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from cartilha import model
 from cartilha.plans.layout import Lakehouse
 from cartilha.sources.events import stream_event_records, valid_event_rows
@@ -59,6 +62,28 @@ def test_each_repeated_text_gives_one_alert_across_restarts(spark, scratch):
         assert normalized(resent_files.read_resent_alerts(spark, lake).collect()) == want
 
 
+def test_interrupted_alerts_run_again_without_work_per_text(spark, scratch, monkeypatch):
+    inbox, lake = f"{scratch}/inbox", Lakehouse(f"{scratch}/lake")
+    write, plans = resent_files.write_table, []
+
+    def stop(df, path: str) -> None:
+        plans.append(df._jdf.queryExecution().toString())
+        if "lote=1" in path:
+            raise InterruptedError
+        write(df, path)
+
+    for i, files in enumerate(DELIVERIES):
+        _deliver(spark, inbox, files)
+        if i == 1:
+            with monkeypatch.context() as patched:  # stopped when the memory is stored, but not the alerts
+                patched.setattr(resent_files, "write_table", stop)
+                with pytest.raises(StreamingQueryException):
+                    resent_files.start_resent_alerts(stream_event_records(spark, inbox), lake).awaitTermination()
+        resent_files.start_resent_alerts(stream_event_records(spark, inbox), lake).awaitTermination()
+    assert plans and not any("Pandas" in p or "Python" in p for p in plans)
+    assert sorted(r.arquivo for r in resent_files.read_resent_alerts(spark, lake).collect()) == ["b", "e", "f", "i", "k"]
+
+
 def test_profile_adds_each_micro_batch_once(spark, scratch):
     inbox, lake = f"{scratch}/inbox", Lakehouse(f"{scratch}/lake")
     for files in DELIVERIES:
