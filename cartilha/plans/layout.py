@@ -40,9 +40,9 @@ class Lakehouse:
         return f"{self.root}/bronze/streaming/eventos_compactados"
 
     @property
-    def empty_files(self) -> str:
-        """Quarantine of inbox files without a byte, which no file source delivers."""
-        return f"{self.root}/bronze/streaming/arquivos_vazios"
+    def packed_files(self) -> str:
+        """Landing table of the raw files of an inbox folder, one record per file."""
+        return f"{self.root}/bronze/streaming/arquivos_recebidos"
 
     def silver(self, table: str) -> str:
         return f"{self.root}/silver/{table}"

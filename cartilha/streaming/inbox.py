@@ -1,51 +1,53 @@
 """Inbox folders of raw event files, with every file accounted for.
 
-Spark's file sources deliver no row for a file without a byte, so a drain
-alone would lose such a file without a trace.  Here the folder is listed before
-each drain.  What is listed but not in the event log afterwards was empty and
-goes to a quarantine table of its own.
+Spark's file source keeps the name of every file on the driver, which limits
+an inbox to as many as fit there, and it delivers no row for a file without a
+byte.  Here tasks list the inbox and pack its new files, empty ones included,
+as records into a landing table of a few files.  The ingestion drains that.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from cartilha import model
 from cartilha.plans.layout import Lakehouse
-from cartilha.sources.events import EVENT_STATUS_OK, event_file_sizes, list_event_files, stream_event_files
+from cartilha.sources.events import EVENT_STATUS_OK, list_event_files, read_listed_files, stream_event_records
 from cartilha.sources.tables import read_parquet_folder
 from cartilha.streaming.ingest import drain, quarantined_files, read_event_log, record_drains
 
-EMPTY_FILES_SCHEMA = T.StructType([T.StructField("arquivo", T.StringType()), T.StructField("chegada", T.TimestampType()), T.StructField("status", T.StringType())])
 
+def pack_new_files(spark: SparkSession, folder: str, lake: Lakehouse, glob: str = "*.json") -> None:
+    """Append the files of ``folder`` that are neither packed nor in the event log to the landing table.
 
-def drain_folder(spark: SparkSession, folder: str, lake: Lakehouse, glob: str = "*.json", max_files_per_trigger: int | None = None) -> None:
-    """Take in the files of ``folder`` that no earlier drain did.
-
-    A drain that stops halfway can be repeated: the log skips files that it
-    has, and empty files are recorded only if they are not yet.  The arrival
-    of an empty file is the time at which a drain first saw it.
+    What an interrupted run has packed is skipped by the next one.
     """
-    listed = list_event_files(spark, folder, glob)
-    record_drains(spark, lake, drain(stream_event_files(spark, folder, glob, max_files_per_trigger), lake))
-    known = read_event_log(spark, lake).select("arquivo").union(read_empty_files(spark, lake).select("arquivo"))
-    empty = listed.join(known, "arquivo", "left_anti").select("arquivo", F.current_timestamp().alias("chegada"), F.lit("empty").alias("status"))
-    empty.write.mode("append").parquet(lake.empty_files)
+    packed = read_parquet_folder(spark, lake.packed_files, model.EVENT_RECORD_SCHEMA).select("arquivo")
+    known = packed.union(read_event_log(spark, lake).select("arquivo"))
+    new = list_event_files(spark, folder, glob).join(known, "arquivo", "left_anti")
+    spread = new.repartition(spark.sparkContext.defaultParallelism)  # few bytes of names stand for many files to open
+    read_listed_files(spread, folder).write.mode("append").parquet(lake.packed_files)
 
 
-def read_empty_files(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    return read_parquet_folder(spark, lake.empty_files, EMPTY_FILES_SCHEMA)
+def drain_folder(spark: SparkSession, folder: str, lake: Lakehouse, glob: str = "*.json", max_files_per_trigger: int | None = None) -> None:
+    """Take in the files of ``folder`` and its subfolders that no earlier drain did.
+
+    A drain that stops halfway can be repeated.  ``max_files_per_trigger``
+    limits the landing table's files in one micro-batch.
+    """
+    pack_new_files(spark, folder, lake, glob)
+    record_drains(spark, lake, drain(stream_event_records(spark, lake.packed_files, max_files_per_trigger), lake))
 
 
 def read_quarantine(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """Files that could not be ingested, empty ones included, with arrival and reason."""
-    return quarantined_files(read_event_log(spark, lake)).unionByName(read_empty_files(spark, lake))
+    return quarantined_files(read_event_log(spark, lake))
 
 
 def account_for_files(spark: SparkSession, folder: str, lake: Lakehouse, glob: str = "*.json") -> DataFrame:
     """Where each file of the inbox went, with its size: ``bronze`` or ``quarentena``."""
-    taken = read_event_log(spark, lake).where(F.col("status") == EVENT_STATUS_OK).select("arquivo", F.lit("bronze").alias("destino"))
-    places = taken.unionByName(read_quarantine(spark, lake).select("arquivo", F.lit("quarentena").alias("destino")))
-    sized = places.join(event_file_sizes(spark, folder, glob), "arquivo", "left")
+    place = F.when(F.col("status") == EVENT_STATUS_OK, F.lit("bronze")).otherwise(F.lit("quarentena"))
+    places = read_event_log(spark, lake).select("arquivo", place.alias("destino"))
+    sized = places.join(list_event_files(spark, folder, glob).select("arquivo", "bytes"), "arquivo", "left")
     return sized.select("arquivo", F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"), "destino")

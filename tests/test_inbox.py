@@ -40,6 +40,20 @@ def test_every_file_ends_up_in_one_place(spark, scratch, monkeypatch):
     assert sorted(r.status for r in inbox.read_quarantine(spark, lake).collect()) == ["empty", "empty", "invalid_json"]
 
 
+def test_subfolders_are_packed_into_few_files(spark, scratch):
+    folder, lake = f"{scratch}/inbox", Lakehouse(f"{scratch}/lake")
+    want = {f"{i}.json": (2 * (i % 2), "bronze" if i % 2 else "quarentena") for i in range(60)}
+    for i, (name, (size, _)) in enumerate(want.items()):
+        _write(f"{folder}/{i % 3}" if i % 4 else folder, name, "{}" if size else "")
+    _write(f"{folder}/1", "_hidden.json", "{}")
+    _write(folder, "other.txt", "{}")
+    for _ in range(2):
+        inbox.drain_folder(spark, folder, lake)
+    assert _places(spark, folder, lake) == want
+    # The ingestion, whose source keeps file names on the driver, sees the landing table alone.
+    assert len(spark.read.parquet(lake.packed_files).inputFiles()) <= 2 * spark.sparkContext.defaultParallelism < len(want)
+
+
 def test_compaction_keeps_rows_while_files_arrive(spark, scratch, monkeypatch):
     folder, lake = f"{scratch}/inbox", Lakehouse(f"{scratch}/lake")
     schema = ingest.EVENT_LOG_SCHEMA
