@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.spelling import END, NGRAM_SCHEMA, UNICODE, count_ngrams, hashes, position, smooth, spelled
@@ -28,7 +28,6 @@ UNDETERMINED = "und"
 CACHED_WORDS = 300_000
 LEARNED_WORDS = 20_000  # at a time, so that the arrays of their characters stay small
 COUNTED_WORDS = 100_000  # at a time, so that the arrays of their n-grams stay small
-CALIBRATION_TEXTS = 200  # different texts of each language, chosen by hash, that set the limits of rejection
 DETECTED = "struct<lang: string, score: double, bits: double, accepted: boolean>"
 
 
@@ -43,13 +42,10 @@ class LanguageModels:
         self.limits = np.full(len(self.labels), np.inf)
         self._forget()
 
-    def calibrate(self, sample: list[tuple[str, list[float]]]) -> None:
-        """Set each language's highest accepted bits a letter from those that labelled texts need under each language."""
-        needed: dict[str, list[list[float]]] = defaultdict(list)
-        for lang, bits in sample:
-            needed[lang].append(bits)
+    def calibrate(self, usual: dict[str, list[float]]) -> None:
+        """Set each language's highest accepted bits a letter from those that texts of the others usually need under it."""
         for i, lang in enumerate(self.labels):
-            others = [np.median([x[i] for x in b]) for other, b in needed.items() if other != lang]
+            others = [bits[i] for other, bits in usual.items() if other != lang]
             if others:
                 self.limits[i] = min(others)
 
@@ -104,11 +100,7 @@ class LanguageModels:
 
 
 def train_language_models(labelled: DataFrame) -> LanguageModels:
-    """Models from every row of ``labelled`` (text, lang) that has both.
-
-    Only the limits of rejection come from a sample: CALIBRATION_TEXTS whole
-    texts of each language, the same ones in whatever order the rows lie.
-    """
+    """Models, and their limits of rejection, from every row of ``labelled`` (text, lang) that has both."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, kinds = defaultdict(Counter), pa.schema([("label", pa.string()), ("size", pa.int32()), *((c, pa.int64()) for c in ("ngram", "context", "suffix", "n"))])
@@ -131,28 +123,34 @@ def train_language_models(labelled: DataFrame) -> LanguageModels:
     letters = F.max(F.when(F.col("size") == 1, F.col("total")))
     totals = grams.groupBy("label", "size").agg(F.sum("n").alias("total")).groupBy("label").agg(letters.alias("letters"))
     models = LanguageModels(grams.join(totals, "label").where(F.col("n") >= RAREST * F.col("letters")).drop("letters").toPandas())
-    models.calibrate(_needed_bits(models, source))
+    models.calibrate(_usual_bits(models, source))
     return models
 
 
-def _needed_bits(models: LanguageModels, source: DataFrame) -> list[tuple[str, list[float]]]:
-    """Language and bits a letter under each language of the texts that set the limits."""
+def _usual_bits(models: LanguageModels, source: DataFrame) -> dict[str, list[float]]:
+    """Median bits a letter, under each language, of all different texts of a language.
+
+    The rank of a median is exact to one part in 10,000.
+    """
+    if not models.labels:
+        return {}
     shared = source.sparkSession.sparkContext.broadcast(models)
+    bits = [f"bits{i}" for i in range(len(models.labels))]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[tuple]:
             for turn in in_turns(rows(batches), 1 << 22):
-                for (lang, _), (bits, letters) in zip(turn, shared.value.bits([text for _, text in turn])):
+                for (lang, _, key), (needed, letters) in zip(turn, shared.value.bits([text for _, text, _ in turn])):
                     if letters:
-                        yield lang, bits.tolist()
+                        yield lang, key, *needed.tolist()
 
-        yield from batches_of(["lang", "bits"], [pa.string(), pa.list_(pa.float64())], found())
+        yield from batches_of(["lang", "key", *bits], [pa.string(), pa.int64(), *[pa.float64()] * len(bits)], found())
 
-    keyed = source.where(F.col("text").rlike(r"\p{L}")).withColumn("key", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = keyed.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= CALIBRATION_TEXTS).drop("place")
-    texts = keyed.join(F.broadcast(chosen), ["lang", "key"]).groupBy("lang", "key").agg(F.min("text").alias("text")).select("lang", "text")
-    return [(r.lang, r.bits) for r in texts.mapInArrow(measure, "lang string, bits array<double>").collect()]
+    keyed = source.select("lang", "text", F.xxhash64("text").alias("key"))
+    measured = keyed.mapInArrow(measure, ", ".join(["lang string", "key long", *(f"{b} double" for b in bits)]))
+    texts = measured.groupBy("lang", "key").agg(*(F.max(b).alias(b) for b in bits))
+    medians = texts.groupBy("lang").agg(*(F.percentile_approx(b, 0.5, 10_000).alias(b) for b in bits))
+    return {lang: list(needed) for lang, *needed in medians.collect()}
 
 
 def detector(models: LanguageModels, df: DataFrame):

@@ -43,6 +43,16 @@ def test_rejection_limits_do_not_depend_on_row_order(spark):
     assert np.isfinite(limits[0]).all() and np.allclose(*limits)
 
 
+def test_rejection_limits_come_from_all_texts(spark):
+    rng = random.Random(5)
+    made_up = {"aa": "abcdefgh", "bb": "mnopqrst"}
+    texts = [(lang, " ".join("".join(rng.choices(letters, k=5)) for _ in range(12))) for lang, letters in made_up.items() for _ in range(301)]
+    models = train_language_models(spark.createDataFrame(texts + texts[:50] * 9, "lang string, text string"))
+    for i, lang in enumerate(models.labels):
+        others = [bits[i] for bits, _ in models.bits([text for other, text in texts if other != lang])]
+        assert models.limits[i] == np.median(others)
+
+
 def test_base_scores_equal_plain_counts(spark):
     texts = {1: "The cat sat", 2: None, 3: "", 4: "the dog", 5: "new words " + "z" * 5000}
     docs = spark.createDataFrame([(i, t, i != 5) for i, t in texts.items()], "doc_id long, text string, training boolean")
