@@ -8,7 +8,8 @@ event rows rewrites only the years of the Gold table that it touches:
 2. rows already counted (batch students or earlier events) are removed with
    an anti-join against the counted-rows table.  That table is partitioned
    by year; only years between the batch's first and last are read, then
-   restricted to the batch's (year, municipality) pairs;
+   restricted to the batch's (year, municipality) pairs.  Rows are compared by
+   two hashes of 64 bits, so no whole counted row is shuffled;
 3. the new rows are stored as lot ``batch_id + 1`` of the counted-rows
    table, and their counts per key as the same lot of the counts table;
 4. the touched years of the fact are summed from the counts of all lots and
@@ -24,9 +25,7 @@ micro-batches seen before or after it add nothing twice.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -39,6 +38,7 @@ from cartilha.sources.tables import write_table
 from cartilha.streaming.handoff import stream_event_log
 from cartilha.streaming.ingest import read_event_log, streamed_students
 
+PRINT = ("impressao_1", "impressao_2")
 COUNTED = "linhas_contadas"
 COUNTS = "contagens_municipio"
 FACT = "fato_alfabetizacao_municipio"
@@ -59,14 +59,21 @@ def _write_lot(lake: Lakehouse, table: str, rows: DataFrame, lot: int, partition
         writer.partitionBy("lote", *partition_by).parquet(lake.state(table))
 
 
+def _fingerprint() -> list[Column]:
+    """Two 64-bit hashes of a cleaned row.  A hash passes over nulls, so it also takes in which values are null."""
+    values = [F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, T.DoubleType) else F.col(f.name) for f in model.ALUNOS_SCHEMA.fields]
+    nulls = [F.col(c).isNull() for c in model.STUDENT_COLUMNS]
+    return [F.xxhash64(F.lit(i), *values, *nulls).alias(name) for i, name in enumerate(PRINT)]
+
+
 def _counted_history(spark: SparkSession, lake: Lakehouse, cleaned: DataFrame, lot: int) -> DataFrame:
-    """Counted rows of earlier lots in the (year, municipality) pairs of ``cleaned``."""
+    """Fingerprints of other lots' counted rows in the (year, municipality) pairs of ``cleaned``."""
     span = cleaned.agg(F.min("ano").alias("first"), F.max("ano").alias("last")).first()
     rows = spark.read.schema(COUNTED_SCHEMA).parquet(lake.state(COUNTED)).where(F.col("lote") != lot)
     rows = rows.where(F.col("ano").between(span["first"], span["last"]) | F.col("ano").isNull())
     places = cleaned.select("ano", "id_municipio").distinct()
     same_place = rows["ano"].eqNullSafe(places["ano"]) & rows["id_municipio"].eqNullSafe(places["id_municipio"])
-    return rows.join(places, same_place, "left_semi").select(*model.STUDENT_COLUMNS)
+    return rows.join(places, same_place, "left_semi").select(*_fingerprint())
 
 
 def _store_lot(spark: SparkSession, lake: Lakehouse, rows: DataFrame, lot: int, municipios: DataFrame) -> None:
@@ -114,8 +121,8 @@ def apply_batch(
     lot = batch_id + 1
     cleaned = silver.silver_clean(silver.streamed_as_batch_rows(streamed)).persist()
     history = _counted_history(spark, lake, cleaned, lot)
-    same = reduce(lambda a, b: a & b, [cleaned[c].eqNullSafe(history[c]) for c in model.STUDENT_COLUMNS])
-    _store_lot(spark, lake, cleaned.join(history, same, "left_anti"), lot, municipios)
+    new = cleaned.select("*", *_fingerprint()).join(history, list(PRINT), "left_anti").drop(*PRINT)
+    _store_lot(spark, lake, new, lot, municipios)
     cleaned.unpersist()
     _publish_years(spark, lake, lot, targets)
 

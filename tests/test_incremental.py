@@ -54,3 +54,16 @@ def test_initialize_after_streaming_counts_every_student_once(spark, data_root,
         assert normalized(incremental.read_fact(spark, lake).collect()) == expected
     incremental.apply_batch(spark, lake, streamed.select(*model.STUDENT_COLUMNS), 0, municipios, targets)
     assert normalized(incremental.read_fact(spark, lake).collect()) == expected
+
+
+def test_counted_rows_are_compared_by_fingerprints_alone(spark, scratch):
+    lake = Lakehouse(f"{scratch}/lake")
+    values = {"ano": 2024, "id_municipio": "1", "id_aluno": "a", "proficiencia": 0.0}
+    row = spark.createDataFrame([tuple(values.get(c) for c in model.STUDENT_COLUMNS)], model.ALUNOS_SCHEMA)
+    incremental._write_lot(lake, incremental.COUNTED, row, 0, partition_by=("ano",))
+    again = row.withColumn("proficiencia", F.lit(-0.0))
+    history = incremental._counted_history(spark, lake, again, 1)
+    assert history.dtypes == [(name, "bigint") for name in incremental.PRINT]
+    assert history.collect() == again.select(*incremental._fingerprint()).collect()
+    moved = again.withColumns({"id_escola": F.lit("a"), "id_aluno": F.lit(None).cast("string")})
+    assert history.collect() != moved.select(*incremental._fingerprint()).collect()
