@@ -64,11 +64,12 @@ def initialize(lake: Lakehouse, alunos: DataFrame, municipios: DataFrame) -> Non
 
 def add_wave(spark: SparkSession, lake: Lakehouse, streamed: DataFrame, wave: int, municipios: DataFrame) -> None:
     """Add the rows of wave 1, 2, ... that Silver doesn't hold yet."""
-    cleaned = silver.silver_clean(silver.streamed_as_batch_rows(streamed)).withColumn(PRINT, _fingerprint())
+    cleaned = silver.silver_clean(silver.streamed_as_batch_rows(streamed)).withColumn(PRINT, _fingerprint()).persist()
     span = cleaned.agg(F.min("ano").alias("first"), F.max("ano").alias("last")).first()
     years = F.col("ano").isNull() | F.col("ano").between(span["first"], span["last"])
     held = _lots(spark, lake).where((F.col("lote") != wave) & years).select(PRINT)
     _store(lake, cleaned.join(held, PRINT, "left_anti"), wave, municipios)
+    cleaned.unpersist()
 
 
 def growth(spark: SparkSession, lake: Lakehouse) -> DataFrame:
