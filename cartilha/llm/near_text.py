@@ -193,6 +193,12 @@ def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(near))
 
 
+def _of_texts(ids: DataFrame, sketched: DataFrame, *columns: str) -> DataFrame:
+    """These columns of the texts in ``ids`` alone, so that the words of all others are not shuffled."""
+    few = ids.count() <= SENT_IDS
+    return sketched.select("doc_id", *columns).join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+
+
 def _confirmed(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
     """Those of the pairs (doc_id, other) whose texts are similar enough, as links (a, b).
 
@@ -204,8 +210,7 @@ def _confirmed(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
     met = met.where(F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b")).select("a", "b", "own", "other", (F.col("size_a") + F.col("size_b")).alias("size"))
     pairs = stored(met.mapInArrow(_plausible, "a long, b long"), "near-pairs")
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    few = ids.count() <= SENT_IDS  # then only the words of these texts are shuffled
-    words = sketched.select("doc_id", "words").join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+    words = _of_texts(ids, sketched, "words")
     held = pairs.join(words.toDF("a", "own"), "a").join(words.toDF("b", "other"), "b").select("a", "b", "own", "other")
     return stored(held.mapInArrow(_verify, "a long, b long"), "near-links")
 
@@ -271,8 +276,9 @@ def _remaining_links(groups: DataFrame, classes: DataFrame, sketched: DataFrame)
     is_main, salt = F.col("class_id") == F.col("main"), F.xxhash64("doc_id")
     part = F.when(is_main, F.col("other_parts") + F.pmod(salt, "main_parts")).otherwise(F.pmod(salt, "other_parts"))
     last = F.col("other_parts") - 1 + F.when(is_main, 0).otherwise(F.col("main_parts"))
-    placed = held.join(mixed_groups, "sketch").select("sketch", "doc_id", "class_id", part.alias("part"), last.alias("last"))
-    placed = placed.join(sketched.select("doc_id", "words", "sketches"), "doc_id").withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
+    placed = stored(held.join(mixed_groups, "sketch").select("sketch", "doc_id", "class_id", part.alias("part"), last.alias("last")), "sketch-parts")
+    texts = _of_texts(placed.select("doc_id").distinct(), sketched, "words", "sketches")
+    placed = placed.join(texts, "doc_id").withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
     blocks = placed.select("sketch", F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high"), "doc_id", "class_id", "part", "words", "sketches")
     return stored(blocks.groupBy("sketch", "low", "high").applyInArrow(_compare_block, "a long, b long"), "near-links")
 

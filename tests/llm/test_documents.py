@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cartilha.llm import near_text
 from cartilha.llm.language import detector, train_language_models
 from cartilha.llm.line_quality import judge_quality, keep_good_documents
 from cartilha.llm.near_text import aligned_share, near_duplicates, word_codes
@@ -208,6 +209,23 @@ def test_copies_without_spaces_are_found(spark):
     assert found == {i: i % 5 for i in range(10)}
 
 
+def test_only_words_of_texts_left_to_compare_are_moved(spark, monkeypatch):
+    asked = {}
+
+    def spied(ids, sketched, *columns, plain=getattr(near_text, "_of_texts", None)):
+        found = plain(ids, sketched, *columns)
+        asked[columns] = sorted(r.doc_id for r in found.collect())
+        return found
+
+    monkeypatch.setattr(near_text, "_of_texts", spied, raising=False)
+    sketched = spark.createDataFrame([(i, bytes(20), [7, i]) for i in range(50)], "doc_id long, words binary, sketches array<long>")
+    groups = spark.createDataFrame([(7, 1, 1), (7, 2, 1), (8, 3, 1), (8, 4, 1)], "sketch long, doc_id long, load long")
+    classes = spark.createDataFrame([(3, 3), (4, 3)], "id long, component_id long")
+    links = near_text._remaining_links(groups, classes, sketched).collect()
+    assert [sorted(link) for link in links] == [[1, 2]]
+    assert asked == {("words", "sketches"): [1, 2]}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(20, 8))
