@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from cartilha import model
 from cartilha.operators.metrics import stage_metrics_frame, stored_bytes_many
-from cartilha.plans import gold, silver
+from cartilha.plans import gold, silver, student_growth
 from cartilha.plans.layout import Lakehouse
 from cartilha.sources.events import EVENT_STATUS_OK
 from cartilha.sources.tables import preview_rows, read_parquet_folder, read_table, table_path, write_table
@@ -145,14 +145,16 @@ Builder = Callable[[Observation], DataFrame]
 Task = Callable[[], tuple[Outcome, Stage]]
 
 
-def _measured_write(camada: str, tabela: str, build: Builder, out_path: str, in_paths: list[str]) -> tuple[Outcome, Stage]:
+def _measured_write(
+    camada: str, tabela: str, build: Builder, out_path: str, in_paths: list[str], write: Callable[[DataFrame, str], None] = write_table
+) -> tuple[Outcome, Stage]:
     """Build, observe and write one table; a failure becomes a 'failed' outcome."""
     obs_in, obs_out = Observation(f"in-{camada}-{tabela}"), Observation(f"out-{camada}-{tabela}")
     started = time.perf_counter()
     try:
         df = build(obs_in)
         df = df.observe(obs_out, F.count(F.lit(1)).alias("linhas"))
-        write_table(df, out_path)
+        write(df, out_path)
     except Exception as exc:
         return Outcome(camada, tabela, FAILED, erro=str(exc)), Stage(camada, tabela, FAILED, erro=str(exc))
     seconds = time.perf_counter() - started
@@ -247,6 +249,31 @@ def silver_load(
     return [o for o, _ in results]
 
 
+def _extend_students(spark: SparkSession, lake: Lakehouse, log: RunLog) -> bool:
+    """Add newly streamed students to Silver; False if the table has to be rebuilt instead."""
+    if lake.bronze_batch_root or any(log.status("bronze", t) not in (None, OK) for t in SILVER_INPUTS["alunos"]):
+        return False  # an extract outside the lakehouse may change without new file names
+    events = read_event_log(spark, lake)
+    until = student_growth.held_until(spark, lake, events)
+    if until is None:
+        return False
+    held, arrived = (streamed_students(events.where(part)) for part in (student_growth.ingested() <= until, student_growth.ingested() > until))
+    batch, found = read_table(spark, lake.bronze_batch, "alunos"), not arrived.isEmpty()
+
+    def build(_: Observation) -> DataFrame:
+        return student_growth.new_students(batch, held, arrived, read_table(spark, lake.bronze_batch, "municipio"))
+
+    def append(df: DataFrame, path: str) -> None:
+        (df.write.mode("append").parquet(path) if found else df.write.format("noop").mode("overwrite").save())  # no empty files
+
+    outcome, stage = _measured_write("silver", "alunos", build, lake.silver("alunos"), [lake.bronze("alunos"), lake.event_log], append)
+    if outcome.status == OK:  # the table as a whole, as after a rebuild
+        outcome.linhas = stage.linhas_saida = read_silver(spark, lake, "alunos").count()
+        stage.linhas_entrada = batch.count() + streamed_students(events).count()
+    log.record(outcome, stage)
+    return True
+
+
 def read_silver(spark: SparkSession, lake: Lakehouse, table: str) -> DataFrame:
     return spark.read.parquet(lake.silver(table))
 
@@ -323,26 +350,42 @@ def batch_run(spark: SparkSession, source_root: str, lake: Lakehouse, log: RunLo
     return log
 
 
-def _refresh(spark: SparkSession, lake: Lakehouse, log: RunLog) -> None:
-    """Silver, then Gold when all its inputs are ok; metrics are saved even if Gold fails."""
+def _refresh(spark: SparkSession, lake: Lakehouse, log: RunLog, extend: bool = False) -> None:
+    """Silver, then Gold when all its inputs are ok; metrics are saved even if Gold fails.
+
+    With ``extend``, students that Silver holds already are not written again.
+    """
     try:
-        silver_load(spark, lake, log)
+        extended = extend and _extend_students(spark, lake, log)
+        silver_load(spark, lake, log, tuple(t for t in model.SILVER_TABLES if not (extended and t == "alunos")))
+        _record_students(spark, lake, log)
         if all(log.status("silver", t) == OK for t in GOLD_INPUTS):
             gold_load(spark, lake, log)
     finally:
         save_metrics(spark, lake, log)
 
 
+def _record_students(spark: SparkSession, lake: Lakehouse, log: RunLog) -> None:
+    """Let a later run extend Silver students, unless files were taken in while they were written."""
+    written = [s.linhas_entrada for s in log.stages if (s.camada, s.tabela, s.status) == ("silver", "alunos", OK)]
+    if written and not lake.bronze_batch_root:
+        events = read_event_log(spark, lake)
+        if read_table(spark, lake.bronze_batch, "alunos").count() + streamed_students(events).count() == written[-1]:
+            student_growth.record(spark, lake, events)
+
+
 def streaming_run(spark: SparkSession, inbox: DataFrame, lake: Lakehouse, log: RunLog | None = None) -> RunLog:
     """Drain an inbox stream into an existing lakehouse, then refresh Silver and Gold.
 
     Made to be run again and again: files that an earlier run took in are
-    skipped, and a run without new files publishes the same tables.  Each run
-    adds a line to the table of runs, see :func:`read_runs`.
+    skipped, and a run without new files publishes the same tables.  Silver
+    students are extended by what is new, see :mod:`cartilha.plans.student_growth`,
+    and all other tables are written again.  Each run adds a line to the table
+    of runs, see :func:`read_runs`.
     """
     log = log or RunLog()
     record_drains(spark, lake, drain(inbox, lake))
-    _refresh(spark, lake, log)
+    _refresh(spark, lake, log, extend=True)
     _record_run(spark, lake)
     return log
 

@@ -25,7 +25,7 @@ micro-batches seen before or after it add nothing twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -34,11 +34,12 @@ from cartilha import model
 from cartilha.operators.indicators import attach_target, fact_columns, rollup_counts, with_rates
 from cartilha.plans import gold, silver
 from cartilha.plans.layout import Lakehouse
+from cartilha.plans.silver import PRINT
+from cartilha.plans.silver import fingerprint as _fingerprint
 from cartilha.sources.tables import write_table
 from cartilha.streaming.handoff import stream_event_log
 from cartilha.streaming.ingest import read_event_log, streamed_students
 
-PRINT = ("impressao_1", "impressao_2")
 COUNTED = "linhas_contadas"
 COUNTS = "contagens_municipio"
 FACT = "fato_alfabetizacao_municipio"
@@ -59,13 +60,6 @@ def _write_lot(lake: Lakehouse, table: str, rows: DataFrame, lot: int, partition
         writer.partitionBy("lote", *partition_by).parquet(lake.state(table))
 
 
-def _fingerprint() -> list[Column]:
-    """Two 64-bit hashes of a cleaned row.  A hash passes over nulls, so it also takes in which values are null."""
-    values = [F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, T.DoubleType) else F.col(f.name) for f in model.ALUNOS_SCHEMA.fields]
-    nulls = [F.col(c).isNull() for c in model.STUDENT_COLUMNS]
-    return [F.xxhash64(F.lit(i), *values, *nulls).alias(name) for i, name in enumerate(PRINT)]
-
-
 def _counted_history(spark: SparkSession, lake: Lakehouse, cleaned: DataFrame, lot: int) -> DataFrame:
     """Fingerprints of other lots' counted rows in the (year, municipality) pairs of ``cleaned``."""
     span = cleaned.agg(F.min("ano").alias("first"), F.max("ano").alias("last")).first()
