@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 from array import array
 
 from tokenizers import Tokenizer
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 WORD_VOCABULARY = "word_bpe_49k.json"
 CACHED_WORDS = 500_000
 LONGEST_CACHED = 64
+CLOSING = string.punctuation.replace("'", "")  # an apostrophe may begin a token such as 's
 
 
 def vocabulary_path(folder: str | None = None, name: str = WORD_VOCABULARY) -> str:
@@ -46,25 +48,22 @@ class WordIds(dict):
         self._letters = byte_letters()
 
     def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(".,;:!?")
-        if stem != word and _is_plain(stem):  # punctuation after a letter is a token run of its own
+        stem = word.rstrip(CLOSING)
+        if not _is_plain(stem):
+            ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif stem != word:  # punctuation after a letter is a token run of its own
             ids = self[stem] + self[word[len(stem) :]]
+        elif (lower := word.lower()) != word:
+            ids = self[lower]
         else:
-            ids = self._ids(word)
+            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
+            ids = array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
         if len(word) <= LONGEST_CACHED:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
-    def _ids(self, word: str) -> bytes:
-        if _is_plain(word):
-            spelled = word.lower().encode().decode("latin-1").translate(self._letters)
-            ids = [token.id for token in self._model.tokenize(spelled)]
-        else:
-            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
-
     def of(self, text: str | None) -> bytes:
         """The ids of a whole text; null counts as the empty text."""
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from cartilha.llm.byte_tokens import BYTE_RANKS, byte_decoder, byte_encoder, dec
 from cartilha.llm.packing import match_classes, pack_best_fit
 from cartilha.llm.token_files import RangeCoder, read_token_files, scaled_frequencies, write_token_files
 from cartilha.llm.token_totals import commit_batch, token_totals
-from cartilha.llm.word_tokens import vocabulary_path, word_ids
+from cartilha.llm.word_tokens import WordIds, vocabulary_path, word_ids
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD = [(3, "Hello, World!"), (1, None), (2, ""), (None, "no id"), (3, "Hello, World!"), (9, "long word " * 3000), (7, "x" * 3000)]
@@ -39,6 +40,15 @@ def test_word_ids_equal_the_library():
         assert np.frombuffer(word_ids(path).of(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_forms_of_a_word_share_its_ids():
+    encoder, library, asked = WordIds(vocabulary_path()), Tokenizer.from_file(vocabulary_path()), []
+    model = encoder._model
+    encoder._model = SimpleNamespace(tokenize=lambda word: asked.append(word) or model.tokenize(word))
+    text = "casa Casa casa$$$ CASA! casa|> casa\"). Casa_"
+    assert np.frombuffer(encoder.of(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert asked == ["casa"]
+
+
 def test_byte_ids_equal_the_library_and_decode():
     path = vocabulary_path(name=BYTE_RANKS)
     with open(path, "rb") as lines:
