@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartilha.llm import packing, token_files
 from cartilha.llm.byte_tokens import BYTE_RANKS, decode_bytes, encode_bytes
-from cartilha.llm.language import detector, train_language_models
+from cartilha.llm.language import identify_languages
 from cartilha.llm.line_quality import judge_quality
 from cartilha.llm.manifest import document_proofs
 from cartilha.llm.near_text import near_duplicates
@@ -67,9 +67,8 @@ def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, by models that never saw a third of them."""
-    docs = _documents(spark, sf_dir).withColumn("held_out", _fold(3) == 1)
-    models = train_language_models(docs.where("not held_out"))
-    found = docs.select("doc_id", "held_out", detector(models, docs)("text").alias("found"))
+    docs = _documents(spark, sf_dir).select("doc_id", "text", "lang", (_fold(3) == 1).alias("held_out"))
+    found = identify_languages(docs, ~F.col("held_out"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cartilha.llm import near_text
-from cartilha.llm.language import detector, train_language_models
+from cartilha.llm.language import detector, identify_languages, train_language_models
 from cartilha.llm.line_quality import judge_quality, keep_good_documents
 from cartilha.llm.near_text import aligned_share, near_duplicates, word_codes
 from cartilha.llm.near_vectors import near_duplicate_vectors
@@ -36,6 +36,17 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert odd.select(detector(untaught, docs)("text").alias("f")).first().f.lang == "und"
 
 
+def test_languages_scored_once_equal_the_detector(spark, data_root):
+    made_up = spark.createDataFrame([(-1, None, "pt"), (-2, "123 !!", "en"), (-3, "привет мир " * 20, None), (-4, "", None)], "doc_id long, text string, lang string")
+    docs = documents(spark, data_root).select("doc_id", "text", "lang").unionByName(made_up)
+    for learned in (F.col("doc_id") % 3 != 1, F.lit(False)):
+        models = train_language_models(docs.where(learned))
+        expected = docs.select("doc_id", detector(models, docs)("text").alias("found"))
+        found = identify_languages(docs, learned)
+        assert found.columns == expected.columns
+        assert sorted(found.collect()) == sorted(expected.collect())
+
+
 def test_rejection_limits_do_not_depend_on_row_order(spark):
     rng = random.Random(4)
     letters = {"aa": "abcdefgh", "bb": "mnopqrst"}
